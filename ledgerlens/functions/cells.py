@@ -59,7 +59,7 @@ def parse_with_format(cell: str | Column, fmt: str) -> Column:
     pattern, regex, has_time = spec[fmt]
     trimmed = F.trim(as_col(cell))
     if has_time:
-        day = F.try_to_date(F.substring(trimmed, 1, 10), F.lit(pattern))
+        day = F.try_to_date(F.substring(trimmed, 1, 10), pattern)
         ts = F.try_make_timestamp_ntz(
             F.year(day), F.month(day), F.dayofmonth(day),
             F.substring(trimmed, 12, 2).try_cast("int"),
@@ -69,7 +69,7 @@ def parse_with_format(cell: str | Column, fmt: str) -> Column:
         # make_timestamp accepts second 60 as the next minute; a real time does not.
         valid_second = F.substring(trimmed, 18, 2).try_cast("int") < 60
         return F.when(trimmed.rlike(regex) & valid_second, ts)
-    day = F.try_to_date(trimmed, F.lit(pattern))
+    day = F.try_to_date(trimmed, pattern)
     return F.when(trimmed.rlike(regex), day.cast("timestamp_ntz"))
 
 
