@@ -32,8 +32,18 @@ def _key_schema(series: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _grouped(series: DataFrame, keys: Sequence[str]):
+    """Group series for ``applyInPandas``.
+
+    Aggregated series are small in bytes but costly to fit, so adaptive
+    execution would pack them into very few tasks (and a hash repartition on
+    the keys the data already has is dropped as redundant).  An explicit
+    range repartition on the keys to the cluster's parallelism is kept and
+    left alone by adaptive execution; it spreads the fits over every core and
+    the grouping reuses it without another shuffle.
+    """
     if keys:
-        return series.groupBy(*keys), list(keys)
+        parallelism = series.sparkSession.sparkContext.defaultParallelism
+        return series.repartitionByRange(parallelism, *keys).groupBy(*keys), list(keys)
     return series.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY), [SERIES_KEY]
 
 

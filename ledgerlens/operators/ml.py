@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 def train_gbt(df: DataFrame, features: Sequence[str], target: str, **params) -> PipelineModel:
     """Fit ``VectorAssembler -> GBTRegressor`` with MLlib's defaults unless overridden.
 
-    Rows with a null feature or target are dropped first.  MLlib grows trees
-    level by level over binned features, distributed over the rows.
+    Rows with a null feature or target are dropped first and the rows are
+    spread over every core: MLlib grows trees level by level with one pass
+    over the (binned, cached) rows per level, so training parallelism is the
+    number of input partitions.
     """
-    clean = df.dropna(subset=[*features, target])
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    clean = df.dropna(subset=[*features, target]).repartition(parallelism)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=target, **params)
     return Pipeline(stages=[assembler, gbt]).fit(clean)
