@@ -86,6 +86,21 @@ def multi_grain_forecast(series: DataFrame, grain: str, plans: dict[str, tuple[s
     return series.select(grain, "ds", "y").groupBy(grain).applyInPandas(fn, schema)
 
 
+ENGINES = ("auto", "arima", "additive")
+
+
+def forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6,
+             engine: str = "auto") -> DataFrame:
+    """The dashboard's forecast switch: ``auto`` and ``arima`` run ARIMA(1,1,1)
+    (future rows only); ``additive`` runs the trend-and-seasonality model
+    (history and future rows with bounds)."""
+    if engine not in ENGINES:
+        raise ValueError(f"engine must be one of {ENGINES}")
+    if engine == "additive":
+        return additive_forecast(series, keys, freq, horizon)
+    return arima_forecast(series, keys, freq, horizon)
+
+
 # --- Raw-observation model --------------------------------------------------
 
 def _epoch_days(ts: Column) -> Column:

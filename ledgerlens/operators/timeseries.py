@@ -140,7 +140,13 @@ def weekday_sales(df: DataFrame, ts: str, value: str | Column, keys: Sequence[st
     sums = rows.groupBy(*keys, (F.weekday(F.col(ts).cast("date")) + 1).alias("day_no")).agg(
         value_sum(value).alias(out))
     days = F.broadcast(weekday_dimension(df.sparkSession))
-    frame = sums.select(*keys).distinct().crossJoin(days) if keys else days
+    if keys:
+        # Seven rows per key present, then the names by an equi-join on day_no.
+        frame = (sums.select(*keys).distinct()
+                 .select(*keys, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_no"))
+                 .join(days, "day_no"))
+    else:
+        frame = days
     return (frame.join(sums, _join_on(keys, ["day_no"]), "left")
             .select(*keys, F.col("day_no").cast("int"), "day_name",
                     F.coalesce(F.col(out), F.lit(0.0)).alias(out)))

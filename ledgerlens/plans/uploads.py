@@ -128,6 +128,30 @@ def csv_upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed
 
 
+def csv_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per CSV upload, monthly revenue after finding its date and revenue columns.
+
+    The cells of every CSV file are parsed once; each file's date and revenue
+    columns are chosen by the batch report's name rules (the date column must
+    also hold dates); each record's two cells are gathered with one grouped
+    aggregation; dates are parsed with the file's best layout and amounts as
+    plain numbers; the months between each file's first and last dated record
+    are zero-filled.  Files landed twice count under each upload id.
+    """
+    files = upload_files(spark, base_dir)
+    path = run_folder(spark, "csv_cells")
+    csv_bytes.csv_cells(files).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    roles = profiling.cell_roles(parsed, KEY)
+    picked = parsed.join(roles, KEY).where(
+        (F.col("col_no") == F.col("date_col")) | (F.col("col_no") == F.col("revenue_col")))
+    records = picked.groupBy("upload_id", "record_no").agg(
+        F.max(F.when(F.col("col_no") == F.col("date_col"), F.col("value"))).alias("order_date"),
+        F.max(F.when(F.col("col_no") == F.col("revenue_col"), F.col("value"))).alias("amount"))
+    typed = uploads.coerce_timestamp(records, "order_date", KEY).withColumn("amount_num", cells.to_number("amount"))
+    return timeseries.resample(typed, "order_ts", "amount_num", "MS", keys=KEY)
+
+
 def raw_file_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the landed files; the archive folder is fixed per input table, so reruns add nothing."""
     source = os.path.abspath(table_path(base_dir, UPLOAD_FILES)) if "://" not in base_dir else table_path(base_dir, UPLOAD_FILES)
