@@ -26,67 +26,118 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Z80 = 1.2815515655446004  # standard normal quantile for a central 80% interval
 
 
-def _arma11_profile_loglik(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Concentrated log-likelihood of a zero-mean ARMA(1,1) for arrays of parameters."""
-    n = len(w)
+def _arma11_profile_loglik(w: np.ndarray, mask: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Concentrated log-likelihood of zero-mean ARMA(1,1) series for grids of parameters.
+
+    ``w`` (S, T) holds S differenced series left-aligned and padded, ``mask``
+    (S, T) marks their observations, ``phi`` and ``theta`` are (S, G) grids.
+    The innovations recursion keeps, per series and grid point, the one-step
+    prediction and its relative variance ``f``; padded steps leave them as they are.
+    """
+    n = mask.sum(axis=1, keepdims=True)
     f = (1.0 + 2.0 * phi * theta + theta ** 2) / (1.0 - phi ** 2)
     pred = np.zeros_like(phi)
     sum_sq = np.zeros_like(phi)
     sum_log_f = np.zeros_like(phi)
-    for t in range(n):
-        v = w[t] - pred
-        sum_sq += v * v / f
-        sum_log_f += np.log(f)
-        pred = phi * w[t] + theta * v / f
-        f = 1.0 + theta ** 2 * (1.0 - 1.0 / f)
+    for t in range(w.shape[1]):
+        m = mask[:, t:t + 1]
+        wt = w[:, t:t + 1]
+        v = wt - pred
+        sum_sq += np.where(m, v * v / f, 0.0)
+        sum_log_f += np.where(m, np.log(f), 0.0)
+        pred = np.where(m, phi * wt + theta * v / f, pred)
+        f = np.where(m, 1.0 + theta ** 2 * (1.0 - 1.0 / f), f)
     sigma2 = np.maximum(sum_sq / n, 1e-300)
     return -0.5 * n * np.log(sigma2) - 0.5 * sum_log_f
 
 
-def _arma11_next(w: np.ndarray, phi: float, theta: float) -> float:
-    """One-step prediction of the ARMA(1,1) after the last observation."""
+def _arma11_next(w: np.ndarray, mask: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """One-step prediction after each series' last observation, for (S,) parameters."""
+    phi, theta = phi[:, None], theta[:, None]
+    lp, _ = _arma11_state(w, mask, phi, theta)
+    return lp[:, 0]
+
+
+def _arma11_state(w, mask, phi, theta):
     f = (1.0 + 2.0 * phi * theta + theta ** 2) / (1.0 - phi ** 2)
-    pred = 0.0
-    for t in range(len(w)):
-        v = w[t] - pred
-        pred = phi * w[t] + theta * v / f
-        f = 1.0 + theta ** 2 * (1.0 - 1.0 / f)
-    return pred
+    pred = np.zeros_like(phi)
+    for t in range(w.shape[1]):
+        m = mask[:, t:t + 1]
+        wt = w[:, t:t + 1]
+        v = wt - pred
+        pred = np.where(m, phi * wt + theta * v / f, pred)
+        f = np.where(m, 1.0 + theta ** 2 * (1.0 - 1.0 / f), f)
+    return pred, f
+
+
+# Grid stages of the likelihood search: (step, half-width around the best so far).
+GRID_STAGES = ((0.1, 0.9), (0.01, 0.1), (0.001, 0.012))
+LIMIT = 0.995
+
+
+def fit_arma11_many(w: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood (phi, theta) per series on a grid refined twice around each best."""
+    s = w.shape[0]
+    best_phi = np.zeros(s)
+    best_theta = np.zeros(s)
+    for step, radius in GRID_STAGES:
+        offsets = np.arange(-radius, radius + 1e-12, step)
+        op, ot = np.meshgrid(offsets, offsets, indexing="ij")
+        phi = np.clip(best_phi[:, None] + op.ravel()[None, :], -LIMIT, LIMIT)
+        theta = np.clip(best_theta[:, None] + ot.ravel()[None, :], -LIMIT, LIMIT)
+        ll = _arma11_profile_loglik(w, mask, phi, theta)
+        i = np.nanargmax(np.where(np.isfinite(ll), ll, -np.inf), axis=1)
+        best_phi = phi[np.arange(s), i]
+        best_theta = theta[np.arange(s), i]
+    return best_phi, best_theta
 
 
 def fit_arma11(w: np.ndarray) -> tuple[float, float]:
-    """Maximum-likelihood (phi, theta) on a coarse grid refined twice."""
-    best = (0.0, 0.0)
-    for step, radius in ((0.04, 0.98), (0.005, 0.05), (0.0005, 0.006)):
-        lo_p, hi_p = max(-0.995, best[0] - radius), min(0.995, best[0] + radius)
-        lo_t, hi_t = max(-0.995, best[1] - radius), min(0.995, best[1] + radius)
-        phis = np.arange(lo_p, hi_p + 1e-12, step)
-        thetas = np.arange(lo_t, hi_t + 1e-12, step)
-        pp, tt = np.meshgrid(phis, thetas, indexing="ij")
-        ll = _arma11_profile_loglik(w, pp.ravel(), tt.ravel())
-        i = int(np.nanargmax(ll))
-        best = (float(pp.ravel()[i]), float(tt.ravel()[i]))
-    return best
+    """Maximum-likelihood (phi, theta) of one differenced series."""
+    w = np.asarray(w, dtype=float)[None, :]
+    phi, theta = fit_arma11_many(w, np.ones_like(w, dtype=bool))
+    return float(phi[0]), float(theta[0])
+
+
+def arima_111_many(series: list[np.ndarray], horizon: int) -> list[tuple[np.ndarray | None, str]]:
+    """ARIMA(1,1,1) point forecasts of several series at once; (None, 'failed') where a fit fails.
+
+    Series with fewer than four values fail; a constant series forecasts its
+    last value.  The others are fitted together, vectorised over series and
+    grid points.
+    """
+    out: list[tuple[np.ndarray | None, str]] = [(None, "failed")] * len(series)
+    fit_idx = []
+    for i, y in enumerate(series):
+        y = np.asarray(y, dtype=float)
+        if len(y) < 4 or not np.all(np.isfinite(y)):
+            continue
+        if np.allclose(np.diff(y), 0.0):
+            out[i] = (np.full(horizon, y[-1]), "ok")
+            continue
+        fit_idx.append(i)
+    if not fit_idx:
+        return out
+    diffs = [np.diff(np.asarray(series[i], dtype=float)) for i in fit_idx]
+    width = max(len(d) for d in diffs)
+    w = np.zeros((len(diffs), width))
+    mask = np.zeros((len(diffs), width), dtype=bool)
+    for j, d in enumerate(diffs):
+        w[j, :len(d)] = d
+        mask[j, :len(d)] = True
+    with np.errstate(all="ignore"):
+        phi, theta = fit_arma11_many(w, mask)
+        step = _arma11_next(w, mask, phi, theta)
+        paths = step[:, None] * phi[:, None] ** np.arange(horizon)[None, :]
+    for j, i in enumerate(fit_idx):
+        fc = float(np.asarray(series[i], dtype=float)[-1]) + np.cumsum(paths[j])
+        out[i] = (fc, "ok") if np.all(np.isfinite(fc)) else (None, "failed")
+    return out
 
 
 def arima_111(y: np.ndarray, horizon: int) -> tuple[np.ndarray | None, str]:
-    """Point forecasts for ``horizon`` steps, or (None, 'failed')."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 4 or not np.all(np.isfinite(y)):
-        return None, "failed"
-    w = np.diff(y)
-    if np.allclose(w, 0.0):
-        return np.full(horizon, y[-1]), "ok"
-    try:
-        phi, theta = fit_arma11(w)
-        step = _arma11_next(w, phi, theta)
-    except (FloatingPointError, ValueError, ZeroDivisionError):
-        return None, "failed"
-    diffs = step * phi ** np.arange(horizon)
-    out = y[-1] + np.cumsum(diffs)
-    if not np.all(np.isfinite(out)):
-        return None, "failed"
-    return out, "ok"
+    """Point forecasts of one series for ``horizon`` steps, or (None, 'failed')."""
+    return arima_111_many([y], horizon)[0]
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -172,20 +223,63 @@ def future_labels(last, freq: str, horizon: int) -> list:
     raise ValueError(f"unknown frequency {freq!r}")
 
 
+def per_series(fit, keys: list[str]):
+    """Run a one-series function over every series of a pandas frame holding several."""
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fit(part) for _, part in pdf.groupby(keys, sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True)
+
+    return run
+
+
+def future_label_array(last: np.ndarray, freq: str, horizon: int) -> np.ndarray:
+    """(S, horizon) future labels after each of S last labels (datetime64[D])."""
+    last = np.asarray(last, dtype="datetime64[D]")[:, None]
+    k = np.arange(1, horizon + 1)[None, :]
+    if freq == "D":
+        return last + k
+    if freq == "W":
+        return last + 7 * k
+    starts = {"MS": 1, "QS": 3, "YS": 12}
+    if freq in starts:
+        return (last.astype("datetime64[M]") + starts[freq] * k).astype("datetime64[D]")
+    ends = {"M": 1, "Q": 3, "Y": 12, "6M": 6}
+    if freq in ends:
+        month = last.astype("datetime64[M]") + ends[freq] * k
+        return (month + 1).astype("datetime64[D]") - 1
+    raise ValueError(f"unknown frequency {freq!r}")
+
+
 def arima_group(keys: list[str], freq: str, horizon: int):
-    """A grouped-map function: one series (*keys, ds, y) in, its future rows out."""
+    """A grouped-map function: frames of one or many series (*keys, ds, y) in, future rows out.
+
+    Series are sliced from one sorted array and the output is built column by
+    column, so the per-series cost is the fit itself.
+    """
     import pandas as pd
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        labels = future_labels(pdf["ds"].iloc[-1], freq, horizon)
-        yhat, status = arima_111(pdf["y"].to_numpy(dtype=float), horizon)
-        out = pd.DataFrame({"ds": labels,
-                            "yhat": yhat if yhat is not None else [None] * horizon,
-                            "status": status})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "ds", "yhat", "status"]]
+        pdf = pdf.sort_values([*keys, "ds"], kind="stable").reset_index(drop=True)
+        codes = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        ends = np.r_[starts[1:], len(pdf)]
+        y = pdf["y"].to_numpy(dtype=float)
+        ds = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
+        fits = arima_111_many([y[a:b] for a, b in zip(starts, ends)], horizon)
+        labels = future_label_array(ds[ends - 1], freq, horizon)
+        yhat = np.full((len(starts), horizon), np.nan)
+        status = []
+        for i, (values, state) in enumerate(fits):
+            if values is not None:
+                yhat[i] = values
+            status.append(state)
+        out = {k: np.repeat(pdf[k].to_numpy()[starts], horizon) for k in keys}
+        out["ds"] = labels.ravel().astype(object)
+        out["yhat"] = yhat.ravel()
+        out["status"] = np.repeat(np.array(status, dtype=object), horizon)
+        return pd.DataFrame(out)[[*keys, "ds", "yhat", "status"]]
 
     return run
 

@@ -31,20 +31,27 @@ def _key_schema(series: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {series.schema[k].dataType.simpleString()}" for k in keys)
 
 
+BUCKETS_PER_CORE = 8
+
+
 def _grouped(series: DataFrame, keys: Sequence[str]):
-    """Group series for ``applyInPandas``.
-
-    Aggregated series are small in bytes but costly to fit, so adaptive
-    execution would pack them into very few tasks (and a hash repartition on
-    the keys the data already has is dropped as redundant).  An explicit
-    range repartition on the keys to the cluster's parallelism is kept and
-    left alone by adaptive execution; it spreads the fits over every core and
-    the grouping reuses it without another shuffle.
+    """Group series for ``applyInPandas``: many series per Python call.
+
+    Each call pays a fixed cost (an Arrow batch, a pandas frame), so series are
+    packed into ``BUCKETS_PER_CORE`` buckets per core by a hash of their keys
+    and the Python side fits the series of a bucket one after another.  Every
+    series stays whole in one bucket.  The explicit repartition on the new
+    bucket column (kept by the optimizer, and left alone by adaptive
+    execution, which would otherwise pack these small but costly rows into
+    very few tasks) spreads the buckets over every core, and the grouping
+    reuses it without another shuffle.
     """
-    if keys:
-        parallelism = series.sparkSession.sparkContext.defaultParallelism
-        return series.repartitionByRange(parallelism, *keys).groupBy(*keys), list(keys)
-    return series.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY), [SERIES_KEY]
+    if not keys:
+        return series.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY), [SERIES_KEY]
+    parallelism = series.sparkSession.sparkContext.defaultParallelism
+    buckets = BUCKETS_PER_CORE * parallelism
+    bucketed = series.withColumn(SERIES_KEY, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    return bucketed.repartition(parallelism, SERIES_KEY).groupBy(SERIES_KEY), list(keys)
 
 
 def arima_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6) -> DataFrame:
@@ -53,8 +60,8 @@ def arima_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: i
     Output: (*keys, ds, yhat, status); status is 'ok' or 'failed' (NULL yhat).
     """
     grouped, group_keys = _grouped(series.select(*keys, "ds", "y"), keys)
-    schema = ", ".join(filter(None, [_key_schema(series, keys) if keys else "_series int",
-                                     "ds date, yhat double, status string"]))
+    schema = ", ".join([_key_schema(series, keys) if keys else "_series int",
+                        "ds date, yhat double, status string"])
     out = grouped.applyInPandas(fm.arima_group(group_keys, freq, horizon), schema)
     return out if keys else out.drop(SERIES_KEY)
 
@@ -71,7 +78,7 @@ def additive_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon
                         "ds date, is_future boolean, yhat double, yhat_lower double, "
                         "yhat_upper double, status string"])
     fn = fm.additive_group(group_keys, {None: (freq, horizon)}, yearly, weekly)
-    out = grouped.applyInPandas(fn, schema)
+    out = grouped.applyInPandas(fm.per_series(fn, group_keys), schema)
     return out if keys else out.drop(SERIES_KEY)
 
 
@@ -173,7 +180,8 @@ def seasonal_regression(obs: DataFrame, ts: str, value: str, horizon_days: int =
     sigma = math.sqrt(max(spread or 0.0, 0.0))
 
     future = (spark.range(1, horizon_days + 1)
-              .select((F.lit(t1).cast("timestamp_ntz") + F.make_dt_interval(F.col("id").cast("int")))
+              .select((F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz")
+                       + F.make_dt_interval(F.col("id").cast("int")))
                       .alias("ds")))
     future_scored = model.transform(assembler.transform(features(future))).withColumn(
         "yhat", F.col("prediction") * scale)

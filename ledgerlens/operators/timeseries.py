@@ -44,11 +44,19 @@ def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fill_calendar(sums: DataFrame, keys: Sequence[str], step: str, y: str = "y",
                   ds: str = "ds") -> DataFrame:
-    """Zero-fill a bucketed series: every bucket from each key's first to last, ``step`` apart."""
-    bounds = _bounds(sums, keys, ds)
-    calendar = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(step))).alias(ds))
-    return (calendar.join(sums, _join_on(keys, [ds]), "left")
-            .select(*keys, ds, F.coalesce(F.col(y), F.lit(0.0)).alias(y)))
+    """Zero-fill a bucketed series: every bucket from each key's first to last, ``step`` apart.
+
+    One aggregation per key gathers its first and last bucket and a
+    bucket -> value map; the calendar is generated from the bounds and looked
+    up in the map.  The sums are read once (no second scan for the bounds and
+    no join), and a key's map holds one entry per bucket with rows, so its size
+    is bounded by the calendar, not by the number of fact rows.
+    """
+    per_key = sums.groupBy(*keys).agg(
+        F.min(ds).alias("_lo"), F.max(ds).alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(ds), F.col(y)))).alias("_values"))
+    calendar = per_key.select(*keys, "_values", F.explode(F.sequence("_lo", "_hi", F.expr(step))).alias(ds))
+    return calendar.select(*keys, ds, F.coalesce(F.try_element_at("_values", F.col(ds)), F.lit(0.0)).alias(y))
 
 
 def bucket_sums(df: DataFrame, ts: str, value: str | Column, label: Column,
