@@ -15,6 +15,27 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings for a large cluster reading many terabytes.  Shuffles start wide and
+# adaptive execution coalesces them to ~256 MB partitions, splits skewed join
+# partitions (one upload, user or sku may hold a third of the rows) and turns
+# joins with a small measured side into broadcasts up to 64 MB; scans split
+# files into 256 MB tasks; streaming state lives in RocksDB off the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
