@@ -107,6 +107,28 @@ def upload_to_typed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def upload_quality(spark: SparkSession, base_dir: str, warn_above: float = 0.3) -> DataFrame:
+    """Per text upload: rows, repeated rows, the share of dates that do not parse
+    under its chosen layout and of amounts that are not numbers, and a warning
+    when either share exceeds ``warn_above`` -- the uploads to review before
+    their rows feed the dashboard.
+
+    Rows with the same (upload_id, row_no) are copies of one data row.
+    """
+    rows = upload_rows(spark, base_dir)
+    dates = uploads.timestamp_validation(rows, "order_date", KEY)
+    counts = rows.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) - F.count_distinct("row_no")).alias("repeated_rows"),
+        F.count_if(~cells.is_number("amount")).alias("_bad_amounts"))
+    bad_dates = (F.col("n_rows") - F.col("non_null") + F.col("failed")) / F.col("n_rows")
+    bad_amounts = F.col("_bad_amounts") / F.col("n_rows")
+    return counts.join(dates, KEY).select(
+        *KEY, "n_rows", "repeated_rows", bad_dates.alias("bad_date_share"),
+        bad_amounts.alias("bad_amount_share"),
+        ((bad_dates > warn_above) | (bad_amounts > warn_above)).alias("warn"))
+
+
 def text_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = typed_upload_rows(spark, base_dir)
     return timeseries.resample(typed, "order_ts", "amount_num", "MS", keys=KEY)

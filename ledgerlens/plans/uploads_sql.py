@@ -161,3 +161,13 @@ WITH m AS (
 SELECT upload_id, m.user_ref, file_name, m.sha256, f.key AS archive_key, length, upload_id = f.first_id AS is_new
 FROM m JOIN f USING (user_ref, sha256)
 """
+
+UPLOAD_QUALITY_SQL = CHOICE + f"""
+, q AS (SELECT upload_id, count(*) AS n_rows, count(*) - count(DISTINCT row_no) AS repeated_rows,
+               count(*) FILTER (WHERE NOT {is_number_sql('amount')}) AS bad_amounts
+        FROM upload_rows GROUP BY upload_id)
+SELECT upload_id, n_rows, repeated_rows, (n_rows - non_null + non_null - parsed) / n_rows AS bad_date_share,
+       bad_amounts / n_rows AS bad_amount_share,
+       (n_rows - non_null + non_null - parsed) / n_rows > 0.3 OR bad_amounts / n_rows > 0.3 AS warn
+FROM q JOIN ch USING (upload_id)
+"""
