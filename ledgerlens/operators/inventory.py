@@ -1,8 +1,8 @@
 """Inventory policy: monthly demand, order quantity, reorder point and dead stock.
 
 Demand is averaged over a product's *active* months (months with rows), and
-the reorder point's buffer is one month of demand -- the sales tool's
-definitions, kept as they are.  Everything is two levels of ``groupBy``
+the reorder point's buffer is one month of demand rather than a statistical
+safety stock.  Everything is two levels of ``groupBy``
 (product and month, then product) plus column arithmetic; the cutoff for
 recent demand is a one-row aggregate broadcast to every task.
 """

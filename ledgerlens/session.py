@@ -84,7 +84,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def stable_folder(spark: SparkSession, name: str, *identity: str) -> str:
     """A folder that is the same on every run over the same inputs.
 
-    Used by jobs whose contract is to be idempotent across reruns (the raw-file
+    Used by jobs that must be idempotent across reruns (the raw-file
     archive, streaming sinks): the identity strings, typically input paths, pick
     the folder.
     """

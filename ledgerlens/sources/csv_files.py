@@ -2,7 +2,7 @@
 
 White space around fields is kept on both sides (Spark's writer trims it by
 default, which would change values such as ``"EAST "``).  Options follow the
-files the sales tool receives: a header row, UTF-8,
+files sales teams upload: a header row, UTF-8,
 RFC 4180 quoting where a doubled quote inside a quoted field is one quote
 (``escape='"'``; Spark's default escape character would split such fields),
 and the usual missing-value tokens turned into NULL.  ``multiLine`` is needed
