@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import global_rank, quartile_of_rank
+from ledgerlens.session import checkpoint_root
 
 
 def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
@@ -18,6 +19,7 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     rfm_score = 100 r + 10 f + m.  Customers without any dated row are left
     out.  The three ranks are distributed (:func:`global_rank`).
     """
+    checkpoint_root(df.sparkSession)
     snapshot = df.agg((F.max(ts) + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
     per_customer = (df.where(F.col(customer).isNotNull())
                     .groupBy(customer)
@@ -25,9 +27,12 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
                          F.count(F.lit(1)).alias("frequency"),
                          F.sum(revenue).alias("monetary"))
                     .where(F.col("last_date").isNotNull()))
+    # Saved once to the checkpoint folder: the three ranks and the count then
+    # read the small per-customer table instead of aggregating the facts again.
     base = (per_customer.crossJoin(F.broadcast(snapshot))
             .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), F.col("_snapshot")).cast("int"))
-            .drop("_snapshot"))
+            .drop("_snapshot")
+            .checkpoint(eager=True))
     n = base.agg(F.count(F.lit(1)).alias("_n"))
     scored = base
     for measure, rank_col in (("recency", "_r_rank"), ("frequency", "_f_rank"), ("monetary", "_m_rank")):
