@@ -23,19 +23,22 @@ _PART = "_lr_part"
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 running: dict[str, str] | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, with_totals: bool = False) -> DataFrame:
     """Add a 1-based ``rank_col`` (bigint) in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key).  ``running``
-    maps output names to columns whose running sum through each row is added.
+    maps output names to columns whose running sum through each row is added;
+    with ``with_totals`` each also gets ``<name>_total``, the grand total.
+
+    Without ``num_partitions`` the range shuffle uses the session's partition
+    count and adaptive execution may merge neighbouring partitions, which keeps
+    every partition a contiguous range of the order.
     """
     running = running or {}
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (df.repartitionByRange(n, *order)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    parted = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
     within = Window.partitionBy(_PART).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,16 +51,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         F.count(F.lit(1)).alias("_lr_n"),
         *[F.sum(src).alias(f"_lr_tot_{name}") for name, src in running.items()])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
         _PART,
         F.coalesce(F.sum("_lr_n").over(before), F.lit(0)).alias("_lr_off"),
         *[F.coalesce(F.sum(f"_lr_tot_{name}").over(before), F.lit(0)).alias(f"_lr_off_{name}")
-          for name in running])
+          for name in running],
+        *[F.sum(f"_lr_tot_{name}").over(everything).alias(f"_lr_all_{name}") for name in running])
 
     out = local.join(F.broadcast(offsets), _PART)
     out = out.withColumn(rank_col, (F.col("_lr_local") + F.col("_lr_off")).cast("bigint"))
     for name in running:
         out = out.withColumn(name, F.col(f"_lr_sum_{name}") + F.col(f"_lr_off_{name}"))
+        if with_totals:
+            out = out.withColumn(f"{name}_total", F.col(f"_lr_all_{name}"))
     return out.drop(*[c for c in out.columns if c.startswith("_lr_")])
 
 
@@ -76,10 +83,10 @@ def quartile_score(df: DataFrame, key: str, measure: str, rank_col: str = "r",
     """Score each row 1-4 by the quartile of its ascending rank on ``measure``.
 
     Ties are broken by ``key`` ascending.  The global rank is distributed
-    (:func:`global_rank`); ``n`` comes from a one-row count.
+    (:func:`global_rank`); ``n`` is the largest rank.
     """
     ranked = global_rank(df, [F.col(measure).asc(), F.col(key).asc()], rank_col=rank_col)
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    n = ranked.agg(F.max(rank_col).alias("_n"))
     return (ranked.crossJoin(F.broadcast(n))
             .withColumn(out, quartile_of_rank(F.col(rank_col), F.col("_n")))
             .drop("_n"))
@@ -91,10 +98,9 @@ def pareto_full(totals: DataFrame, key: str, value: str, cum_col: str = "cum_rev
     and the running share of the total (a fraction; NULL when the total is 0).
     """
     ranked = global_rank(totals, [F.col(value).desc(), F.col(key).asc()],
-                         rank_col="rank", running={cum_col: value})
-    total = totals.agg(F.sum(value).alias("_total"))
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(share_col, F.when(F.col("_total") != 0, F.col(cum_col) / F.col("_total")))
+                         rank_col="rank", running={cum_col: value}, with_totals=True)
+    total = F.col(f"{cum_col}_total")
+    return (ranked.withColumn(share_col, F.when(total != 0, F.col(cum_col) / total))
             .select("rank", key, value, cum_col, share_col))
 
 
