@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from ledgerlens.functions.cells import NULL_TOKENS
 
@@ -33,10 +33,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             multi_line: bool = True, null_tokens: bool = False, **options) -> DataFrame:
+             multi_line: bool = True, null_tokens: bool = False, naive_timestamps: bool = True,
+             **options) -> DataFrame:
     """Read CSV files with a header.  With no schema, types are inferred.
 
-    ``null_tokens`` turns NA, N/A, NULL, None, NaN, nan and n/a text cells into NULL.
+    ``null_tokens`` turns NA, N/A, NULL, None, NaN, nan and n/a text cells into
+    NULL.  ``naive_timestamps`` returns inferred timestamps as zone-free
+    ``timestamp_ntz`` (the wall-clock time written in the file).
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
               .option("multiLine", multi_line).option("encoding", "UTF-8")
@@ -49,6 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     else:
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
+    if naive_timestamps and schema is None:
+        df = df.select(*[F.col(f.name).cast("timestamp_ntz").alias(f.name)
+                         if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema.fields])
     if null_tokens:
         df = df.select(*[F.when(F.col(f.name).isin(NULL_TOKENS), None).otherwise(F.col(f.name)).alias(f.name)
                          if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
