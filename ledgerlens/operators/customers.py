@@ -20,7 +20,7 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     out.  The three ranks are distributed (:func:`global_rank`).
     """
     checkpoint_root(df.sparkSession)
-    snapshot = df.agg((F.max(ts) + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    snapshot = df.agg(F.max(ts) + F.expr("INTERVAL 1 DAY")).scalar()
     per_customer = (df.where(F.col(customer).isNotNull())
                     .groupBy(customer)
                     .agg(F.max(ts).alias("last_date"),
@@ -29,18 +29,16 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
                     .where(F.col("last_date").isNotNull()))
     # Saved once to the checkpoint folder: the three ranks and the count then
     # read the small per-customer table instead of aggregating the facts again.
-    base = (per_customer.crossJoin(F.broadcast(snapshot))
-            .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), F.col("_snapshot")).cast("int"))
-            .drop("_snapshot")
+    base = (per_customer
+            .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), snapshot).cast("int"))
             .checkpoint(eager=True))
-    n = base.agg(F.count(F.lit(1)).alias("_n"))
+    n = base.agg(F.count(F.lit(1))).scalar()
     scored = base
     for measure, rank_col in (("recency", "_r_rank"), ("frequency", "_f_rank"), ("monetary", "_m_rank")):
         scored = global_rank(scored, [F.col(measure).asc(), F.col(customer).asc()], rank_col=rank_col)
-    scored = scored.crossJoin(F.broadcast(n))
-    r = (F.lit(5) - quartile_of_rank(F.col("_r_rank"), F.col("_n"))).cast("int")
-    f = quartile_of_rank(F.col("_f_rank"), F.col("_n"))
-    m = quartile_of_rank(F.col("_m_rank"), F.col("_n"))
+    r = (F.lit(5) - quartile_of_rank(F.col("_r_rank"), n)).cast("int")
+    f = quartile_of_rank(F.col("_f_rank"), n)
+    m = quartile_of_rank(F.col("_m_rank"), n)
     return (scored.select(customer, "last_date", F.col("frequency").cast("bigint"),
                           F.col("monetary").cast("double"), "recency",
                           r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))

@@ -11,19 +11,18 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
     Bin b covers [lo + (b-1) w, lo + b w); the maximum goes in the last bin and
     a constant column puts every value in bin 1.  Empty bins are rows with
-    count 0.  The bounds are a one-row aggregate broadcast to every task.
+    count 0.  The bounds are scalar subqueries, computed once.
     """
     values = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    stats = values.agg(F.min(value).cast("double").alias("_lo"), F.max(value).cast("double").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    b = (F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
-         .otherwise(F.least(F.lit(bins), (F.floor((F.col(value) - F.col("_lo")) / width) + 1).cast("int"))))
-    counts = (values.crossJoin(F.broadcast(stats))
-              .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
-    spark = df.sparkSession
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
+    lo = values.agg(F.min(value).cast("double")).scalar()
+    hi = values.agg(F.max(value).cast("double")).scalar()
+    width = (hi - lo) / F.lit(float(bins))
+    b = (F.when(hi == lo, F.lit(1))
+         .otherwise(F.least(F.lit(bins), (F.floor((F.col(value) - lo) / width) + 1).cast("int"))))
+    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    frame = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(counts, "bin", "left")
             .select("bin",
-                    (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
-                    (F.col("_lo") + F.col("bin") * width).alias("upper"),
+                    (lo + (F.col("bin") - 1) * width).alias("lower"),
+                    (lo + F.col("bin") * width).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))

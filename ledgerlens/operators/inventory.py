@@ -4,14 +4,14 @@ Demand is averaged over a product's *active* months (months with rows), and
 the reorder point's buffer is one month of demand rather than a statistical
 safety stock.  Everything is two levels of ``groupBy``
 (product and month, then product) plus column arithmetic; the cutoff for
-recent demand is a one-row aggregate broadcast to every task.
+recent demand is a scalar subquery computed once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import round_half_even, value_sum
@@ -42,13 +42,14 @@ def monthly_demand(df: DataFrame, ts: str, product: str, quantity: str) -> DataF
             .agg(value_sum(quantity).alias("qty")))
 
 
-def cutoff_table(df: DataFrame, ts: str, months: int = 6) -> DataFrame:
-    """One row: the latest timestamp minus ``months`` calendar months, time of day kept.
+def cutoff(df: DataFrame, ts: str, months: int = 6) -> Column:
+    """The latest timestamp minus ``months`` calendar months, time of day kept,
+    as a scalar subquery computed once.
 
     Timestamp minus a month interval keeps the time and moves a day past the
     month end to the month end (31 Aug minus 6 months is 29 Feb).
     """
-    return df.agg((F.max(ts) - F.expr(f"INTERVAL {months} MONTHS")).alias("_cutoff"))
+    return df.agg(F.max(ts) - F.expr(f"INTERVAL {months} MONTHS")).scalar()
 
 
 def demand_by_product(df: DataFrame, ts: str, product: str, quantity: str,
@@ -59,8 +60,8 @@ def demand_by_product(df: DataFrame, ts: str, product: str, quantity: str,
     month's quantity and its quantity after the cutoff, and the product level
     sums and averages those.
     """
-    rows = _dated_products(df, ts, product).crossJoin(F.broadcast(cutoff_table(df, ts, months)))
-    recent = F.when(F.col(ts) > F.col("_cutoff"), F.col(quantity))
+    rows = _dated_products(df, ts, product)
+    recent = F.when(F.col(ts) > cutoff(df, ts, months), F.col(quantity))
     by_month = rows.groupBy(product, F.trunc(F.col(ts).cast("date"), "month").alias("month")).agg(
         value_sum(quantity).alias("qty"), F.sum(recent).alias("_recent"))
     return by_month.groupBy(product).agg(
@@ -95,8 +96,8 @@ def inventory_policy(df: DataFrame, ts: str, product: str, quantity: str,
 
 def recent_demand(df: DataFrame, ts: str, product: str, quantity: str, months: int = 6) -> DataFrame:
     """Every product with its quantity after the cutoff (strictly later), 0 when none."""
-    rows = _dated_products(df, ts, product).crossJoin(F.broadcast(cutoff_table(df, ts, months)))
-    recent = F.when(F.col(ts) > F.col("_cutoff"), F.col(quantity))
+    rows = _dated_products(df, ts, product)
+    recent = F.when(F.col(ts) > cutoff(df, ts, months), F.col(quantity))
     return rows.groupBy(product).agg(F.coalesce(F.sum(recent), F.lit(0.0)).alias("recent_qty"))
 
 

@@ -16,23 +16,24 @@ def sales_kpis(df: DataFrame, value: str, order_key: str | None = "Order ID") ->
     """Revenue, line count ("total orders" as the dashboard labels it),
     distinct orders and average order value.
 
-    The average is revenue / distinct orders when the order key column exists,
-    else the mean non-null value.  It is NULL when there are no orders.
+    With an order key column the average is revenue / distinct orders (NULL
+    when there are no orders); without one, distinct_orders is NULL and the
+    average is the mean non-missing value.
     """
-    has_key = order_key is not None and order_key in df.columns
-    distinct = F.count_distinct(F.col(order_key)) if has_key else F.lit(None).cast("bigint")
+    if order_key is not None and order_key in df.columns:
+        distinct = F.count_distinct(F.col(order_key))
+        average = F.try_divide(F.col("revenue"), F.col("distinct_orders"))
+    else:
+        distinct = F.lit(None).cast("bigint")
+        average = F.col("_mean_value")
     agg = df.agg(
         value_sum(value).alias("revenue"),
         F.count(F.lit(1)).alias("total_orders"),
         distinct.alias("distinct_orders"),
         F.avg(F.nanvl(F.col(value), F.lit(None).cast("double"))).alias("_mean_value"),
     )
-    aov = (F.try_divide(F.col("revenue"), F.col("distinct_orders")) if has_key
-           else F.col("_mean_value"))
-    return agg.select(
-        "revenue", "total_orders", F.col("distinct_orders").cast("bigint").alias("distinct_orders"),
-        F.when(F.col("distinct_orders") > 0, aov).cast("double").alias("avg_order_value") if has_key
-        else aov.alias("avg_order_value"))
+    return agg.select("revenue", "total_orders", F.col("distinct_orders").cast("bigint"),
+                      average.cast("double").alias("avg_order_value"))
 
 
 def profit_kpis(df: DataFrame, value: str, profit: str) -> DataFrame:

@@ -86,10 +86,8 @@ def quartile_score(df: DataFrame, key: str, measure: str, rank_col: str = "r",
     (:func:`global_rank`); ``n`` is the largest rank.
     """
     ranked = global_rank(df, [F.col(measure).asc(), F.col(key).asc()], rank_col=rank_col)
-    n = ranked.agg(F.max(rank_col).alias("_n"))
-    return (ranked.crossJoin(F.broadcast(n))
-            .withColumn(out, quartile_of_rank(F.col(rank_col), F.col("_n")))
-            .drop("_n"))
+    n = ranked.agg(F.max(rank_col)).scalar()
+    return ranked.withColumn(out, quartile_of_rank(F.col(rank_col), n))
 
 
 def pareto_full(totals: DataFrame, key: str, value: str, cum_col: str = "cum_revenue",
@@ -120,11 +118,9 @@ def pareto_top_n(totals: DataFrame, key: str, value: str, n: int = 10) -> DataFr
     over *all* keys (NULL when that total is 0)."""
     best = top_n(totals, key, value, n)
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = totals.agg(F.sum(value).alias("_total"))
+    total = totals.agg(F.sum(value)).scalar()
     return (best.withColumn("cum_value", F.sum(value).over(w))
-            .crossJoin(F.broadcast(total))
-            .withColumn("cum_pct", F.when(F.col("_total") != 0,
-                                          F.lit(100.0) * F.col("cum_value") / F.col("_total")))
+            .withColumn("cum_pct", F.when(total != 0, F.lit(100.0) * F.col("cum_value") / total))
             .select("rank", key, value, "cum_value", "cum_pct"))
 
 

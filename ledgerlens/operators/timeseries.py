@@ -35,11 +35,12 @@ def _bounds(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
 
 
-def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a per-key table (one row per key) onto ``df``; unkeyed means one row, broadcast."""
+def _per_key(df: DataFrame, keys: Sequence[str], agg: Column, name: str) -> DataFrame:
+    """Add ``name``: the aggregate ``agg`` of each key's rows (a join of one row
+    per key), or of all rows (a scalar subquery) when there are no keys."""
     if keys:
-        return df.join(small, list(keys))
-    return df.crossJoin(F.broadcast(small))
+        return df.join(df.groupBy(*keys).agg(agg.alias(name)), list(keys))
+    return df.withColumn(name, df.agg(agg).scalar())
 
 
 def fill_calendar(sums: DataFrame, keys: Sequence[str], step: str, y: str = "y",
@@ -83,8 +84,7 @@ def resample(df: DataFrame, ts: str, value: str | Column, freq: str = DEFAULT_FR
         return filled.withColumn("ds", F.last_day("ds"))
     if freq == "6M":
         rows = _keys_present(df.where(F.col(ts).isNotNull()), keys)
-        first = rows.groupBy(*keys).agg(F.trunc(F.min(F.col(ts)).cast("date"), "month").alias("_m0"))
-        anchored = _attach(rows, first, keys)
+        anchored = _per_key(rows, keys, F.trunc(F.min(F.col(ts)).cast("date"), "month"), "_m0")
         sums = (anchored.groupBy(*keys, cal.half_year_month_start(ts, F.col("_m0")).alias("ds"))
                 .agg(value_sum(value).alias(y)))
         return fill_calendar(sums, keys, "INTERVAL 6 MONTHS", y).withColumn("ds", F.last_day("ds"))
@@ -93,8 +93,7 @@ def resample(df: DataFrame, ts: str, value: str | Column, freq: str = DEFAULT_FR
 
 def trailing_days(series: DataFrame, keys: Sequence[str] = (), days: int = 90) -> DataFrame:
     """Buckets with ``ds >= last ds - days`` per key: up to ``days + 1`` daily rows."""
-    last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    return (_attach(series, last, keys)
+    return (_per_key(series, keys, F.max("ds"), "_last")
             .where(F.col("ds") >= F.date_sub(F.col("_last"), days))
             .drop("_last"))
 
@@ -125,8 +124,7 @@ def period_growth(monthly: DataFrame, keys: Sequence[str] = (), y: str = "y") ->
     w = Window.partitionBy(*keys).orderBy("ds")
     lagged = (monthly.withColumn("prev_month", F.lag("ds").over(w))
               .withColumn("prev_value", F.lag(y).over(w)))
-    last = monthly.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    latest = _attach(lagged, last, keys).where(F.col("ds") == F.col("_last"))
+    latest = _per_key(lagged, keys, F.max("ds"), "_last").where(F.col("ds") == F.col("_last"))
     return (latest.where(F.col("prev_month").isNotNull())
             .select(*keys, F.col("ds").alias("last_month"), "prev_month",
                     F.col(y).alias("last_value"), "prev_value",

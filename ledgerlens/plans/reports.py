@@ -55,11 +55,13 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     totals = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("total_revenue"),
                       F.sum("profit").alias("total_profit"))
     best_sku = ranking.best_by(products, SKU, "revenue", ["profit"]).select(
-        F.col(SKU).alias("best_sku"), F.col("revenue").alias("best_sku_revenue"),
-        F.col("profit").alias("best_sku_profit"))
+        F.struct(F.col(SKU).alias("sku"), "revenue", "profit")).scalar()
     best_region = ranking.best_by(regions, REGION, "revenue").select(
-        F.col(REGION).alias("best_region"), F.col("revenue").alias("best_region_revenue"))
-    summary = totals.crossJoin(best_sku).crossJoin(best_region)
+        F.struct(F.col(REGION).alias("region"), "revenue")).scalar()
+    summary = totals.select(
+        "*", best_sku["sku"].alias("best_sku"), best_sku["revenue"].alias("best_sku_revenue"),
+        best_sku["profit"].alias("best_sku_profit"), best_region["region"].alias("best_region"),
+        best_region["revenue"].alias("best_region_revenue"))
     return summary.select(
         "rows", F.coalesce(F.col("total_revenue"), F.lit(0)).cast("double").alias("total_revenue"),
         F.coalesce(F.col("total_profit"), F.lit(0)).cast("double").alias("total_profit"),

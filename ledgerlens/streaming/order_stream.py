@@ -48,10 +48,10 @@ def read_order_kpis(spark: SparkSession, state_root: str) -> DataFrame:
     orders = spark.read.parquet(f"{state_root}/orders")
     totals = partials.agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
                           F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_orders"))
-    distinct = orders.agg(F.count(F.lit(1)).alias("distinct_orders"))
-    return totals.crossJoin(distinct).select(
-        "revenue", "total_orders", "distinct_orders",
-        F.try_divide(F.col("revenue"), F.col("distinct_orders")).alias("avg_order_value"))
+    distinct = orders.agg(F.count(F.lit(1))).scalar()
+    return totals.select(
+        "revenue", "total_orders", distinct.alias("distinct_orders"),
+        F.try_divide(F.col("revenue"), distinct).alias("avg_order_value"))
 
 
 def start_daily_value(lines: DataFrame, state_root: str, checkpoint: str, ts: str = "order_ts",
