@@ -16,7 +16,12 @@ from ledgerlens.sources import landing
 
 def start_landing(files: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing.land_files(batch, root)
+        # The archive job reads the batch more than once (hashing, then new files' bytes).
+        files = batch.persist()
+        try:
+            landing.land_files(files, root)
+        finally:
+            files.unpersist()
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

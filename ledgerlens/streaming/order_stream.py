@@ -28,14 +28,18 @@ def start_order_kpis(lines: DataFrame, state_root: str, checkpoint: str, ts: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col(ts).isNotNull())
-        write_batch_partition(rows.agg(F.sum(nan_as_null(value)).alias("revenue"),
-                                       F.count(F.lit(1)).alias("lines")), partials, batch_id)
-        keys = rows.where(F.col(order_key).isNotNull()).select(order_key).distinct()
-        seen = read_table_or_none(spark, orders)
-        if seen is not None:
-            keys = keys.join(seen.where(F.col("batch_id") < batch_id).select(order_key), order_key, "left_anti")
-        write_batch_partition(keys, orders, batch_id)
+        # Two writes read the batch: keep its few needed columns in memory for both.
+        rows = batch.where(F.col(ts).isNotNull()).select(value, order_key).persist()
+        try:
+            write_batch_partition(rows.agg(F.sum(nan_as_null(value)).alias("revenue"),
+                                           F.count(F.lit(1)).alias("lines")), partials, batch_id)
+            keys = rows.where(F.col(order_key).isNotNull()).select(order_key).distinct()
+            seen = read_table_or_none(spark, orders)
+            if seen is not None:
+                keys = keys.join(seen.where(F.col("batch_id") < batch_id).select(order_key), order_key, "left_anti")
+            write_batch_partition(keys, orders, batch_id)
+        finally:
+            rows.unpersist()
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
