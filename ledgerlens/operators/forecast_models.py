@@ -70,26 +70,38 @@ def _arma11_state(w, mask, phi, theta):
     return pred, f
 
 
-# Grid stages of the likelihood search: (step, half-width around the best so far).
-GRID_STAGES = ((0.1, 0.9), (0.01, 0.1), (0.001, 0.012))
+# Likelihood search: a first grid over the whole open square (-1, 1)^2, then
+# finer grids around the best few points of the first (a likelihood surface can
+# have a second peak near the invertibility boundary), then around the best.
+FIRST_GRID = np.linspace(-0.995, 0.995, 25)
+CANDIDATES = 4
+REFINE_STAGES = ((0.02, 0.1), (0.002, 0.024), (0.0004, 0.003))
 LIMIT = 0.995
 
 
+def _search(w, mask, phi, theta):
+    ll = _arma11_profile_loglik(w, mask, phi, theta)
+    return np.where(np.isfinite(ll), ll, -np.inf)
+
+
 def fit_arma11_many(w: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood (phi, theta) per series on a grid refined twice around each best."""
+    """Maximum-likelihood (phi, theta) per series by a multi-start grid search."""
     s = w.shape[0]
-    best_phi = np.zeros(s)
-    best_theta = np.zeros(s)
-    for step, radius in GRID_STAGES:
+    rows = np.arange(s)[:, None]
+    gp, gt = np.meshgrid(FIRST_GRID, FIRST_GRID, indexing="ij")
+    phi = np.broadcast_to(gp.ravel(), (s, gp.size))
+    theta = np.broadcast_to(gt.ravel(), (s, gt.size))
+    ll = _search(w, mask, phi, theta)
+    top = np.argsort(-ll, axis=1)[:, :CANDIDATES]
+    centres_phi, centres_theta = phi[rows, top], theta[rows, top]
+    for step, radius in REFINE_STAGES:
         offsets = np.arange(-radius, radius + 1e-12, step)
         op, ot = np.meshgrid(offsets, offsets, indexing="ij")
-        phi = np.clip(best_phi[:, None] + op.ravel()[None, :], -LIMIT, LIMIT)
-        theta = np.clip(best_theta[:, None] + ot.ravel()[None, :], -LIMIT, LIMIT)
-        ll = _arma11_profile_loglik(w, mask, phi, theta)
-        i = np.nanargmax(np.where(np.isfinite(ll), ll, -np.inf), axis=1)
-        best_phi = phi[np.arange(s), i]
-        best_theta = theta[np.arange(s), i]
-    return best_phi, best_theta
+        phi = np.clip(centres_phi[:, :, None] + op.ravel()[None, None, :], -LIMIT, LIMIT).reshape(s, -1)
+        theta = np.clip(centres_theta[:, :, None] + ot.ravel()[None, None, :], -LIMIT, LIMIT).reshape(s, -1)
+        best = np.argmax(_search(w, mask, phi, theta), axis=1)[:, None]
+        centres_phi, centres_theta = phi[rows, best], theta[rows, best]
+    return centres_phi[:, 0], centres_theta[:, 0]
 
 
 def fit_arma11(w: np.ndarray) -> tuple[float, float]:

@@ -108,3 +108,17 @@ def test_seasonal_regression_finds_weekly_shape(spark):
     others = np.mean([v for d, vs in by_day.items() if d not in (4, 5) for v in vs])
     assert weekend > others + 15
     assert coefficients.count() > 30
+
+
+def test_likelihood_search_finds_the_global_maximum():
+    rng = np.random.default_rng(11)
+    series = [simulate_arima(3, 60), 50 + rng.normal(size=60), simulate_arima(4, 40, phi=-0.5, theta=0.7)]
+    grid = np.arange(-0.995, 0.9951, 0.005)
+    pp, tt = np.meshgrid(grid, grid, indexing="ij")
+    for y in series:
+        w = np.diff(y)[None, :]
+        mask = np.ones_like(w, dtype=bool)
+        phi, theta = fm.fit_arma11_many(w, mask)
+        found = fm._arma11_profile_loglik(w, mask, phi[:, None], theta[:, None])[0, 0]
+        brute = np.nanmax(fm._arma11_profile_loglik(w, mask, pp.ravel()[None, :], tt.ravel()[None, :]))
+        assert found >= brute - 1e-3
