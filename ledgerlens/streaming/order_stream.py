@@ -13,48 +13,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.values import nan_as_null
 from ledgerlens.operators import timeseries
-from ledgerlens.streaming.sinks import read_table_or_none, write_batch_partition
+from ledgerlens.streaming.sinks import write_batch_partition
 
 
 def start_order_kpis(lines: DataFrame, state_root: str, checkpoint: str, ts: str = "order_ts",
                      value: str = "sales", order_key: str = "order_ref",
-                     available_now: bool = True) -> StreamingQuery:
-    """Maintain partial sums per batch and the set of orders seen so far.
-
-    ``state_root/partials`` holds one row per batch (value sum, line count);
-    ``state_root/orders`` holds each order key once, in the batch that first saw it.
+                     available_now: bool = True) -> list[StreamingQuery]:
+    """Maintain the headline KPIs with two stateful streaming queries.
+
+    * running totals: one global aggregation (value sum, line count) whose
+      state is a single row; every batch writes the new totals into its own
+      partition of ``state_root/totals``;
+    * distinct orders: ``dropDuplicates`` on the order key keeps the keys seen
+      so far in the state store, so a batch only looks up its own keys and
+      ``state_root/orders`` receives each order key once.
+
+    Both checkpoint under ``checkpoint``; replayed batches overwrite their own
+    partitions, so a restart neither loses nor double-counts rows.
     """
-    partials, orders = f"{state_root}/partials", f"{state_root}/orders"
+    dated = lines.where(F.col(ts).isNotNull())
+    totals = dated.agg(F.sum(nan_as_null(value)).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    keys = dated.where(F.col(order_key).isNotNull()).select(order_key).dropDuplicates([order_key])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Two writes read the batch: keep its few needed columns in memory for both.
-        rows = batch.where(F.col(ts).isNotNull()).select(value, order_key).persist()
-        try:
-            write_batch_partition(rows.agg(F.sum(nan_as_null(value)).alias("revenue"),
-                                           F.count(F.lit(1)).alias("lines")), partials, batch_id)
-            keys = rows.where(F.col(order_key).isNotNull()).select(order_key).distinct()
-            seen = read_table_or_none(spark, orders)
-            if seen is not None:
-                keys = keys.join(seen.where(F.col("batch_id") < batch_id).select(order_key), order_key, "left_anti")
-            write_batch_partition(keys, orders, batch_id)
-        finally:
-            rows.unpersist()
-
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, f"{state_root}/totals", batch_id)
+
+    def write_keys(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, f"{state_root}/orders", batch_id)
+
+    def start(df: DataFrame, handler, mode: str, name: str) -> StreamingQuery:
+        writer = (df.writeStream.outputMode(mode).foreachBatch(handler)
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return writer.start()
+
+    return [start(totals, write_totals, "update", "totals"), start(keys, write_keys, "append", "orders")]
 
 
 def read_order_kpis(spark: SparkSession, state_root: str) -> DataFrame:
     """Current KPIs: revenue, total_orders (lines), distinct_orders and average order value."""
-    partials = spark.read.parquet(f"{state_root}/partials")
-    orders = spark.read.parquet(f"{state_root}/orders")
-    totals = partials.agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-                          F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_orders"))
-    distinct = orders.agg(F.count(F.lit(1))).scalar()
-    return totals.select(
-        "revenue", "total_orders", distinct.alias("distinct_orders"),
+    totals = spark.read.parquet(f"{state_root}/totals")
+    latest = totals.where(F.col("batch_id") == totals.agg(F.max("batch_id")).scalar())
+    distinct = spark.read.parquet(f"{state_root}/orders").agg(F.count(F.lit(1))).scalar()
+    return latest.select(
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
+        F.col("lines").cast("bigint").alias("total_orders"),
+        distinct.alias("distinct_orders"),
         F.try_divide(F.col("revenue"), distinct).alias("avg_order_value"))
 
 

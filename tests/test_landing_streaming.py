@@ -81,11 +81,13 @@ def test_kpi_stream_counts_each_row_once(spark):
                                           ("o1", d(2024, 1, 1), 5.0, d(2024, 1, 2))])
     schema = spark.read.parquet(f"{arrivals}/b1").schema
     make = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(arrivals)
-    order_stream.start_order_kpis(make(), state, ckpt).awaitTermination()
-    order_stream.start_order_kpis(make(), state, ckpt).awaitTermination()
+    for _ in range(2):
+        for q in order_stream.start_order_kpis(make(), state, ckpt):
+            q.awaitTermination()
     write_arrival(spark, arrivals, "b2", [("o1", d(2023, 1, 1), 1.0, d(2025, 1, 1)),
                                           ("o2", d(2024, 2, 1), float("nan"), d(2025, 1, 1))])
-    order_stream.start_order_kpis(make(), state, ckpt).awaitTermination()
+    for q in order_stream.start_order_kpis(make(), state, ckpt):
+        q.awaitTermination()
     k = order_stream.read_order_kpis(spark, state).first()
     assert (k.revenue, k.total_orders, k.distinct_orders) == (16.0, 4, 2)
     assert k.avg_order_value == 8.0
