@@ -54,11 +54,6 @@ def _arma11_profile_loglik(w: np.ndarray, mask: np.ndarray, phi: np.ndarray, the
 def _arma11_next(w: np.ndarray, mask: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """One-step prediction after each series' last observation, for (S,) parameters."""
     phi, theta = phi[:, None], theta[:, None]
-    lp, _ = _arma11_state(w, mask, phi, theta)
-    return lp[:, 0]
-
-
-def _arma11_state(w, mask, phi, theta):
     f = (1.0 + 2.0 * phi * theta + theta ** 2) / (1.0 - phi ** 2)
     pred = np.zeros_like(phi)
     for t in range(w.shape[1]):
@@ -67,7 +62,7 @@ def _arma11_state(w, mask, phi, theta):
         v = wt - pred
         pred = np.where(m, phi * wt + theta * v / f, pred)
         f = np.where(m, 1.0 + theta ** 2 * (1.0 - 1.0 / f), f)
-    return pred, f
+    return pred[:, 0]
 
 
 # Likelihood search: a first grid over the whole open square (-1, 1)^2, then
@@ -167,8 +162,8 @@ def additive_model(days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
 
     ``days`` are days since the epoch (floats).  ``yearly``/``weekly`` None
     chooses automatically: yearly with at least two years of history, weekly
-    with sub-weekly spacing and at least two weeks.  Returns
-    (yhat, lower, upper) over the concatenation of history and future.
+    with sub-weekly spacing and at least two weeks.  Returns (days, yhat,
+    lower, upper) over the distinct history days followed by ``future_days``.
     """
     days = np.asarray(days, dtype=float)
     y = np.asarray(y, dtype=float)
