@@ -91,6 +91,39 @@ def resample(df: DataFrame, ts: str, value: str | Column, freq: str = DEFAULT_FR
     raise ValueError(f"unknown frequency {freq!r}")
 
 
+def monthly_sums(df: DataFrame, ts: str, value: str | Column, keys: Sequence[str] = (),
+                 y: str = "y") -> DataFrame:
+    """Value sums per (keys, month start), months with rows only: the one
+    aggregation from which every month-based frequency can be derived."""
+    return bucket_sums(df, ts, value, cal.period_start(ts, "MS"), keys, y)
+
+
+def rebucket_months(sums: DataFrame, freq: str, keys: Sequence[str] = (), y: str = "y") -> DataFrame:
+    """A zero-filled month-based series (MS, QS, YS, M, Q, Y or 6M) from
+    :func:`monthly_sums`, without reading the rows again.
+
+    Sums of month sums equal sums of rows, so this equals :func:`resample` of
+    the same rows at ``freq``.
+    """
+    month = F.col("ds")
+    if freq == "MS":
+        return fill_calendar(sums, keys, cal.STEP["MS"], y)
+    if freq in ("QS", "YS"):
+        label = F.trunc(month, "quarter" if freq == "QS" else "year")
+        regrouped = sums.groupBy(*keys, label.alias("ds")).agg(F.sum(y).alias(y))
+        return fill_calendar(regrouped, keys, cal.STEP[freq], y)
+    if freq in cal.END_FREQS:
+        regrouped = sums.groupBy(*keys, cal.period_end_month_start(month, freq).alias("ds")).agg(F.sum(y).alias(y))
+        filled = fill_calendar(regrouped, keys, f"INTERVAL {cal.END_MONTHS[freq]} MONTHS", y)
+        return filled.withColumn("ds", F.last_day("ds"))
+    if freq == "6M":
+        anchored = _per_key(sums, keys, F.min("ds"), "_m0")
+        regrouped = (anchored.groupBy(*keys, cal.half_year_month_start(month, F.col("_m0")).alias("ds"))
+                     .agg(F.sum(y).alias(y)))
+        return fill_calendar(regrouped, keys, "INTERVAL 6 MONTHS", y).withColumn("ds", F.last_day("ds"))
+    raise ValueError(f"frequency {freq!r} is not month-based")
+
+
 def trailing_days(series: DataFrame, keys: Sequence[str] = (), days: int = 90) -> DataFrame:
     """Buckets with ``ds >= last ds - days`` per key: up to ``days + 1`` daily rows."""
     return (_per_key(series, keys, F.max("ds"), "_last")

@@ -48,10 +48,9 @@ def region_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasting.additive_forecast(monthly, [REGION], "MS", HORIZON)
 
 
-def report_grain_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The batch report's four period-end revenue series, stacked with a grain column."""
-    rows = dated(spark, base_dir)
-    parts = [timeseries.resample(rows, TS, VALUE, freq).withColumn("grain", F.lit(grain))
+def stack_grains(months: DataFrame) -> DataFrame:
+    """The report's four period-end series from one table of month sums, stacked with a grain column."""
+    parts = [timeseries.rebucket_months(months, freq).withColumn("grain", F.lit(grain))
              for grain, (freq, _) in REPORT_GRAINS.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -59,6 +58,13 @@ def report_grain_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def report_grain_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch report's four period-end revenue series; the facts are aggregated once, by month."""
+    path = run_folder(spark, "month_sums")
+    timeseries.monthly_sums(dated(spark, base_dir), TS, VALUE).write.parquet(path)
+    return stack_grains(spark.read.parquet(path))
+
+
 def forecast_multi_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasting.multi_grain_forecast(report_grain_series(spark, base_dir), "grain", REPORT_GRAINS)
 

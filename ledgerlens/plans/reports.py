@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers, forecasting, histogram, inventory, ranking, timeseries
-from ledgerlens.plans.forecasts import REPORT_GRAINS
+from ledgerlens.plans.forecasts import REPORT_GRAINS, stack_grains
 from ledgerlens.plans.orders import CUSTOMER, PROFIT, QTY, REGION, SKU, TS, VALUE, dated, order_lines
 from ledgerlens.session import run_folder
 from ledgerlens.sources import csv_files
@@ -45,11 +45,8 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     customers.rfm(rows.withColumn("revenue", as_double["revenue"]), CUSTOMER, TS, "revenue") \
         .write.parquet(f"{folder}/rfm")
     ranking.pareto_full(product_table.select(SKU, "revenue"), SKU, "revenue").write.parquet(f"{folder}/pareto")
-    grains = [timeseries.resample(dated_rows, TS, "revenue", freq).withColumn("grain", F.lit(g))
-              for g, (freq, _) in REPORT_GRAINS.items()]
-    stacked = grains[0]
-    for g in grains[1:]:
-        stacked = stacked.unionByName(g)
+    timeseries.monthly_sums(dated_rows, TS, "revenue").write.parquet(f"{folder}/month_sums")
+    stacked = stack_grains(spark.read.parquet(f"{folder}/month_sums"))
     forecasting.multi_grain_forecast(stacked, "grain", REPORT_GRAINS).write.parquet(f"{folder}/forecasts")
 
     totals = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("total_revenue"),
