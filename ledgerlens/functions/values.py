@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 

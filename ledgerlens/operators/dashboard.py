@@ -46,6 +46,7 @@ def _stack(df: DataFrame, panel: str, columns: list[str]) -> DataFrame:
 
 
 def overview(slice_df: DataFrame, roles: Roles, top_n: int = 10, ma_window: int = 7) -> DataFrame:
+    """Every overview panel of one slice, stacked as (panel, item, ds, value) rows."""
     panels = [_stack(kpis.sales_kpis(slice_df, roles.value, roles.order_key), "kpi",
                      ["revenue", "total_orders", "distinct_orders", "avg_order_value"])]
     if roles.profit:

@@ -17,6 +17,7 @@ VIEW = "data"
 
 
 def query_only(sql: str) -> str:
+    """Wrap user SQL so that only a query can run: trailing semicolons dropped, text used as a subquery."""
     text = sql.strip()
     while text.endswith(";"):
         text = text[:-1].rstrip()

@@ -21,23 +21,28 @@ ORDER BY revenue DESC, region;
 
 
 def product_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product-like columns of the order lines (other than the date and value roles) with exact distinct counts."""
     return profiling.product_columns(order_lines(spark, base_dir), exclude=[TS, VALUE])
 
 
 def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 1000 product names in code-point order with the column's exact distinct count: filter choices."""
     return profiling.distinct_values(order_lines(spark, base_dir), "product_name", cap=1000)
 
 
 def column_cardinality_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values of every order-line column in one cheap pass, to shortlist candidates."""
     return profiling.cardinality_estimate(order_lines(spark, base_dir))
 
 
 def describe_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order lines described as SQL table data: position, name, type and nullability per column."""
     return sql.describe(order_lines(spark, base_dir))
 
 
 def export_slice(spark: SparkSession, base_dir: str, start: str, end: str,
                  regions: list[str] | None, skus: list[str] | None) -> tuple[DataFrame, str]:
+    """Write a dashboard slice as CSV under a fresh run folder; returns the slice and the folder."""
     df = order_lines(spark, base_dir)
     sliced = slicing.sales_slice(df, TS, VALUE, start, end, product=SKU, products=skus,
                                  region=REGION, regions=regions)

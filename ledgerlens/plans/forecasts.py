@@ -39,11 +39,13 @@ def sku_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_additive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly value with six future months from the trend-and-seasonality model, with 80% bounds."""
     monthly = timeseries.resample(dated(spark, base_dir), TS, VALUE, "MS")
     return forecasting.additive_forecast(monthly, [], "MS", HORIZON)
 
 
 def region_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, monthly value and six future months from the trend-and-seasonality model."""
     monthly = timeseries.resample(dated(spark, base_dir), TS, VALUE, "MS", keys=[REGION])
     return forecasting.additive_forecast(monthly, [REGION], "MS", HORIZON)
 
@@ -66,6 +68,7 @@ def report_grain_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_multi_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue forecasts at month, quarter, half-year and year grains, yearly seasonality only."""
     return forecasting.multi_grain_forecast(report_grain_series(spark, base_dir), "grain", REPORT_GRAINS)
 
 

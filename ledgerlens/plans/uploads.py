@@ -27,24 +27,29 @@ SAMPLE_SEED = 20240115
 
 
 def upload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text uploads of a data folder."""
     return read_table(spark, base_dir, UPLOAD_ROWS)
 
 
 # --- Profiling --------------------------------------------------------------
 
 def upload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload and text column: position, rows, filled, date and number cells, flags."""
     return profiling.column_profile(upload_rows(spark, base_dir), TEXT_COLUMNS, KEY)
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload and text column: fill, date and number counts and name-based flags."""
     return upload_profile(spark, base_dir).drop("position")
 
 
 def date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of each upload where at least 60% of rows hold a date."""
     return profiling.date_columns(upload_profile(spark, base_dir), KEY)
 
 
 def numeric_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of each upload where at least 60% of rows hold a number."""
     return profiling.numeric_columns(upload_profile(spark, base_dir), KEY)
 
 
@@ -64,12 +69,14 @@ def upload_role_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload, the share of numeric amount cells, with a warning below 70%."""
     return profiling.numeric_quality(upload_rows(spark, base_dir), "amount", KEY)
 
 
 # --- Typing -----------------------------------------------------------------
 
 def coerce_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each upload's order dates parsed under the layout that fits most of its cells."""
     typed = uploads.coerce_timestamp(upload_rows(spark, base_dir), "order_date", KEY)
     return typed.select("upload_id", "row_no", "order_date", "order_ts")
 
@@ -87,11 +94,13 @@ def coerce_timestamp_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The amount text of every uploaded row as a number, NULL when it is not one."""
     rows = upload_rows(spark, base_dir)
     return rows.select("upload_id", "row_no", "amount", cells.to_number("amount").alias("amount_num"))
 
 
 def typed_upload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text uploads as typed sales rows: parsed order date, numeric amount and profit."""
     typed = uploads.typed_rows(upload_rows(spark, base_dir), KEY, "order_date",
                                {"amount_num": "amount", "profit_num": "profit"})
     return typed.select("upload_id", "row_no", "order_id", "order_ts", "customer_id", "product",
@@ -130,6 +139,7 @@ def upload_quality(spark: SparkSession, base_dir: str, warn_above: float = 0.3)
 
 
 def text_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text upload, monthly revenue after typing its dates and amounts, zero-filled."""
     typed = typed_upload_rows(spark, base_dir)
     return timeseries.resample(typed, "order_ts", "amount_num", "MS", keys=KEY)
 
@@ -137,6 +147,7 @@ def text_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame
 # --- Landed files -----------------------------------------------------------
 
 def upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed files of a data folder, bytes unchanged."""
     return read_table(spark, base_dir, UPLOAD_FILES)
 
 
@@ -185,10 +196,12 @@ def raw_file_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- PDF tables -------------------------------------------------------------
 
 def pdf_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tables found on the pages of uploaded PDFs."""
     return read_table(spark, base_dir, PDF_PAGES)
 
 
 def pdf_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data rows of every usable table of every uploaded PDF, under their headers."""
     return pdf_tables.table_rows(pdf_tables.usable_tables(pdf_pages(spark, base_dir)))
 
 

@@ -22,20 +22,24 @@ DETECTION = [0, 1, 2, 4, 5]
 
 
 def parse_sql(cell: str, i: int) -> str:
+    """SQL parsing a cell under the i-th date layout, NULL when it does not fit."""
     regex, fmt = LAYOUTS[i]
     t = f"trim({cell})"
     return f"CASE WHEN regexp_full_match({t}, '{regex}') THEN try_strptime({t}, '{fmt}') END"
 
 
 def is_number_sql(cell: str) -> str:
+    """SQL testing whether a cell is a plain number."""
     return f"coalesce(regexp_full_match(trim({cell}), '{NUMBER_RE}'), false)"
 
 
 def is_date_sql(cell: str) -> str:
+    """SQL testing whether a cell is a date under the detection layouts."""
     return "(" + " OR ".join(f"({parse_sql(cell, i)}) IS NOT NULL" for i in DETECTION) + ")"
 
 
 def to_number_sql(cell: str) -> str:
+    """SQL turning a plain-number cell into a double, else NULL."""
     return f"CASE WHEN {is_number_sql(cell)} THEN CAST(trim({cell}) AS DOUBLE) END"
 
 

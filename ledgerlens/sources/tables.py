@@ -11,6 +11,7 @@ PDF_PAGES = "pdf_pages"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table in a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

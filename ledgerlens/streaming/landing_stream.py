@@ -15,6 +15,7 @@ from ledgerlens.sources import landing
 
 
 def start_landing(files: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the archive job on every micro-batch of arriving files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The archive job reads the batch more than once (hashing, then new files' bytes).
         files = batch.persist()
@@ -29,4 +30,5 @@ def start_landing(files: DataFrame, root: str, checkpoint: str, available_now: b
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The landing manifest recorded so far."""
     return spark.read.parquet(f"{root}/manifest").select(*landing.MANIFEST_COLUMNS)
