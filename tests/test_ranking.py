@@ -49,3 +49,20 @@ def test_grouped_pareto_limits_each_group(spark, n):
     out = ranking.grouped_pareto(df, "g", "sku", "value", n).collect()
     assert len(out) == 2 * n
     assert all(r.cum_pct <= 100.0 + 1e-9 for r in out)
+
+
+def test_global_rank_when_adaptive_execution_merges_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 3000).select((F.col("id") * 7919 % 1000).cast("double").alias("v"),
+                                         F.format_string("k%05d", "id").alias("k"))
+        ranked = ranking.global_rank(df, [F.col("v").asc(), F.col("k").asc()], running={"cum": "v"})
+        rows = ranked.orderBy("v", "k").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert [r["rank"] for r in rows] == list(range(1, 3001))
+    running = 0.0
+    for r in rows:
+        running += r.v
+        assert r.cum == running
