@@ -56,3 +56,19 @@ def test_parse_keeps_time_of_day(spark):
     row = spark.createDataFrame([("2023-01-15 13:45:07",)], "c string").select(
         cells.parse_with_format("c", "yyyy-MM-dd HH:mm:ss").alias("t")).first()
     assert row.t == dt.datetime(2023, 1, 15, 13, 45, 7)
+
+
+def test_detection_threshold_includes_exactly_sixty_percent(spark):
+    from ledgerlens.operators import profiling
+
+    # Upload 1: 3 of 5 rows are dates and numbers (60%); upload 2: 5 of 9 (about 56%).
+    rows = [(1, "2024-01-0%d" % i if i <= 3 else "x", "1.5" if i <= 3 else "$2") for i in range(1, 6)] + \
+           [(2, "1/%d/2024" % i if i <= 5 else None, "7" if i <= 5 else None) for i in range(1, 10)]
+    df = spark.createDataFrame(rows, "u int, when_text string, amount_text string")
+    profile = profiling.column_profile(df, ["when_text", "amount_text"], ["u"])
+    dates = {(r.u, r.column_name) for r in profiling.date_columns(profile, ["u"]).collect()}
+    numbers = {(r.u, r.column_name) for r in profiling.numeric_columns(profile, ["u"]).collect()}
+    assert dates == {(1, "when_text")}
+    assert numbers == {(1, "amount_text")}
+    roles = {(r.u, r.role): r.column_name for r in profiling.column_roles(profile, ["u"]).collect()}
+    assert roles[(1, "date")] == "when_text" and roles[(2, "date")] is None
