@@ -32,7 +32,7 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     base = (per_customer
             .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), snapshot).cast("int"))
             .checkpoint(eager=True))
-    n = base.agg(F.count(F.lit(1))).scalar()
+    n = F.lit(base.count())
     scored = base
     for measure, rank_col in (("recency", "_r_rank"), ("frequency", "_f_rank"), ("monetary", "_m_rank")):
         scored = global_rank(scored, [F.col(measure).asc(), F.col(customer).asc()], rank_col=rank_col)

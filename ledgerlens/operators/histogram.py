@@ -11,11 +11,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
     Bin b covers [lo + (b-1) w, lo + b w); the maximum goes in the last bin and
     a constant column puts every value in bin 1.  Empty bins are rows with
-    count 0.  The bounds are scalar subqueries, computed once.
+    count 0.  The bounds come from one aggregate, fetched as two numbers and
+    used as literals, so the counting pass is a plain grouped count.
     """
     values = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    lo = values.agg(F.min(value).cast("double")).scalar()
-    hi = values.agg(F.max(value).cast("double")).scalar()
+    bounds = values.agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi")).first()
+    lo = F.lit(bounds["lo"]).cast("double")
+    hi = F.lit(bounds["hi"]).cast("double")
     width = (hi - lo) / F.lit(float(bins))
     b = (F.when(hi == lo, F.lit(1))
          .otherwise(F.least(F.lit(bins), (F.floor((F.col(value) - lo) / width) + 1).cast("int"))))

@@ -26,6 +26,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 num_partitions: int | None = None, with_totals: bool = False) -> DataFrame:
     """Add a 1-based ``rank_col`` (bigint) in the total order ``order``.
 
+    See :func:`global_rank_and_count`, which also returns the number of rows.
+    """
+    return global_rank_and_count(df, order, rank_col, running, num_partitions, with_totals)[0]
+
+
+def global_rank_and_count(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                          running: dict[str, str] | None = None, num_partitions: int | None = None,
+                          with_totals: bool = False) -> tuple[DataFrame, int]:
+    """Add a 1-based ``rank_col`` (bigint) in the total order ``order``, and count the rows.
+
     ``order`` must be a total order (end it with a unique key).  ``running``
     maps output names to columns whose running sum through each row is added;
     with ``with_totals`` each also gets ``<name>_total``, the grand total.
@@ -59,13 +69,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
           for name in running],
         *[F.sum(f"_lr_tot_{name}").over(everything).alias(f"_lr_all_{name}") for name in running])
 
+    # The row count comes from the saved partitions, not from the input plan again.
+    n_rows = parted.count()
     out = local.join(F.broadcast(offsets), _PART)
     out = out.withColumn(rank_col, (F.col("_lr_local") + F.col("_lr_off")).cast("bigint"))
     for name in running:
         out = out.withColumn(name, F.col(f"_lr_sum_{name}") + F.col(f"_lr_off_{name}"))
         if with_totals:
             out = out.withColumn(f"{name}_total", F.col(f"_lr_all_{name}"))
-    return out.drop(*[c for c in out.columns if c.startswith("_lr_")])
+    return out.drop(*[c for c in out.columns if c.startswith("_lr_")]), n_rows
 
 
 def quartile_of_rank(r: Column, n: Column) -> Column:
@@ -83,11 +95,10 @@ def quartile_score(df: DataFrame, key: str, measure: str, rank_col: str = "r",
     """Score each row 1-4 by the quartile of its ascending rank on ``measure``.
 
     Ties are broken by ``key`` ascending.  The global rank is distributed
-    (:func:`global_rank`); ``n`` is the largest rank.
+    (:func:`global_rank_and_count`), which also gives ``n``.
     """
-    ranked = global_rank(df, [F.col(measure).asc(), F.col(key).asc()], rank_col=rank_col)
-    n = ranked.agg(F.max(rank_col)).scalar()
-    return ranked.withColumn(out, quartile_of_rank(F.col(rank_col), n))
+    ranked, n = global_rank_and_count(df, [F.col(measure).asc(), F.col(key).asc()], rank_col=rank_col)
+    return ranked.withColumn(out, quartile_of_rank(F.col(rank_col), F.lit(n)))
 
 
 def pareto_full(totals: DataFrame, key: str, value: str, cum_col: str = "cum_revenue",
