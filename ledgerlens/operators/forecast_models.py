@@ -292,11 +292,13 @@ def arima_group(keys: list[str], freq: str, horizon: int):
 
 
 def additive_group(keys: list[str], plans: dict, yearly: bool | None, weekly: bool | None,
-                   plan_key: str | None = None, min_points: int = 2):
+                   plan_key: str | None = None, min_points: int = 2, short_row: bool = False):
     """A grouped-map function running :func:`additive_model` on one series.
 
     ``plans`` maps the value of ``plan_key`` (or None) to (freq, horizon).  A
-    series with fewer than ``min_points`` buckets gives one 'too_short' row.
+    series with fewer than ``min_points`` buckets gives one 'too_short' row
+    with NULL ds when ``short_row`` is set, else its history and future rows
+    with status 'failed'.
     """
     import pandas as pd
 
@@ -305,7 +307,7 @@ def additive_group(keys: list[str], plans: dict, yearly: bool | None, weekly: bo
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         freq, horizon = plans[pdf[plan_key].iloc[0] if plan_key else None]
-        if len(pdf) < min_points:
+        if len(pdf) < min_points and short_row:
             out = pd.DataFrame({"ds": [None], "is_future": [None], "yhat": [None], "yhat_lower": [None],
                                 "yhat_upper": [None], "status": ["too_short"]})
         else:
@@ -316,6 +318,8 @@ def additive_group(keys: list[str], plans: dict, yearly: bool | None, weekly: bo
             future_days = ((future - epoch) / pd.Timedelta(days=1)).to_numpy()
             labels = list(pdf["ds"]) + list(future.dt.date)
             try:
+                if len(pdf) < min_points:
+                    raise ValueError("too few buckets to fit a trend")
                 _, yhat, lower, upper = additive_model(hist_days, pdf["y"].to_numpy(dtype=float), future_days,
                                                        yearly=yearly, weekly=weekly)
                 status = "ok"

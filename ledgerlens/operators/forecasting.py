@@ -89,7 +89,7 @@ def multi_grain_forecast(series: DataFrame, grain: str, plans: dict[str, tuple[s
     than two buckets gives one 'too_short' row with NULL ds."""
     schema = (f"`{grain}` string, ds date, is_future boolean, yhat double, yhat_lower double, "
               "yhat_upper double, status string")
-    fn = fm.additive_group([grain], plans, yearly, weekly, plan_key=grain)
+    fn = fm.additive_group([grain], plans, yearly, weekly, plan_key=grain, short_row=True)
     return series.select(grain, "ds", "y").groupBy(grain).applyInPandas(fn, schema)
 
 

@@ -122,3 +122,13 @@ def test_likelihood_search_finds_the_global_maximum():
         found = fm._arma11_profile_loglik(w, mask, phi[:, None], theta[:, None])[0, 0]
         brute = np.nanmax(fm._arma11_profile_loglik(w, mask, pp.ravel()[None, :], tt.ravel()[None, :]))
         assert found >= brute - 1e-3
+
+
+def test_single_bucket_series_fails_with_its_rows(spark):
+    rows = monthly_rows("a", 30, 100, 5) + [("b", dt.date(2021, 6, 1), 7.0)]
+    df = spark.createDataFrame(rows, "k string, ds date, y double")
+    out = forecasting.additive_forecast(df, ["k"], "MS", 6).collect()
+    b = sorted((r.ds, r.is_future, r.status, r.yhat) for r in out if r.k == "b")
+    assert [x[0] for x in b] == [dt.date(2021, m, 1) for m in range(6, 13)]
+    assert {x[2] for x in b} == {"failed"} and {x[3] for x in b} == {None}
+    assert {r.status for r in out if r.k == "a"} == {"ok"}
