@@ -187,7 +187,9 @@ def csv_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_file_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the landed files; the archive folder is fixed per input table, so reruns add nothing."""
-    source = os.path.abspath(table_path(base_dir, UPLOAD_FILES)) if "://" not in base_dir else table_path(base_dir, UPLOAD_FILES)
+    source = table_path(base_dir, UPLOAD_FILES)
+    if "://" not in source:
+        source = os.path.abspath(source)
     root = stable_folder(spark, "landing", source)
     manifest = landing.land_files(upload_files(spark, base_dir), root)
     return manifest.select("upload_id", "user_ref", "file_name", "sha256", "archive_key", "length", "is_new")
