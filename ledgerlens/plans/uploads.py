@@ -138,6 +138,17 @@ def upload_quality(spark: SparkSession, base_dir: str, warn_above: float = 0.3)
         ((bad_dates > warn_above) | (bad_amounts > warn_above)).alias("warn"))
 
 
+def upload_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text upload, the dashboard's headline KPIs over its rows with a parsed date:
+    amount sum, lines, distinct order ids and average order value (NULL without orders)."""
+    typed = typed_upload_rows(spark, base_dir).where(F.col("order_ts").isNotNull())
+    return typed.groupBy(*KEY).agg(
+        F.coalesce(F.sum("amount_num"), F.lit(0.0)).alias("revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_distinct("order_id").alias("distinct_orders"),
+    ).withColumn("avg_order_value", F.try_divide(F.col("revenue"), F.col("distinct_orders")))
+
+
 def text_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per text upload, monthly revenue after typing its dates and amounts, zero-filled."""
     typed = typed_upload_rows(spark, base_dir)

@@ -175,3 +175,11 @@ SELECT upload_id, n_rows, repeated_rows, (n_rows - non_null + non_null - parsed)
        (n_rows - non_null + non_null - parsed) / n_rows > 0.3 OR bad_amounts / n_rows > 0.3 AS warn
 FROM q JOIN ch USING (upload_id)
 """
+
+UPLOAD_KPIS_SQL = """
+WITH t AS (""" + UPLOAD_TO_TYPED_ROWS_SQL + """)
+SELECT upload_id, coalesce(sum(amount_num), 0) AS revenue, count(*) AS total_orders,
+       count(DISTINCT order_id) AS distinct_orders,
+       coalesce(sum(amount_num), 0) / nullif(count(DISTINCT order_id), 0) AS avg_order_value
+FROM t WHERE order_ts IS NOT NULL GROUP BY upload_id
+"""
