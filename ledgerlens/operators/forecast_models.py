@@ -199,14 +199,30 @@ def additive_model(days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
 
     x, pen = design(days)
     xtw = x.T * w
-    beta = np.linalg.solve(xtw @ x + np.diag(pen) * w.sum() / len(w), xtw @ (y / scale))
+    gram = xtw @ x + np.diag(pen) * w.sum() / len(w)
+    beta = np.linalg.solve(gram, xtw @ (y / scale))
     resid = y / scale - x @ beta
-    sigma = float(np.sqrt(np.sum(w * resid ** 2) / np.sum(w)))
+    # Residual variance on the fit's effective degrees of freedom (trace of the
+    # ridge hat matrix), so that bounds do not shrink as terms are added.
+    dof = float(np.trace(np.linalg.solve(gram, xtw @ x)))
+    sigma = float(np.sqrt(np.sum(w * resid ** 2) / max(np.sum(w) - dof, 1.0)))
     all_days = np.concatenate([hist_idx, np.asarray(future_days, dtype=float)])
     xa, _ = design(all_days)
     yhat = xa @ beta * scale
+    # Trend uncertainty ahead: changepoints keep arriving at the historical rate
+    # r with slope changes of the historical mean size lam (Laplace), so the
+    # trend's deviation after h (in units of the history span) has variance
+    # (2/3) r lam^2 h^3, added to the residual variance.
     ahead = np.maximum(0.0, all_days - t1) / span
-    half = Z80 * sigma * scale * np.sqrt(1.0 + ahead)
+    deltas = beta[2:2 + len(cps)]
+    lam = float(np.mean(np.abs(deltas))) if len(cps) else 0.0
+    rate = len(cps) / changepoint_range
+    trend_var = (2.0 / 3.0) * rate * lam ** 2 * ahead ** 3
+    # Uncertainty of the fitted coefficients at each point: x' G^-1 X'WX G^-1 x.
+    g_inv = np.linalg.inv(gram)
+    coef_cov = g_inv @ (xtw @ x) @ g_inv
+    leverage = np.einsum("ij,jk,ik->i", xa, coef_cov, xa)
+    half = Z80 * scale * np.sqrt(sigma ** 2 * (1.0 + leverage) + trend_var)
     return all_days, yhat, yhat - half, yhat + half
 
 
