@@ -132,3 +132,16 @@ def test_single_bucket_series_fails_with_its_rows(spark):
     assert [x[0] for x in b] == [dt.date(2021, m, 1) for m in range(6, 13)]
     assert {x[2] for x in b} == {"failed"} and {x[3] for x in b} == {None}
     assert {r.status for r in out if r.k == "a"} == {"ok"}
+
+
+def test_additive_bounds_cover_about_eighty_percent():
+    rng = np.random.default_rng(21)
+    hits = []
+    for _ in range(60):
+        months = np.arange(54)
+        days = months * 30.44
+        y = 100 + rng.normal(1.5, 0.5) * months + rng.uniform(5, 15) * np.sin(2 * np.pi * months / 12) \
+            + rng.normal(scale=rng.uniform(2, 6), size=len(months))
+        _, yhat, lo, hi = fm.additive_model(days[:48], y[:48], days[48:])
+        hits += list((lo[48:] <= y[48:]) & (y[48:] <= hi[48:]))
+    assert 0.7 <= np.mean(hits) <= 0.95
