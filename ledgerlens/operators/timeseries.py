@@ -83,11 +83,9 @@ def resample(df: DataFrame, ts: str, value: str | Column, freq: str = DEFAULT_FR
         filled = fill_calendar(sums, keys, step, y)
         return filled.withColumn("ds", F.last_day("ds"))
     if freq == "6M":
-        rows = _keys_present(df.where(F.col(ts).isNotNull()), keys)
-        anchored = _per_key(rows, keys, F.trunc(F.min(F.col(ts)).cast("date"), "month"), "_m0")
-        sums = (anchored.groupBy(*keys, cal.half_year_month_start(ts, F.col("_m0")).alias("ds"))
-                .agg(value_sum(value).alias(y)))
-        return fill_calendar(sums, keys, "INTERVAL 6 MONTHS", y).withColumn("ds", F.last_day("ds"))
+        # Anchored on each key's first month: read the rows once, by month, and
+        # take the anchor from those sums.
+        return rebucket_months(monthly_sums(df, ts, value, keys, y), "6M", keys, y)
     raise ValueError(f"unknown frequency {freq!r}")
 
 
