@@ -1,11 +1,12 @@
 """Rankings: global ranks, running shares, top-N and quartile scores.
 
 A window with ``orderBy`` and no ``partitionBy`` sends every row to one task.
-:func:`global_rank` instead range-partitions the rows on the sort order, saves
-that layout with a reliable checkpoint (so the partition bounds are sampled
-once and survive executor loss), ranks inside each partition and adds the
-counts and sums of the earlier partitions, which form a table with one row per
-partition.  Top-N questions need none of that: Spark keeps the best N of each
+:func:`global_rank` instead range-partitions the rows on the sort order, sorts
+each partition and saves that layout with a reliable checkpoint (so the
+partition bounds are sampled once and survive executor loss), ranks inside
+each partition -- by position when only ranks are needed, with a window when
+running sums are -- and adds the counts and sums of the earlier partitions,
+which form a table with one row per partition.  Top-N questions need none of that: Spark keeps the best N of each
 task (``TakeOrderedAndProject``) and the N rows are ranked in one small step.
 """
 
@@ -48,13 +49,22 @@ def global_rank_and_count(df: DataFrame, order: Sequence[Column], rank_col: str
     spark = df.sparkSession
     checkpoint_root(spark)
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    parted = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
-
-    within = Window.partitionBy(_PART).orderBy(*order)
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("_lr_local", F.row_number().over(within))
-    for name, src in running.items():
-        local = local.withColumn(f"_lr_sum_{name}", F.sum(src).over(upto))
+    parted = (ranged.sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    if running:
+        within = Window.partitionBy(_PART).orderBy(*order)
+        upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = parted.withColumn("_lr_local", F.row_number().over(within))
+        for name, src in running.items():
+            local = local.withColumn(f"_lr_sum_{name}", F.sum(src).over(upto))
+    else:
+        # Each saved partition is one sorted range and is read back in order, so
+        # a row's place in it is the low 33 bits of monotonically_increasing_id
+        # evaluated straight on the saved partitions: no shuffle is needed.
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        local = parted.withColumn("_lr_local", position + 1)
 
     # One row per partition: how many rows and how much of each measure it holds.
     sizes = parted.groupBy(_PART).agg(

@@ -66,3 +66,17 @@ def test_global_rank_when_adaptive_execution_merges_partitions(spark):
     for r in rows:
         running += r.v
         assert r.cum == running
+
+
+def test_rank_only_path_with_merged_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        df = spark.range(0, 2500).select((F.col("id") * 31 % 97).cast("double").alias("v"),
+                                         F.format_string("k%05d", "id").alias("k")).repartition(5)
+        ranked = ranking.global_rank(df, [F.col("v").desc(), F.col("k").asc()])
+        got = [(r["rank"], r.k) for r in ranked.collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = sorted(((r.v, r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert sorted(got) == [(i + 1, k) for i, (_, k) in enumerate(expected)]
