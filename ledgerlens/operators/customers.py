@@ -20,18 +20,19 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     out.  The three ranks are distributed (:func:`global_rank`).
     """
     checkpoint_root(df.sparkSession)
-    snapshot = df.agg(F.max(ts) + F.expr("INTERVAL 1 DAY")).scalar()
-    per_customer = (df.where(F.col(customer).isNotNull())
-                    .groupBy(customer)
-                    .agg(F.max(ts).alias("last_date"),
-                         F.count(F.lit(1)).alias("frequency"),
-                         F.sum(revenue).alias("monetary"))
-                    .where(F.col("last_date").isNotNull()))
-    # Saved once to the checkpoint folder: the three ranks and the count then
-    # read the small per-customer table instead of aggregating the facts again.
-    base = (per_customer
-            .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), snapshot).cast("int"))
-            .checkpoint(eager=True))
+    # One pass over the rows: every customer group, the null one included, with
+    # its latest timestamp, so the snapshot (latest overall + 1 day) comes from
+    # this small saved table instead of another scan of the rows.
+    groups = (df.groupBy(customer)
+              .agg(F.max(ts).alias("last_date"),
+                   F.count(F.lit(1)).alias("frequency"),
+                   F.sum(revenue).alias("monetary"))
+              .checkpoint(eager=True))
+    latest = groups.agg(F.max("last_date") + F.expr("INTERVAL 1 DAY")).first()[0]
+    # A zone-free literal: the wall-clock text, cast back to timestamp_ntz.
+    snapshot = F.lit(latest.isoformat(sep=" ") if latest is not None else None).cast("timestamp_ntz")
+    base = (groups.where(F.col(customer).isNotNull() & F.col("last_date").isNotNull())
+            .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), snapshot).cast("int")))
     n = F.lit(base.count())
     scored = base
     for measure, rank_col in (("recency", "_r_rank"), ("frequency", "_f_rank"), ("monetary", "_m_rank")):
