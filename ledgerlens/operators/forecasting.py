@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecast_models as fm
+from ledgerlens.session import parallelism
 
 SERIES_KEY = "_series"
 
@@ -48,10 +49,10 @@ def _grouped(series: DataFrame, keys: Sequence[str]):
     """
     if not keys:
         return series.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY), [SERIES_KEY]
-    parallelism = series.sparkSession.sparkContext.defaultParallelism
-    buckets = BUCKETS_PER_CORE * parallelism
+    cores = parallelism(series.sparkSession)
+    buckets = BUCKETS_PER_CORE * cores
     bucketed = series.withColumn(SERIES_KEY, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    return bucketed.repartition(parallelism, SERIES_KEY).groupBy(SERIES_KEY), list(keys)
+    return bucketed.repartition(cores, SERIES_KEY).groupBy(SERIES_KEY), list(keys)
 
 
 def arima_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6) -> DataFrame:

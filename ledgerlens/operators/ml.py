@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
+from ledgerlens.session import parallelism
+
 
 def train_gbt(df: DataFrame, features: Sequence[str], target: str, **params) -> PipelineModel:
     """Fit ``VectorAssembler -> GBTRegressor`` with MLlib's defaults unless overridden.
@@ -18,8 +20,7 @@ def train_gbt(df: DataFrame, features: Sequence[str], target: str, **params) ->
     over the (binned, cached) rows per level, so training parallelism is the
     number of input partitions.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    clean = df.dropna(subset=[*features, target]).repartition(parallelism)
+    clean = df.dropna(subset=[*features, target]).repartition(parallelism(df.sparkSession))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=target, **params)
     return Pipeline(stages=[assembler, gbt]).fit(clean)

@@ -56,17 +56,35 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks can run at once: the context's default parallelism, else
+    the session's shuffle partition count."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the SparkContext's checkpoint directory when one is set, else the
-    ``spark.checkpoint.dir`` setting (which it then installs on the context).
+    Uses the ``spark.checkpoint.dir`` setting (installing it on the
+    SparkContext when the context has none), else the context's checkpoint
+    directory.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        if current is None:
+        if sc is not None and current is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current is not None:
