@@ -80,3 +80,29 @@ def test_rank_only_path_with_merged_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     expected = sorted(((r.v, r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert sorted(got) == [(i + 1, k) for i, (_, k) in enumerate(expected)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(values=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 30), st.integers(-3, 6)),
+                       min_size=1, max_size=60),
+       n=st.integers(1, 6), parts=st.integers(1, 5))
+def test_grouped_pareto_matches_plain_python(spark, values, n, parts):
+    totals = {}
+    for g, k, v in values:
+        totals[(g, f"s{k:02d}")] = totals.get((g, f"s{k:02d}"), 0.0) + v
+    df = spark.createDataFrame([(g, k, v) for (g, k), v in totals.items()],
+                               "g string, sku string, value double").repartition(parts)
+    got = sorted((r.g, r["rank"], r.sku, r.value, r.cum_value, r.cum_pct)
+                 for r in ranking.grouped_pareto(df, "g", "sku", "value", n).collect())
+    expected = []
+    for g in sorted({g for g, _ in totals}):
+        items = sorted(((k, v) for (gg, k), v in totals.items() if gg == g), key=lambda t: (-t[1], t[0]))
+        total = sum(v for _, v in items)
+        running = 0.0
+        for rank, (k, v) in enumerate(items[:n], start=1):
+            running += v
+            expected.append((g, rank, k, v, running, 100.0 * running / total if total != 0 else None))
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a[:5] == b[:5]
+        assert (a[5] is None and b[5] is None) or abs(a[5] - b[5]) < 1e-9
