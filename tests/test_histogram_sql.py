@@ -38,3 +38,13 @@ def test_describe(spark):
     rows = sql.describe(df).collect()
     assert [(r.cid, r.name, r.type, r.notnull, r.pk) for r in rows] == [
         (0, "id", "int", False, 0), (1, "k", "string", False, 0), (2, "v", "double", False, 0)]
+
+
+@pytest.mark.parametrize("text", [
+    "WITH t AS (SELECT k, id FROM data) SELECT k FROM t WHERE id = 2",
+    "SELECT k FROM data WHERE id = 2 UNION ALL SELECT 'b' AS k",
+    "SELECT k FROM (SELECT k, row_number() OVER (ORDER BY id DESC) AS rn FROM data) WHERE rn = 1;",
+])
+def test_sql_accepts_ctes_unions_and_windows(spark, text):
+    data = spark.createDataFrame([(1, "a"), (2, "b")], "id int, k string")
+    assert {r.k for r in sql.run_sql(spark, data, text).collect()} == {"b"}
