@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.values import nan_as_null
 from ledgerlens.operators import timeseries
 from ledgerlens.streaming.sinks import write_batch_partition
 
 
+KPI_SCHEMA = "revenue double, total_orders bigint, distinct_orders bigint, avg_order_value double"
+
+
 def start_order_kpis(lines: DataFrame, state_root: str, checkpoint: str, ts: str = "order_ts",
                      value: str = "sales", order_key: str = "order_ref",
                      available_now: bool = True) -> list[StreamingQuery]:
@@ -50,11 +54,24 @@ def start_order_kpis(lines: DataFrame, state_root: str, checkpoint: str, ts: str
     return [start(totals, write_totals, "update", "totals"), start(keys, write_keys, "append", "orders")]
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_order_kpis(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current KPIs: revenue, total_orders (lines), distinct_orders and average order value."""
-    totals = spark.read.parquet(f"{state_root}/totals")
+    """Current KPIs: revenue, total_orders (lines), distinct_orders and average order value.
+
+    Before any batch has run, revenue and counts are 0 and the average is NULL.
+    """
+    totals = _stored(spark, f"{state_root}/totals")
+    if totals is None:
+        return spark.createDataFrame([(0.0, 0, 0, None)], KPI_SCHEMA)
     latest = totals.where(F.col("batch_id") == totals.agg(F.max("batch_id")).scalar())
-    distinct = spark.read.parquet(f"{state_root}/orders").agg(F.count(F.lit(1))).scalar()
+    orders = _stored(spark, f"{state_root}/orders")
+    distinct = orders.agg(F.count(F.lit(1))).scalar() if orders is not None else F.lit(0).cast("bigint")
     return latest.select(
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
         F.col("lines").cast("bigint").alias("total_orders"),
@@ -86,8 +103,11 @@ def start_daily_value(lines: DataFrame, state_root: str, checkpoint: str, ts: st
 
 
 def read_daily_value(spark: SparkSession, state_root: str) -> DataFrame:
-    """The daily series: the latest total per date, zero-filled from the first to the last date."""
-    changes = spark.read.parquet(f"{state_root}/changes")
+    """The daily series: the latest total per date, zero-filled from the first to the last date
+    (no rows before any dated line has arrived)."""
+    changes = _stored(spark, f"{state_root}/changes")
+    if changes is None:
+        return spark.createDataFrame([], "ds date, y double")
     latest = changes.groupBy("ds").agg(F.max_by("y", "batch_id").alias("y"))
     latest = latest.select("ds", F.coalesce(F.col("y"), F.lit(0.0)).alias("y"))
     return timeseries.fill_calendar(latest, [], "INTERVAL 1 DAY")

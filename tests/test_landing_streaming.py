@@ -109,3 +109,10 @@ def test_landing_stream_matches_batch(spark):
     batch = {r.upload_id: (r.archive_key, r.is_new)
              for r in landing.land_files(spark.createDataFrame(rows, FILES_SCHEMA), batch_root).collect()}
     assert streamed == batch
+
+
+def test_readers_before_any_batch(spark):
+    state = tempfile.mkdtemp(prefix="stream-empty-") + "/state"
+    k = order_stream.read_order_kpis(spark, state).first()
+    assert (k.revenue, k.total_orders, k.distinct_orders, k.avg_order_value) == (0.0, 0, 0, None)
+    assert order_stream.read_daily_value(spark, state).count() == 0
