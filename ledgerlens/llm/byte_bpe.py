@@ -11,7 +11,6 @@ occurs, and a text's ids are its words' ids in a row.
 from __future__ import annotations
 
 import base64
-import bisect
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -60,28 +59,36 @@ def merge_word(ids: list[int], pairs: dict[int, int]) -> list[int]:
 
 
 def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int],
-                  pairs: dict[int, int]) -> Iterator[tuple[bytes, list[int]]]:
-    """Each word with its ids.  A word that is itself a token has that token's id."""
-    of_byte = [ranks[bytes([b])] for b in range(256)]
-    spelled, starts = [], []
-    # All words in one array of ids; -1 ends each word, so no pair spans two, and marks merged places.
-    ids: list[int] = []
+                  pairs: dict[int, int]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids as little-endian int32.  A word that is itself a token has that token's id."""
+    spelled = []
     for word in words:
         if word in ranks:
-            yield word, [ranks[word]]
+            yield word, ranks[word].to_bytes(4, "little")
         else:
             spelled.append(word)
-            starts.append(len(ids))
-            ids.extend(map(of_byte.__getitem__, word))
-            ids.append(-1)
+    if not spelled:
+        return
+
+    # All words in one array of ids. -1 ends each word, so no pair spans two, and marks merged
+    # places; the byte 255 does not occur in UTF-8.
+    spelling = np.frombuffer(b"\xff".join(spelled) + b"\xff", np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(spelling == 255)[:-1] + 1])
+    of_byte = np.array([ranks[bytes([b])] for b in range(255)] + [-1])
+    ids = of_byte[spelling].tolist()
     after = list(range(1, len(ids) + 1))
     before = list(range(-1, len(ids) - 1))
 
+    # The inverted index: the places of each pair, by the rank of its merge.
     get = pairs.get
-    places: dict[int, list[int]] = {}
-    for i, pair in enumerate(map(get, [a << 17 | b for a, b in zip(ids, ids[1:])])):
-        if pair is not None:
-            places.setdefault(pair, []).append(i)
+    of_pair = np.array([get(int(a) << 17 | int(b), -1) if a >= 0 and b >= 0 else -1 for a in of_byte for b in of_byte])
+    found = of_pair[spelling[:-1].astype(np.int64) * 256 + spelling[1:]]
+    order = np.argsort(found, kind="stable")
+    order = order[np.searchsorted(found[order], 0):]
+    mergeable, first = np.unique(found[order], return_index=True)
+    places = {rank: part.tolist() for rank, part in zip(mergeable.tolist(), np.split(order, first[1:]))}
+    # The merge that each place is up for; entries of the index that no longer agree are stale.
+    up_for = [*found.tolist(), -1]
     queue = list(places)
     heapq.heapify(queue)
     out_of_order = set()
@@ -89,36 +96,42 @@ def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int],
     while queue:
         rank = heapq.heappop(queue)
         for i in sorted(places.pop(rank)):
-            left, j = ids[i], after[i]
-            right = ids[j]
-            if left < 0 or right < 0 or get(left << 17 | right) != rank:
-                continue  # an earlier merge took one of the two
-            ids[i], ids[j] = rank, -1
+            if up_for[i] != rank:
+                continue
+            h, j = before[i], after[i]
+            ids[i], ids[j], up_for[j] = rank, -1, -1
             after[i] = k = after[j]
             before[k] = i
-            h = before[i]
-            for start, left, right in ((h, ids[h], rank), (i, rank, ids[k])):
-                if left >= 0 and right >= 0 and (new := get(left << 17 | right)) is not None:
-                    if new in places:
-                        places[new].append(start)
-                    else:
-                        places[new] = [start]
-                        heapq.heappush(queue, new)
-                    if new < rank:
-                        out_of_order.add(i)
-
+            up_for[h] = new = get(ids[h] << 17 | rank, -1)
+            if new >= 0:
+                if new not in places:
+                    places[new] = []
+                    heapq.heappush(queue, new)
+                places[new].append(h)
+                if new < rank:
+                    out_of_order.add(h)
+            up_for[i] = new = get(rank << 17 | ids[k], -1)
+            if new >= 0:
+                if new not in places:
+                    places[new] = []
+                    heapq.heappush(queue, new)
+                places[new].append(i)
+                if new < rank:
+                    out_of_order.add(i)
+
+    merged = np.array(ids, "<i4")
+    ends = np.cumsum(np.add.reduceat(merged >= 0, starts, dtype=np.int64)) * 4
+    data = merged[merged >= 0].tobytes()
     # A merge that makes a pair of lower rank must be followed by that pair before the word's
     # other pairs of the current rank. Only runs of one character do this; they are merged alone.
-    alone = {bisect.bisect_right(starts, i) - 1 for i in out_of_order}
-    for n, (word, i) in enumerate(zip(spelled, starts)):
+    alone = set((np.searchsorted(starts, list(out_of_order), "right") - 1).tolist())
+    start = 0
+    for n, (word, end) in enumerate(zip(spelled, ends.tolist())):
         if n in alone:
-            yield word, merge_word([of_byte[b] for b in word], pairs)
-            continue
-        merged = []
-        while ids[i] >= 0:
-            merged.append(ids[i])
-            i = after[i]
-        yield word, merged
+            yield word, np.array(merge_word([ranks[word[k:k + 1]] for k in range(len(word))], pairs), "<i4").tobytes()
+        else:
+            yield word, data[start:end]
+        start = end
 
 
 def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, doc_id: str = "doc_id",
@@ -141,7 +154,7 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, doc_id: str = "
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known, new = {}, set().union(*texts)
             for word, ids in replay_merges([w.encode() for w in new], ranks, pairs):
-                known[word.decode()] = np.array(ids, "<i4").tobytes()
+                known[word.decode()] = ids
             rows = [b"".join(map(known.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_lists(rows)], ["doc_id", "ids"])
 
@@ -154,12 +167,18 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     rank_lines = read_bytes(ranks_path)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(rank_lines).items()}
-        for batch in batches:
+        ranks = parse_ranks(rank_lines)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        sizes = np.array(list(map(len, tokens)))
+        for batch in text_batches(batches, 1_000_000, lambda b: pc.list_value_length(b.column("ids"))):
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.list_value_length(ids).to_numpy())
-            texts = [b"".join(map(tokens.__getitem__, part.tolist())) for part in np.split(flat, ends[:-1])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+            flat, n = ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
+            data = b"".join(map(tokens.__getitem__, flat.tolist()))
+            ends = np.concatenate([[0], np.cumsum(sizes[flat])])[np.concatenate([[0], np.cumsum(n)])]
+            texts = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts],
                                              [*batch.schema.names, "decoded"])
 
     read = encoded.select("doc_id", "ids")

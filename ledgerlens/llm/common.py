@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,17 @@ def keep_rows(docs: DataFrame, kept: DataFrame, on: dict[str, Column]) -> DataFr
     return joined.groupBy("_key").agg(F.first("_row").alias("_row")).select("_row.*")
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], limit: int = 4_000_000,
+                 size: Callable[[pa.RecordBatch], pa.Array] = lambda batch: pc.binary_length(batch.column("text")),
+                 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of its ``text`` column, or one row.
 
-    Bounds the memory of a Python worker whatever the texts' lengths are.
+    Bounds the memory of a Python worker whatever the texts' lengths are.  ``size`` measures
+    the rows of batches without that column.
     """
     for batch in batches:
         start, held = 0, 0
-        for i, n in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+        for i, n in enumerate(size(batch).to_pylist()):
             if held and held + n > limit:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
