@@ -10,9 +10,10 @@ read without its neighbours.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,62 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import read_bytes, saved, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+# Words of letters are encoded this many in one text.
+WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
 BLOCKS = "part int, block int, ids_before bigint, n_ids bigint, id_width int, no_id int, ids binary, ends binary, doc_ids binary"
 
 
+class WordTokenizer:
+    """Ids of white-space separated words, by a tokenizer that encodes each of them for itself.
+
+    A call costs more than a word, so words of letters only are encoded many at a time and
+    told apart by the tokens that end a word.  A mark after such a word is a word of its own.
+    """
+
+    def __init__(self, tokenizer: str, code: str):
+        self.library, self.code = Tokenizer.from_str(tokenizer), code
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.library.get_vocab_size(), bool)
+        if suffix:
+            self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
+        self.marks = dict(zip(".,;:!?", self.one_by_one(list(".,;:!?"))))
+
+    def one_by_one(self, words: list[str]) -> Iterator[bytes]:
+        for encoding in self.library.encode_batch_fast(words, add_special_tokens=False):
+            yield array(self.code, encoding.ids).tobytes()
+
+    def letters(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start:start + WORDS_AT_ONCE]
+            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.code)
+            ends = (np.flatnonzero(self.last[ids]) + 1) * ids.itemsize
+            if len(ends) == len(some):
+                data, cuts = ids.tobytes(), [0, *ends.tolist()]
+                yield from (data[a:b] for a, b in zip(cuts, cuts[1:]))
+            else:  # some letters fall apart when they are normalised
+                yield from self.one_by_one(some)
+
+    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        words = list(words)
+        texts = b" ".join(words).decode().split(" ") if words else []
+        stems = [t if letters else t[:-1] for t, letters in zip(texts, map(str.isalpha, texts))]
+        plain = list({s for s, letters in zip(stems, map(str.isalpha, stems)) if letters})
+        ids = dict(zip(plain, self.letters(plain)))
+        others = []
+        for word, text, stem in zip(words, texts, stems):
+            if stem not in ids:
+                others.append((word, text))
+            elif stem is text:
+                yield word, ids[stem]
+            elif text[-1] in self.marks:
+                yield word, ids[stem] + self.marks[text[-1]]
+            else:
+                others.append((word, text))
+        yield from zip([w for w, _ in others], self.one_by_one([t for _, t in others]))
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """The ids of every text and ``end_id`` after them, as little-endian bytes.
 
@@ -38,17 +90,15 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     code = "H" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "I"
 
     def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, end = Tokenizer.from_str(tokenizer), array(code, [end_id]).tobytes()
+        library, end = WordTokenizer(tokenizer, code), array(code, [end_id]).tobytes()
         known: dict[bytes, bytes] = {}
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, 2_000_000):
             # Splitting bytes splits at ASCII white space only; any other is left to the tokenizer.
-            texts = [t.as_buffer().to_pybytes().split() if t.is_valid else [] for t in batch.column("text").cast(pa.binary())]
+            texts = [t.split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             new = set().union(*texts) - known.keys()
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known, new = {}, set().union(*texts)
-            words = list(new)
-            encodings = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            known.update((w, array(code, e.ids).tobytes()) for w, e in zip(words, encodings))
+            known.update(library.encode(new))
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
