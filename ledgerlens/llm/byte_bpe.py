@@ -163,24 +163,25 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, doc_id: str = "
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add to ``doc_id`` and ``ids`` the column ``decoded``: the bytes that the ids stand for."""
+    """Add to a table with ``ids`` the column ``decoded``: the bytes that the ids stand for."""
     rank_lines = read_bytes(ranks_path)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def decode_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = parse_ranks(rank_lines)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         sizes = np.array(list(map(len, tokens)))
-        for batch in text_batches(batches, 1_000_000, lambda b: pc.list_value_length(b.column("ids"))):
-            ids = batch.column("ids")
-            flat, n = ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
-            data = b"".join(map(tokens.__getitem__, flat.tolist()))
-            ends = np.concatenate([[0], np.cumsum(sizes[flat])])[np.concatenate([[0], np.cumsum(n)])]
-            texts = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts],
-                                             [*batch.schema.names, "decoded"])
-
-    read = encoded.select("doc_id", "ids")
-    return read.mapInArrow(decode_batches, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, "
-                                           "ids array<int>, decoded binary")
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], ["ids"])
+            parts = [pa.array([], pa.binary())]
+            for part in text_batches([batch], 1_000_000, lambda b: pc.list_value_length(b.column("ids"))):
+                ids = part.column("ids")
+                flat, n = ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
+                data = b"".join(map(tokens.__getitem__, flat.tolist()))
+                ends = np.cumsum(np.append(0, sizes[flat]), dtype="<i4")[np.cumsum(np.append(0, n))]
+                parts.append(pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(data)]))
+            yield pa.concat_arrays(parts)
+
+    return encoded.withColumn("decoded", decode_batches("ids"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -89,17 +90,18 @@ def reply_order(messages: DataFrame) -> DataFrame:
     replies = saved(found.groupBy("message").agg(
         F.max(F.when(F.col("level") == 1, F.col("original"))).alias("reply_to"), F.count(F.lit(1)).alias("links")), "quote_links")
 
-    # Each round doubles how far back every reply has been followed.
-    ahead = saved(replies.where("reply_to IS NOT NULL").select(
+    # Each round doubles how far back a reply has been followed, for those that have not yet arrived.
+    moving = ahead = saved(replies.where("reply_to IS NOT NULL").select(
         "message", F.struct("message.conv_id", F.col("reply_to").alias("turn")).alias("above"), F.lit(1).alias("depth")), "quote_links")
-    while True:
+    arrived = []
+    while not moving.isEmpty():
         further = ahead.select(F.col("message").alias("above"), F.col("above").alias("higher"), F.col("depth").alias("more"))
-        step = saved(ahead.join(further, "above", "left").select(
+        step = saved(moving.join(further, "above", "left").select(
             "message", F.coalesce("higher", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("higher").isNotNull().alias("moved")), "quote_links")
-        ahead = step.drop("moved")
-        if step.where("moved").isEmpty():
-            break
+        arrived.append(step.where("NOT moved").drop("moved"))
+        moving = step.where("moved").drop("moved")
+        ahead = reduce(DataFrame.unionByName, arrived, moving)
 
     return (parsed.join(replies, "message", "left").join(ahead, "message", "left")
             .select("message.conv_id", "message.turn", "role", "reply_to",

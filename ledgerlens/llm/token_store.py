@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.common import read_bytes, saved, text_batches, text_or_empty
+from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
 REMEMBERED_WORDS = 300_000
@@ -80,8 +80,9 @@ class WordTokenizer:
         yield from zip([w for w, _ in others], self.one_by_one([t for _, t in others]))
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The ids of every text and ``end_id`` after them, as little-endian bytes.
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int]) -> DataFrame:
+    """The ids of every text and ``end_id`` after them, as little-endian bytes, and in which
+    ``part`` of the order the document lies: how many ``bounds`` are below its id.
 
     For tokenizers that drop white space, which are those that encode each word
     for itself: a task asks the tokenizer once for each different word.
@@ -100,15 +101,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 known, new = {}, set().union(*texts)
             known.update(library.encode(new))
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            parts = np.searchsorted(bounds, batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["part", "doc_id", "ids"])
 
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-    return (read.mapInArrow(tokenize_batches, "doc_id bigint, ids binary")
+    return (read.mapInArrow(tokenize_batches, "part int, doc_id bigint, ids binary")
             .withColumn("id_width", F.lit(array(code).itemsize)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows that come in order into blocks of about BLOCK_BYTES, or one document."""
+    """Pack rows that come part by part in order into blocks of about BLOCK_BYTES, or one document."""
     rows, held, block, before = [], 0, 0, 0
     types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     names = [f.split()[0] for f in BLOCKS.split(", ")]
@@ -123,9 +126,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            if held and held + len(row["ids"]) > BLOCK_BYTES:
+            if rows and (row["part"] != rows[0]["part"] or held + len(row["ids"]) > BLOCK_BYTES):
                 yield (done := packed())
-                rows, held, block, before = [], 0, block + 1, before + done.column("n_ids")[0].as_py()
+                same = row["part"] == rows[0]["part"]
+                block, before = (block + 1, before + done.column("n_ids")[0].as_py()) if same else (0, 0)
+                rows, held = [], 0
             rows.append(row)
             held += len(row["ids"])
     if rows:
@@ -139,10 +144,14 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
     document id come first; rows that repeat an id follow each other.  Document
     ids are integers; other columns are ignored.  No rows give a store without blocks.
     """
-    # Saved, since the range partitioning reads its input twice.
-    tokens = saved(tokenize(docs, tokenizer_path, end_id), "tokens")
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_blocks, BLOCKS).write.parquet(path)
+    # The ids' quantiles cut the order into parts before the texts are encoded, so each text is
+    # read once and only its ids are shuffled.
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n for i in range(1, n)] or [0.5]
+    quantiles = docs.agg(F.percentile_approx(F.col("doc_id").cast("bigint"), shares, 100 * n)).first()[0]
+    tokens = tokenize(docs, tokenizer_path, end_id, sorted(set(quantiles or ())))
+    ordered = tokens.repartition("part").sortWithinPartitions("part", "doc_id", "ids")
+    ordered.mapInArrow(_blocks, BLOCKS).write.parquet(path)
 
 
 def document_ids(row: dict) -> list[int | None]:
@@ -180,7 +189,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition of the writer, however large the corpus is.
+    # One row per part, of which the writer makes no more than it has shuffle partitions.
     parts = (blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
     documents = blocks.mapInArrow(_documents, "doc_id bigint, part int, start bigint, n_tokens bigint, ids_crc32 bigint")
