@@ -148,7 +148,7 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, doc_id: str = "
         ranks, find = parse_ranks(rank_lines), regex.compile(split).findall
         pairs = mergeable_pairs(ranks)
         known: dict[str, bytes] = {}
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, 1_000_000):
             texts = [find(t) for t in batch.column("text").to_pylist()]
             new = set().union(*texts) - known.keys()
             if len(known) + len(new) > REMEMBERED_WORDS:
@@ -172,16 +172,13 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        sizes = np.array(list(map(len, tokens)))
-        for column in columns:
-            batch = pa.RecordBatch.from_arrays([column], ["ids"])
-            parts = [pa.array([], pa.binary())]
-            for part in text_batches([batch], 1_000_000, lambda b: pc.list_value_length(b.column("ids"))):
-                ids = part.column("ids")
-                flat, n = ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
-                data = b"".join(map(tokens.__getitem__, flat.tolist()))
-                ends = np.cumsum(np.append(0, sizes[flat]), dtype="<i4")[np.cumsum(np.append(0, n))]
-                parts.append(pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(data)]))
-            yield pa.concat_arrays(parts)
+        tokens = pa.array(tokens, pa.binary())
+        for ids in columns:
+            # The tokens of all rows in a row; a row's bytes begin where its first token does.
+            spelled = tokens.take(ids.flatten())
+            _, starts, data = spelled.buffers()
+            ends = np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy()))
+            starts = np.frombuffer(starts, "<i4", len(spelled) + 1)[ends] if len(spelled) else np.zeros(len(ends), "<i4")
+            yield pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), data])
 
     return encoded.withColumn("decoded", decode_batches("ids"))

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
@@ -93,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
     def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, end = WordTokenizer(tokenizer, code), array(code, [end_id]).tobytes()
         known: dict[bytes, bytes] = {}
-        for batch in text_batches(batches, 2_000_000):
+        for batch in text_batches(batches, 500_000):
             # Splitting bytes splits at ASCII white space only; any other is left to the tokenizer.
             texts = [t.split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             new = set().union(*texts) - known.keys()
