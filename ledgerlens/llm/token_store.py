@@ -10,7 +10,6 @@ read without its neighbours.
 
 from __future__ import annotations
 
-import json
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
@@ -40,7 +39,7 @@ class WordTokenizer:
 
     def __init__(self, tokenizer: str, code: str):
         self.library, self.code = Tokenizer.from_str(tokenizer), code
-        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        suffix = self.library.model.end_of_word_suffix
         self.last = np.zeros(self.library.get_vocab_size(), bool)
         if suffix:
             self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
