@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import as_col, nan_as_null
 
-# Above this many members a filter list is joined as a broadcast table instead
-# of being inlined as an IN list.
-INLINE_MEMBER_LIMIT = 1000
-
 
 def _as_date(value: str | dt.date) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
@@ -30,6 +26,11 @@ def with_dates(df: DataFrame, ts: str) -> DataFrame:
     return df.where(F.col(ts).isNotNull())
 
 
+def with_value(df: DataFrame, value: str, value_out: str = "value_numeric") -> DataFrame:
+    """Add the value column as a double, with NaN and what is no number as NULL."""
+    return df.withColumn(value_out, nan_as_null(F.col(value).try_cast("double")))
+
+
 def filter_date_range(df: DataFrame, ts: str, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Rows whose timestamp's calendar date lies in [start, end], both ends inclusive.
 
@@ -42,17 +43,9 @@ def filter_date_range(df: DataFrame, ts: str, start: str | dt.date, end: str | d
 def filter_members(df: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
     """Rows whose column, compared as an exact string, is one of ``values``.
 
-    An empty or missing list means no filter.  Nulls never match.  Long lists
-    become a broadcast left-semi join rather than an IN list.
+    An empty or missing list means no filter.  Nulls never match.
     """
-    if not values:
-        return df
-    values = list(dict.fromkeys(values))
-    if len(values) <= INLINE_MEMBER_LIMIT:
-        return df.where(F.col(column).cast("string").isin(values))
-    spark = df.sparkSession
-    members = spark.createDataFrame([(v,) for v in values], "member string")
-    return df.join(F.broadcast(members), F.col(column).cast("string") == F.col("member"), "left_semi")
+    return df.where(F.col(column).cast("string").isin(list(values))) if values else df
 
 
 def sales_slice(df: DataFrame, ts: str, value: str, start: str | dt.date, end: str | dt.date,
@@ -69,7 +62,7 @@ def sales_slice(df: DataFrame, ts: str, value: str, start: str | dt.date, end: s
         out = filter_members(out, product, products)
     if region is not None:
         out = filter_members(out, region, regions)
-    return out.withColumn(value_out, nan_as_null(F.col(value).try_cast("double")))
+    return with_value(out, value, value_out)
 
 
 def derive_revenue(df: DataFrame, value: str | None = None, price: str | None = None,

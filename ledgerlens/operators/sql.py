@@ -9,6 +9,8 @@ accidents; it is not a sandbox.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ VIEW = "data"
 
 
 def query_only(sql: str) -> str:
-    """Wrap user SQL so that only a query can run: trailing semicolons dropped, text used as a subquery."""
-    text = sql.strip()
-    while text.endswith(";"):
-        text = text[:-1].rstrip()
-    return f"SELECT * FROM ({text})"
+    """Wrap user SQL so that only a query can run, as a subquery.
+
+    Final semicolons go, with the comments after them.  The closing bracket stands on a line
+    of its own, where a comment at the end of the query cannot hide it.
+    """
+    text = re.sub(r"(;\s*(--[^\n]*(\n|$)\s*|/\*.*?\*/\s*)*)+$", "", sql.strip(), flags=re.S)
+    return f"SELECT * FROM (\n{text}\n)"
 
 
 def run_sql(spark: SparkSession, data: DataFrame, sql: str = DEFAULT_QUERY) -> DataFrame:

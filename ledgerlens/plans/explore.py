@@ -71,12 +71,16 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sql_explorer(spark: SparkSession, base_dir: str, query: str = EXPLORER_QUERY) -> DataFrame:
-    """A read-only query over the full-range slice as table ``data``; its row count and CSV are written."""
-    data = slicing.sales_slice(order_lines(spark, base_dir), TS, VALUE, "1900-01-01", "9999-12-31")
+    """A read-only query over all dated rows as table ``data``; its row count and CSV are written.
+
+    The result keeps the order that the query asks for, however many files it is stored in.
+    """
+    data = slicing.with_value(slicing.with_dates(order_lines(spark, base_dir), TS), VALUE)
     result = sql.run_sql(spark, data, query)
     path = run_folder(spark, "sql_result")
-    result.write.parquet(path)
-    stored = spark.read.parquet(path)
+    # The ids rise along the sorted partitions.
+    result.withColumn("_position", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).orderBy("_position").drop("_position")
     sql.result_summary(stored).write.parquet(path + "_summary")
     csv_files.write_csv(stored, path + "_csv")
     return stored

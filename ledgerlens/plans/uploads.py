@@ -24,6 +24,8 @@ TEXT_COLUMNS = ["order_id", "order_date", "customer_id", "product", "region", "q
                 "profit", "discounts", "remarks"]
 SAMPLE_FRACTION = 0.3
 SAMPLE_SEED = 20240115
+# From this many rows on, a sample's date rate is within 0.05 of the upload's in all but 1 of 10,000 columns.
+WHOLE_BELOW = 5000
 
 
 def upload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +56,15 @@ def numeric_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_columns_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date columns estimated from a seeded ~30% Bernoulli sample of each upload's rows."""
-    sample = upload_rows(spark, base_dir).sample(fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    """Date columns estimated from about 30% of the rows of each large upload.
+
+    Rows are chosen by a hash of their number, so the sample does not depend on how
+    the table is stored.  Uploads too small for a sample to decide are read whole.
+    """
+    rows = upload_rows(spark, base_dir)
+    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    chosen = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), *KEY, "row_no"), F.lit(1000)) < int(1000 * SAMPLE_FRACTION)
+    sample = rows.join(sizes, KEY).where((F.col("_n") < WHOLE_BELOW) | chosen)
     profile = profiling.column_profile(sample, TEXT_COLUMNS, KEY)
     return profiling.date_columns(profile, KEY).withColumnRenamed("date_rate", "est_rate")
 

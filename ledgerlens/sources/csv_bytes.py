@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -29,42 +30,42 @@ from ledgerlens.functions.cells import null_token
 # Tasks receive this module's functions by value, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CELLS_AT_ONCE = 100_000
 CELL_SCHEMA = "upload_id long, record_no int, col_no int, column_name string, value string"
 
 
+def iter_records(content: bytes) -> Iterator[list[str]]:
+    """The records of one file's bytes, each a list of fields."""
+    text = content.decode("utf-8", errors="replace").removeprefix("\ufeff")
+    csv.field_size_limit(2 ** 31 - 1)  # the parser's own limit is 128 KiB a cell
+    # The parser also ends records at a lone CR, so those are something else while it runs.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    lines = io.StringIO(re.sub(r"\r(?!\n)", stand_in, text), newline="")
+    for record in csv.reader(lines):
+        yield [field.replace(stand_in, "\r") for field in record] or [""]
+
+
 def parse_records(content: bytes) -> list[list[str]]:
     """Split one file's bytes into records of fields."""
-    text = content.decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
-        text = text[1:]
-    if text == "":
-        return []
-    records = [rec if rec else [""] for rec in csv.reader(io.StringIO(text, newline=""))]
-    return records
+    return list(iter_records(content))
 
 
 def _cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cells in tables of about CELLS_AT_ONCE rows, however large a file is."""
+    names = ["upload_id", "record_no", "col_no", "column_name", "value"]
+    cells = []
     for batch in batches:
-        ids, recs, cols, names, values = [], [], [], [], []
         for upload_id, content in zip(batch["upload_id"], batch["content"]):
-            records = parse_records(bytes(content))
-            if not records:
-                continue
-            header = records[0]
-            for record_no, record in enumerate(records[1:], start=1):
+            records = iter_records(bytes(content))
+            header = next(records, [])
+            for record_no, record in enumerate(records, start=1):
                 for col_no, name in enumerate(header, start=1):
-                    ids.append(upload_id)
-                    recs.append(record_no)
-                    cols.append(col_no)
-                    names.append(name)
-                    values.append(record[col_no - 1] if col_no <= len(record) else None)
-            if len(ids) >= 100_000:
-                yield pd.DataFrame({"upload_id": ids, "record_no": recs, "col_no": cols,
-                                    "column_name": names, "value": values})
-                ids, recs, cols, names, values = [], [], [], [], []
-        if ids:
-            yield pd.DataFrame({"upload_id": ids, "record_no": recs, "col_no": cols,
-                                "column_name": names, "value": values})
+                    cells.append((upload_id, record_no, col_no, name, record[col_no - 1] if col_no <= len(record) else None))
+                if len(cells) >= CELLS_AT_ONCE:
+                    yield pd.DataFrame(cells, columns=names)
+                    cells = []
+    if cells:
+        yield pd.DataFrame(cells, columns=names)
 
 
 def is_csv_name(file_name: str = "file_name"):

@@ -12,11 +12,11 @@ exports back and an option for uploads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from ledgerlens.functions.cells import NULL_TOKENS
+from ledgerlens.functions.cells import NULL_TOKENS, to_number
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -37,9 +37,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
              **options) -> DataFrame:
     """Read CSV files with a header.  With no schema, types are inferred.
 
-    ``null_tokens`` turns NA, N/A, NULL, None, NaN, nan and n/a text cells into
-    NULL.  ``naive_timestamps`` returns inferred timestamps as zone-free
-    ``timestamp_ntz`` (the wall-clock time written in the file).
+    ``null_tokens`` turns NA, N/A, NULL, None, NaN, nan and n/a cells into NULL before types are
+    inferred, so they do not make a column of numbers text.  ``naive_timestamps``
+    returns inferred timestamps as zone-free ``timestamp_ntz`` (the wall-clock time written in the file).
+    With a schema, quoted empty text stays empty text and only an empty field is NULL.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
               .option("multiLine", multi_line).option("encoding", "UTF-8")
@@ -48,14 +49,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     for k, v in options.items():
         reader = reader.option(k, v)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if naive_timestamps and schema is None:
+        # By default the reader takes both for NULL; a control character stands for NULL instead.
+        return reader.schema(schema).option("nullValue", "\x01").csv(path)
+    if null_tokens:
+        text = reader.option("inferSchema", False).csv(path)
+        cleaned = text.select(*[F.when(~F.col(f"`{c}`").isin(NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns])
+        return _with_inferred_types(cleaned, "timestamp_ntz" if naive_timestamps else "timestamp")
+    df = reader.option("inferSchema", True).csv(path)
+    if naive_timestamps:
         df = df.select(*[F.col(f.name).cast("timestamp_ntz").alias(f.name)
                          if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema.fields])
-    if null_tokens:
-        df = df.select(*[F.when(F.col(f.name).isin(NULL_TOKENS), None).otherwise(F.col(f.name)).alias(f.name)
-                         if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
     return df
+
+
+def _with_inferred_types(text: DataFrame, timestamp: str) -> DataFrame:
+    """Cast each text column to the first type that all its cells have, found in one aggregation."""
+    whole = r"^[+-]?[0-9]+$"
+
+    def typed(column: str) -> dict[str, Column]:
+        cell = F.col(f"`{column}`")
+        return {"int": F.when(cell.rlike(whole), cell.try_cast("int")), "bigint": F.when(cell.rlike(whole), cell.try_cast("bigint")),
+                "double": to_number(cell), timestamp: F.when(cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), cell.try_cast(timestamp)),
+                "boolean": F.when(F.lower(cell).isin("true", "false"), cell.try_cast("boolean"))}
+
+    counts = text.agg(*[F.struct(F.count(f"`{c}`").alias("filled"), *[F.count(e).alias(t) for t, e in typed(c).items()]).alias(f"c{i}")
+                        for i, c in enumerate(text.columns)]).first()
+    columns = []
+    for c, found in zip(text.columns, counts):
+        fits = [t for t in typed(c) if found["filled"] and found[t] == found["filled"]]
+        columns.append((typed(c)[fits[0]] if fits else F.col(f"`{c}`")).alias(c))
+    return text.select(*columns)

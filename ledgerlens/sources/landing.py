@@ -30,9 +30,12 @@ def epoch_seconds(ts: str):
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -50,13 +53,15 @@ def manifest_of(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     ).withColumn("own_key", F.concat(F.lit("uploads/"), F.col("user_ref"), F.lit("/"),
                                      epoch_seconds("received_at").cast("string"), F.lit("_"),
                                      F.col("sha256"), F.lit("_"), F.col("file_name")))
-    arrivals = rows.select("user_ref", "sha256", "received_at", "upload_id", F.col("own_key").alias("key"))
+    # Earlier runs come first whatever the times say: their files are archived already.
+    arrivals = rows.select("user_ref", "sha256", F.lit(1).alias("run"), "received_at", "upload_id",
+                           F.col("own_key").alias("key"))
     if earlier is not None:
         arrivals = arrivals.unionByName(
-            earlier.where("is_new").select("user_ref", "sha256", "received_at", "upload_id",
+            earlier.where("is_new").select("user_ref", "sha256", F.lit(0).alias("run"), "received_at", "upload_id",
                                            F.col("archive_key").alias("key")))
     first = arrivals.groupBy("user_ref", "sha256").agg(
-        F.min(F.struct("received_at", "upload_id", "key")).alias("_first"))
+        F.min(F.struct("run", "received_at", "upload_id", "key")).alias("_first"))
     return (rows.join(first, ["user_ref", "sha256"])
             .select("upload_id", "user_ref", "file_name", "sha256",
                     F.col("_first.key").alias("archive_key"), "length",

@@ -55,9 +55,12 @@ def start_order_kpis(lines: DataFrame, state_root: str, checkpoint: str, ts: str
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when no batch has written it yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
