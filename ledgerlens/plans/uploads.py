@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import cells
-from ledgerlens.operators import profiling, timeseries, uploads
+from ledgerlens.operators import profiling, timeseries, upload_report, uploads
 from ledgerlens.session import run_folder, stable_folder
 from ledgerlens.sources import csv_bytes, landing, pdf_tables
 from ledgerlens.sources.tables import PDF_PAGES, UPLOAD_FILES, UPLOAD_ROWS, read_table, table_path
@@ -205,6 +205,28 @@ def csv_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.resample(typed, "order_ts", "amount_num", "MS", keys=KEY)
 
 
+def csv_file_columns(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cells of all CSV uploads, parsed once and stored, and each file's columns by role."""
+    files = upload_files(spark, base_dir)
+    path = run_folder(spark, "csv_cells")
+    csv_bytes.csv_cells(files).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    columns = upload_report.file_columns(csv_bytes.csv_headers(files), parsed)
+    columns.write.parquet(path + "_columns")
+    return parsed, spark.read.parquet(path + "_columns")
+
+
+def csv_upload_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which column of each CSV upload holds dates, revenue, prices, quantities, costs, products, customers and regions."""
+    return upload_report.roles_table(csv_file_columns(spark, base_dir)[1])
+
+
+def csv_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales report of every CSV upload: total, products and regions with revenue and profit, best first."""
+    parsed, columns = csv_file_columns(spark, base_dir)
+    return upload_report.report(upload_report.sales_lines(parsed, columns), columns)
+
+
 def raw_file_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the landed files; the archive folder is fixed per input table, so reruns add nothing."""
     source = table_path(base_dir, UPLOAD_FILES)

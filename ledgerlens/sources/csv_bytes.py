@@ -84,6 +84,22 @@ def csv_cells(files: DataFrame) -> DataFrame:
     return raw.withColumn("value", null_token("value"))
 
 
+def _headers_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for upload_id, content in zip(batch["upload_id"], batch["content"]):
+            header = next(iter_records(bytes(content)), [])
+            rows += [(upload_id, i, name) for i, name in enumerate(header, start=1)] or [(upload_id, None, None)]
+        found = pd.DataFrame(rows, columns=["upload_id", "col_no", "column_name"])
+        yield found.astype({"col_no": "Int32"})
+
+
+def csv_headers(files: DataFrame) -> DataFrame:
+    """One row per column of every CSV file; an empty file has one row with NULLs."""
+    return files.where(is_csv_name()).select("upload_id", "content").mapInPandas(
+        _headers_of, "upload_id long, col_no int, column_name string")
+
+
 def files_without_records(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """CSV files that produced no data record (empty or header-only)."""
     chosen = files.where(is_csv_name()).select("upload_id", "file_name")
