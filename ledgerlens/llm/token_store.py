@@ -10,6 +10,7 @@ read without its neighbours.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
@@ -38,6 +39,8 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer: str, code: str):
+        # A task has one core; threads of the library's own would only add memory and waiting.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library, self.code = Tokenizer.from_str(tokenizer), code
         suffix = self.library.model.end_of_word_suffix
         self.last = np.zeros(self.library.get_vocab_size(), bool)
