@@ -2,8 +2,8 @@
 
 A series is ``(*keys, ds DATE, y DOUBLE)``.  Aggregation happens first (partial
 aggregates in every task), then the calendar of each key -- one row per bucket
-between its first and last observed bucket -- is generated with
-``explode(sequence(lo, hi, step))`` and left-joined to the sums.  Windows are
+between its first and last observed bucket -- is generated from the gaps
+between neighbouring buckets.  Windows are
 partitioned by the series keys and run over aggregated buckets, never raw rows,
 so an unkeyed window holds at most one row per bucket.
 """
@@ -27,37 +27,19 @@ def _keys_present(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df
 
 
-def _join_on(keys: Sequence[str], extra: Sequence[str] = ()) -> list[str]:
-    return [*keys, *extra]
-
-
-def _bounds(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-
-
-def _per_key(df: DataFrame, keys: Sequence[str], agg: Column, name: str) -> DataFrame:
-    """Add ``name``: the aggregate ``agg`` of each key's rows (a join of one row
-    per key), or of all rows (a scalar subquery) when there are no keys."""
-    if keys:
-        return df.join(df.groupBy(*keys).agg(agg.alias(name)), list(keys))
-    return df.withColumn(name, df.agg(agg).scalar())
-
-
 def fill_calendar(sums: DataFrame, keys: Sequence[str], step: str, y: str = "y",
                   ds: str = "ds") -> DataFrame:
     """Zero-fill a bucketed series: every bucket from each key's first to last, ``step`` apart.
 
-    One aggregation per key gathers its first and last bucket and a
-    bucket -> value map; the calendar is generated from the bounds and looked
-    up in the map.  The sums are read once (no second scan for the bounds and
-    no join), and a key's map holds one entry per bucket with rows, so its size
-    is bounded by the calendar, not by the number of fact rows.
+    Each bucket brings the empty ones between it and the next, so the sums are read once and
+    the cost grows with the calendar.
     """
-    per_key = sums.groupBy(*keys).agg(
-        F.min(ds).alias("_lo"), F.max(ds).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(ds), F.col(y)))).alias("_values"))
-    calendar = per_key.select(*keys, "_values", F.explode(F.sequence("_lo", "_hi", F.expr(step))).alias(ds))
-    return calendar.select(*keys, ds, F.coalesce(F.try_element_at("_values", F.col(ds)), F.lit(0.0)).alias(y))
+    following = F.lead(ds).over(Window.partitionBy(*keys).orderBy(ds))
+    until = F.coalesce((following - F.expr(step)).cast("date"), F.col(ds))
+    spans = sums.select(*keys, F.col(ds).alias("_at"), F.col(y).alias("_value"), until.alias("_until"))
+    calendar = spans.select(*keys, "_at", "_value", F.explode(F.sequence("_at", "_until", F.expr(step))).alias(ds))
+    value = F.when(F.col(ds) == F.col("_at"), F.col("_value"))
+    return calendar.select(*keys, ds, F.coalesce(value, F.lit(0.0)).alias(y))
 
 
 def bucket_sums(df: DataFrame, ts: str, value: str | Column, label: Column,
@@ -115,7 +97,7 @@ def rebucket_months(sums: DataFrame, freq: str, keys: Sequence[str] = (), y: str
         filled = fill_calendar(regrouped, keys, f"INTERVAL {cal.END_MONTHS[freq]} MONTHS", y)
         return filled.withColumn("ds", F.last_day("ds"))
     if freq == "6M":
-        anchored = _per_key(sums, keys, F.min("ds"), "_m0")
+        anchored = sums.withColumn("_m0", F.min("ds").over(Window.partitionBy(*keys)))
         regrouped = (anchored.groupBy(*keys, cal.half_year_month_start(month, F.col("_m0")).alias("ds"))
                      .agg(F.sum(y).alias(y)))
         return fill_calendar(regrouped, keys, "INTERVAL 6 MONTHS", y).withColumn("ds", F.last_day("ds"))
@@ -124,7 +106,7 @@ def rebucket_months(sums: DataFrame, freq: str, keys: Sequence[str] = (), y: str
 
 def trailing_days(series: DataFrame, keys: Sequence[str] = (), days: int = 90) -> DataFrame:
     """Buckets with ``ds >= last ds - days`` per key: up to ``days + 1`` daily rows."""
-    return (_per_key(series, keys, F.max("ds"), "_last")
+    return (series.withColumn("_last", F.max("ds").over(Window.partitionBy(*keys)))
             .where(F.col("ds") >= F.date_sub(F.col("_last"), days))
             .drop("_last"))
 
@@ -155,7 +137,8 @@ def period_growth(monthly: DataFrame, keys: Sequence[str] = (), y: str = "y") ->
     w = Window.partitionBy(*keys).orderBy("ds")
     lagged = (monthly.withColumn("prev_month", F.lag("ds").over(w))
               .withColumn("prev_value", F.lag(y).over(w)))
-    latest = _per_key(lagged, keys, F.max("ds"), "_last").where(F.col("ds") == F.col("_last"))
+    latest = (lagged.withColumn("_last", F.max("ds").over(Window.partitionBy(*keys)))
+              .where(F.col("ds") == F.col("_last")))
     return (latest.where(F.col("prev_month").isNotNull())
             .select(*keys, F.col("ds").alias("last_month"), "prev_month",
                     F.col(y).alias("last_value"), "prev_value",
@@ -164,29 +147,18 @@ def period_growth(monthly: DataFrame, keys: Sequence[str] = (), y: str = "y") ->
                     .alias("growth_pct")))
 
 
-def weekday_dimension(spark) -> DataFrame:
-    """Seven rows: day_no 1 (Monday) .. 7 (Sunday) with English day names."""
-    rows = [(i + 1, name) for i, name in enumerate(cal.DAY_NAMES)]
-    return spark.createDataFrame(rows, "day_no int, day_name string")
-
-
 def weekday_sales(df: DataFrame, ts: str, value: str | Column, keys: Sequence[str] = (),
                   out: str = "revenue") -> DataFrame:
-    """Value per day of the week: exactly seven rows per key, Monday first, 0 when empty."""
+    """Value per day of the week: exactly seven rows per key, Monday first, 0 when empty.
+
+    One sum per day of the week, turned into rows afterwards, reads the rows once.
+    """
     rows = _keys_present(df.where(F.col(ts).isNotNull()), keys)
-    sums = rows.groupBy(*keys, (F.weekday(F.col(ts).cast("date")) + 1).alias("day_no")).agg(
-        value_sum(value).alias(out))
-    days = F.broadcast(weekday_dimension(df.sparkSession))
-    if keys:
-        # Seven rows per key present, then the names by an equi-join on day_no.
-        frame = (sums.select(*keys).distinct()
-                 .select(*keys, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_no"))
-                 .join(days, "day_no"))
-    else:
-        frame = days
-    return (frame.join(sums, _join_on(keys, ["day_no"]), "left")
-            .select(*keys, F.col("day_no").cast("int"), "day_name",
-                    F.coalesce(F.col(out), F.lit(0.0)).alias(out)))
+    day = F.weekday(F.col(ts).cast("date"))
+    sums = rows.groupBy(*keys).agg(*[value_sum(F.when(day == i, as_col(value))).alias(f"_day{i}") for i in range(7)])
+    days = F.array(*[F.struct(F.lit(i + 1).alias("day_no"), F.lit(name).alias("day_name"),
+                              F.coalesce(f"_day{i}", F.lit(0.0)).alias(out)) for i, name in enumerate(cal.DAY_NAMES)])
+    return sums.select(*keys, F.inline(days))
 
 
 def lag_features(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = (1, 7, 14),

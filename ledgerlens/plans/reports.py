@@ -74,7 +74,7 @@ def inventory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     policy.write.parquet(f"{folder}/policy")
     stored = spark.read.parquet(f"{folder}/policy")
     ordered = stored.orderBy(F.col("annual_d").desc(), F.col(SKU).asc())
-    csv_files.write_csv(ordered.coalesce(1), f"{folder}/csv")
+    csv_files.write_csv(ordered, f"{folder}/csv")
     histogram.equal_width_histogram(stored, "eoq", 30).write.parquet(f"{folder}/eoq_histogram")
     return ordered
 

@@ -8,15 +8,9 @@ row keeps its own length.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks receive this module's functions by value, so executors need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TABLE_KEY = ["upload_id", "path", "page", "table_no"]
 
 
@@ -52,45 +46,3 @@ def files_without_tables(pages: DataFrame, tables: DataFrame) -> DataFrame:
     """Files in which no table has two rows."""
     files = pages.select("upload_id", "path").distinct()
     return files.join(tables.select("upload_id").distinct(), "upload_id", "left_anti")
-
-
-PAGE_SCHEMA = "upload_id long, path string, page int, tables array<array<array<string>>>"
-
-
-def pdfplumber_extractor(content: bytes) -> list[list[list[list[str | None]]]]:
-    """Tables of every page of one PDF, with pdfplumber (imported only when used)."""
-    import io
-
-    import pdfplumber
-
-    pages = []
-    with pdfplumber.open(io.BytesIO(content)) as pdf:
-        for page in pdf.pages:
-            pages.append([[list(row) for row in table] for table in page.extract_tables()])
-    return pages
-
-
-def pages_from_files(files: DataFrame, extractor=None, path_col: str = "file_name") -> DataFrame:
-    """Extract the tables of raw PDF files (upload_id, <path_col>, content) into page rows.
-
-    ``extractor`` maps one file's bytes to a list of pages, each a list of
-    tables of rows of cells; the default uses pdfplumber, which must then be
-    installed on the executors.  Files are spread over tasks by ``mapInPandas``.
-    """
-    extract = extractor or pdfplumber_extractor
-
-    def run(batches):
-        import pandas as pd
-
-        for batch in batches:
-            ids, paths, pages, tables = [], [], [], []
-            for upload_id, path, content in zip(batch["upload_id"], batch[path_col], batch["content"]):
-                for number, page_tables in enumerate(extract(bytes(content)), start=1):
-                    ids.append(upload_id)
-                    paths.append(path)
-                    pages.append(number)
-                    tables.append(page_tables)
-            yield pd.DataFrame({"upload_id": ids, "path": paths, "page": pages, "tables": tables})
-
-    pdfs = files.where(F.lower(F.col("file_name")).endswith(".pdf")).select("upload_id", path_col, "content")
-    return pdfs.mapInPandas(run, PAGE_SCHEMA)

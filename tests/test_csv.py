@@ -47,19 +47,16 @@ def test_csv_file_round_trip(spark):
     assert back[0].v == 1.5 and back[1].v is None and back[2].v != back[2].v and back[3].v == -0.25
 
 
-def test_pdf_pages_from_files_with_a_stub_extractor(spark):
+def test_first_usable_table_of_each_pdf(spark):
     from ledgerlens.sources import pdf_tables
 
-    # A made-up extractor: the "PDF" bytes name how many rows its one table has.
-    def stub(content: bytes):
-        n = int(content.decode())
-        return [[], [[["h1", "h2"]] + [[str(i), None] for i in range(n)]]]
-
-    files = spark.createDataFrame([(1, "a.PDF", b"2"), (2, "b.pdf", b"0"), (3, "c.csv", b"x")],
-                                  "upload_id long, file_name string, content binary")
-    pages = pdf_tables.pages_from_files(files, stub)
-    rows = pdf_tables.table_rows(pdf_tables.first_tables(pdf_tables.usable_tables(pages))).collect()
+    # Made-up pages: no table, an empty table, then a header with as many rows as the file's number.
+    pages = spark.createDataFrame(
+        [(n, "a.pdf", page, tables) for n in (2, 0) for page, tables in
+         ((1, []), (2, [[], [["h1", "h2"], *([str(i), None] for i in range(n))]]))],
+        "upload_id long, path string, page int, tables array<array<array<string>>>")
+    usable = pdf_tables.usable_tables(pages)
+    rows = pdf_tables.table_rows(pdf_tables.first_tables(usable)).collect()
     assert sorted((r.upload_id, r.page, r.table_no, r.row_no, r.cells) for r in rows) == [
-        (1, 2, 1, 1, ["0", None]), (1, 2, 1, 2, ["1", None])]
-    missing = pdf_tables.files_without_tables(pages, pdf_tables.usable_tables(pages)).collect()
-    assert [r.upload_id for r in missing] == [2]
+        (2, 2, 2, 1, ["0", None]), (2, 2, 2, 2, ["1", None])]
+    assert [r.upload_id for r in pdf_tables.files_without_tables(pages, usable).collect()] == [0]
