@@ -202,6 +202,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with the columns of ``docs``."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return keep_rows(docs, groups.where("doc_id <=> component_id"), {"doc_id": F.col("doc_id")})
+    """One document of each group, with the columns of ``docs``.
+
+    The smallest id stays, a NULL id only in a group without any other.  Of several
+    texts under that id the one with the smallest SHA-256 stays.
+    """
+    # Ids need not be unique: a document is known by its id and its text.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(text_or_empty(), 256).alias("text_sha256"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    return keep_rows(docs, groups.where("doc_id = component_id"), {"doc_id": key})

@@ -83,6 +83,15 @@ def test_no_documents_and_dropping(odd_documents, no_documents):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == sorted(g for g in groups if g)
 
 
+def test_different_texts_without_an_id_or_under_one_id_all_stay(spark):
+    # Made-up texts: six without an id, six under one id, and near copies of two of them.
+    texts = [" ".join(f"{word}{n}" for word in "red green blue black white grey pink".split()) for n in range(12)]
+    rows = [(None if n < 6 else 7, text) for n, text in enumerate(texts)] + [(3, texts[0].upper()), (None, texts[8].upper())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(3, texts[0].upper()), *rows[1:12]], key=str)
+
+
 def test_a_node_larger_than_a_batch_is_searched_whole(monkeypatch):
     monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 100)
     codes = np.sort(np.array([1 << i for i in range(40)], np.uint64))
