@@ -13,6 +13,7 @@ import html as markup
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -26,8 +27,10 @@ LEAST_IMPORTANCE = 0.5
 PURPOSE_WEIGHT = 0.6
 
 # Elements whose contents are no text of the page.
-UNSEEN = "head|script|style|noscript|template|svg|math|iframe|object|textarea|select|button|canvas|audio|video"
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+UNSEEN = {name: re.compile(rf"</{name}\s*+>", re.I) for name in
+          "title script style noscript template svg math iframe object textarea select button canvas audio video".split()}
+# Elements that hold no others. The end of a head may be left out, and all that it holds is unseen by itself.
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var".split())
 MAIN = set("article main".split())
@@ -39,8 +42,8 @@ TEMPLATE_WORDS = set(
     "sidebar widget complementary footer contentinfo comment comments reply replies respond disqus related recommended "
     "share sharing social search toolbar".split())
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""",
+    re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -57,6 +60,26 @@ def node_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, float
     return name, None
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Tags in order: start, end, slash of an end tag, name and attributes; unseen elements whole and without a name.
+
+    Of an unseen element that is never closed only the tag is left out, unless it holds code.
+    """
+    at, unclosed = 0, set()
+    while tag := TAG.search(page, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in UNSEEN and not tag[1]:
+            if not (name in ("svg", "math") and tag[3].endswith("/>")):
+                end = None if name in unclosed else UNSEEN[name].search(page, at)
+                if end:
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+                    at = len(page) if name in ("script", "style") else at
+            name = ""
+        yield tag.start(), at, tag[1] or "", name, tag[3] or ""
+
+
 def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
     """The blocks of text of a page in order: path, purpose (0.5 unknown), text, characters inside links."""
     # Open elements: tag, path, purpose.
@@ -77,26 +100,23 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
             if stack[depth][0] in within:
                 return
 
-    for tag in [*TAG.finditer(page), None]:
-        end = tag.start() if tag else len(page)
-        if end > at:
-            piece = markup.unescape(page[at:end])
+    for start, end, slash, name, attributes in chain(tags(page), [(len(page), len(page), "", "", "")]):
+        if start > at:
+            piece = markup.unescape(page[at:start])
             text.append(piece)
             linked += len(piece) if links else 0
-        if tag is None:
-            break
-        at, name = tag.end(), (tag[3] or "").lower()
+        at = end
         if not name:
             continue
         if name in INLINE:
             if name == "a":
-                links = 0 if tag[2] else 1
-            if "=" not in tag[4] or node_name(name, tag[4], False)[1] is None:
-                if not (tag[2] and any(t == name for t, _, _ in stack)):
+                links = 0 if slash else 1
+            if "=" not in attributes or node_name(name, attributes, False)[1] is None:
+                if not (slash and any(t == name for t, _, _ in stack)):
                     continue
         yield from flush()
         linked = 0
-        if tag[2]:
+        if slash:
             close((name,))
         elif name not in VOID:
             if name == "li":
@@ -108,7 +128,7 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
             elif name not in INLINE:
                 close(("p",), ("div", "section", "article", "td", "li", "body"))
             _, path, purpose = stack[-1]
-            own, said = node_name(name, tag[4], purpose == 1)
+            own, said = node_name(name, attributes, purpose == 1)
             stack.append((name, f"{path}/{own}", purpose if said is None or purpose == 0 else said))
     yield from flush()
 

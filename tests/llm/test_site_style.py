@@ -39,3 +39,10 @@ def test_odd_pages(spark):
     assert (found[1], found[2], found[3], found[4]) == ("", "", "just text", "")
     assert found[5] == ("word " * 50_000).strip() and found[6].startswith("a ") and "gone" not in found[6]
     assert texts(spark, [(7, None, None, None)]) == {7: ""}
+
+
+def test_elements_without_their_end_tag_hide_nothing_else(spark):
+    pages = ["<html><head><title>t</title><meta charset=utf-8><body><p>Text</p></body></html>", "<p>Be<svg/>fore</p><p>after</p><svg><text>x</text></svg>",
+             "<p>One</p><button><p>two</p>", "<p>Seen</p><script>var unseen = 1;"]
+    found = texts(spark, [(i, f"http://{i}.example/", page, "x") for i, page in enumerate(pages)])
+    assert found == {0: "Text", 1: "Before after", 2: "One two", 3: "Seen"}
