@@ -24,7 +24,9 @@ from ledgerlens.llm.common import saved, text_batches
 
 LEAST_IMPORTANCE = 0.5
 # How far the markup's own purpose counts against the entropy of the style tree.
-PURPOSE_WEIGHT = 0.6
+PURPOSE_WEIGHT = 0.4
+# Characters outside links from which a branch can be what its page is about, whatever its name says.
+LONG_TEXT = 200
 
 # Elements whose contents are no text of the page.
 UNSEEN = {name: re.compile(rf"</{name}\s*+>", re.I) for name in
@@ -47,13 +49,16 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def node_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, float | None]:
+def node_name(tag: str, attributes: str, inside_main: bool, inside_template: bool) -> tuple[str, float | None]:
     """A node's name in the style tree and its purpose: 1 main text, 0 template, None as around it."""
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if "=" in attributes else []
     words = {w for n in names if not n.startswith(("has-", "with-", "no-")) for w in re.split(r"[^a-z]+", n)}
     name = ".".join([tag, *(re.sub(r"\d+", "0", n).replace("/", "") for n in names)])
-    if tag in MAIN or tag in ("html", "body"):
-        return name, 1.0 if tag in MAIN else None
+    if tag in MAIN:
+        # Comments and teasers are often articles too, and say so.
+        return name, None if inside_template and words & TEMPLATE_WORDS else 1.0
+    if tag in ("html", "body"):
+        return name, None
     header = tag == "header" or not words.isdisjoint(("header", "masthead"))
     if tag in TEMPLATE or words & TEMPLATE_WORDS or header and not inside_main:
         return name, 0.0
@@ -80,16 +85,33 @@ def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
         yield tag.start(), at, tag[1] or "", name, tag[3] or ""
 
 
-def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
-    """The blocks of text of a page in order: path, purpose (0.5 unknown), text, characters inside links."""
-    # Open elements: tag, path, purpose.
-    stack = [("", "", 0.5)]
+def blocks(page: str) -> list[tuple[str, float, str, int]]:
+    """The blocks of text of a page in order: path, purpose (0.5 unknown), text, characters inside links.
+
+    Where nothing is marked as main text, a template's name does not count for an
+    element around most of the page's text, such as a form around the whole page.
+    """
+    found = list(named_blocks(page))
+    held: defaultdict[int, int] = defaultdict(int)
+    for _, _, text, linked, templates in found:
+        for element in templates:
+            held[element] += len(text) - linked
+    least = max(LONG_TEXT, sum(len(text) - linked for _, _, text, linked, _ in found) / 2)
+    marked = any(purpose == 1 and not templates for _, purpose, _, _, templates in found)
+    return [(path, 0.0 if any(marked or held[e] <= least for e in templates) else purpose, text, linked)
+            for path, purpose, text, linked, templates in found]
+
+
+def named_blocks(page: str) -> Iterator[tuple[str, float, str, int, tuple[int, ...]]]:
+    """As ``blocks``, with the purpose outside templates and the places of the elements around that are named as templates."""
+    # Open elements: tag, path, purpose, templates around.
+    stack: list[tuple[str, str, float, tuple[int, ...]]] = [("", "", 0.5, ())]
     text: list[str] = []
     links = linked = at = 0
 
-    def flush() -> Iterator[tuple[str, float, str, int]]:
+    def flush() -> Iterator[tuple[str, float, str, int, tuple[int, ...]]]:
         if joined := " ".join("".join(text).split()):
-            yield stack[-1][1], stack[-1][2], joined, min(linked, len(joined))
+            yield stack[-1][1], stack[-1][2], joined, min(linked, len(joined)), stack[-1][3]
         text.clear()
 
     def close(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
@@ -111,8 +133,8 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
         if name in INLINE:
             if name == "a":
                 links = 0 if slash else 1
-            if "=" not in attributes or node_name(name, attributes, False)[1] is None:
-                if not (slash and any(t == name for t, _, _ in stack)):
+            if "=" not in attributes or node_name(name, attributes, False, False)[1] is None:
+                if not (slash and any(t == name for t, *_ in stack)):
                     continue
         yield from flush()
         linked = 0
@@ -127,9 +149,13 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
                 close(("dt", "dd"), ("dl",))
             elif name not in INLINE:
                 close(("p",), ("div", "section", "article", "td", "li", "body"))
-            _, path, purpose = stack[-1]
-            own, said = node_name(name, attributes, purpose == 1)
-            stack.append((name, f"{path}/{own}", purpose if said is None or purpose == 0 else said))
+            _, path, purpose, templates = stack[-1]
+            own, said = node_name(name, attributes, purpose == 1 and not templates, bool(templates))
+            if said == 1:
+                purpose, templates = said, ()
+            elif said == 0:
+                templates = (*templates, start)
+            stack.append((name, f"{path}/{own}", purpose, templates))
     yield from flush()
 
 
@@ -184,8 +210,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     per_side = values.groupBy("host", "path", "side").agg(
         entropy.alias("entropy"), F.max("purpose").alias("purpose"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
     variety = F.max("entropy") * (1 - F.sum("linked") / F.sum("chars"))
-    return per_side.groupBy("host", "path").agg(
-        (PURPOSE_WEIGHT * F.max("purpose") + (1 - PURPOSE_WEIGHT) * variety).alias("importance"))
+    # What is still named a template here is no page's main part, however much it varies.
+    importance = F.when(F.max("purpose") > 0, PURPOSE_WEIGHT * F.max("purpose") + (1 - PURPOSE_WEIGHT) * variety).otherwise(0.0)
+    return per_side.groupBy("host", "path").agg(importance.alias("importance"))
 
 
 def main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -206,7 +233,7 @@ def main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
             texts = []
             for page, paths in zip(batch.column("text").to_pylist(), batch.column("cut").to_pylist()):
                 low = tuple(paths or ())
-                found = list(blocks(page))
+                found = blocks(page)
                 kept = {path: not any(path == p or path.startswith(f"{p}/") for p in low) for path, *_ in found}
                 if not any(kept.values()):
                     # A page repeated all over its host looks like a template; go by the markup alone.

@@ -46,3 +46,12 @@ def test_elements_without_their_end_tag_hide_nothing_else(spark):
              "<p>One</p><button><p>two</p>", "<p>Seen</p><script>var unseen = 1;"]
     found = texts(spark, [(i, f"http://{i}.example/", page, "x") for i, page in enumerate(pages)])
     assert found == {0: "Text", 1: "Before after", 2: "One two", 3: "Seen"}
+
+
+def test_a_template_name_around_the_whole_page_does_not_count(spark):
+    prose = "<h1>Title {0}</h1><p>" + "Own words {0} " * 30 + "</p>"
+    wanted = {i: f"Title {i} " + " ".join([f"Own words {i}"] * 30) for i in range(6)}
+    for page in (f"<form>{{1}}<div>{prose}</div>{{2}}</form>", f"<div class='sidebar-left'>{{1}}<div>{prose}</div>{{2}}</div>",
+                 f"<form>{{1}}<article>{prose}</article>{{2}}</form>", f"<main>{prose}<div class=note>The same words everywhere</div></main>"):
+        html = [page.format(i, "<nav><a href=/>Home</a></nav>", "<footer>Foot</footer>") for i in range(6)]
+        assert texts(spark, [(i, "http://f.example/", text, "x") for i, text in enumerate(html)]) == wanted
