@@ -235,7 +235,10 @@ def main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
                 low = tuple(paths or ())
                 found = blocks(page)
                 kept = {path: not any(path == p or path.startswith(f"{p}/") for p in low) for path, *_ in found}
-                if not any(kept.values()):
+                prose = {True: 0, False: 0}
+                for path, _, text, linked in found:
+                    prose[kept[path]] += len(text) - linked
+                if not any(kept.values()) or prose[False] > max(LONG_TEXT, prose[True]):
                     # A page repeated all over its host looks like a template; go by the markup alone.
                     kept = {path: purpose > 0 for path, purpose, *_ in found}
                 texts.append(" ".join(text for path, _, text, _ in found if kept[path]))

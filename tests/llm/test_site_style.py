@@ -55,3 +55,9 @@ def test_a_template_name_around_the_whole_page_does_not_count(spark):
                  f"<form>{{1}}<article>{prose}</article>{{2}}</form>", f"<main>{prose}<div class=note>The same words everywhere</div></main>"):
         html = [page.format(i, "<nav><a href=/>Home</a></nav>", "<footer>Foot</footer>") for i in range(6)]
         assert texts(spark, [(i, "http://f.example/", text, "x") for i, text in enumerate(html)]) == wanted
+
+
+def test_near_copies_of_a_page_keep_their_text(spark):
+    page = "<div class=top><p>Seen {0} times</p></div><div class=text><p>" + "The same long text. " * 20 + "</p></div>"
+    found = texts(spark, [(i, "http://g.example/", page.format(i), "x") for i in range(4)])
+    assert found == {i: f"Seen {i} times " + ("The same long text. " * 20).strip() for i in range(4)}
