@@ -2,7 +2,8 @@
 
 A reply often repeats what it answers behind ``>`` marks, nested when that was a
 reply itself.  Quoted paragraphs are normalised and hashed and joined to the
-first message of the conversation that wrote them.  The links give the reply
+first message of the conversation that wrote them; one that was quoted in part is
+found by its sentences.  The links give the reply
 tree, and the messages come back in reply order without what they quote.
 """
 
@@ -24,13 +25,21 @@ MARKS = re.compile(r"\s{0,3}((?:>[ \t]?)+)")
 SAID = re.compile(r".{0,200}\b(?:wrote|writes|said|schrieb|a écrit|escribió)\s?:\s*", re.I)
 
 
+SENTENCE_END = re.compile(r"(?<=[.!?…])[\"'”’»)]*\s+")
+
+
 def paragraph_hash(lines: list[str]) -> int:
     """A signed 64-bit hash that ignores case and how the paragraph is wrapped."""
     return xxhash.xxh64_intdigest(" ".join(" ".join(lines).split()).casefold().encode()) - (1 << 63)
 
 
-def parse_quotes(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
-    """A message's own text, its own paragraphs' hashes, and its quoted paragraphs as level and hash."""
+def sentence_hashes(lines: list[str]) -> list[int]:
+    """The hashes of a paragraph's sentences."""
+    return [paragraph_hash([s]) for s in SENTENCE_END.split(" ".join(lines)) if s.strip()]
+
+
+def parse_quotes(text: str) -> tuple[str, list[tuple[int, list[int]]], list[tuple[int, int, list[int]]]]:
+    """A message's own text, its own paragraphs as hash and sentences' hashes, and its quoted ones with their level before."""
     lines = []
     for line in text.splitlines():
         marks = MARKS.match(line)
@@ -40,7 +49,8 @@ def parse_quotes(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
         introduces = level >= 0 and SAID.fullmatch(line) and i + 1 < len(lines) and lines[i + 1][0] > level
         blank = not line.strip() or introduces
         if paragraph and (blank or level != before):
-            (written if before == 0 else quoted).append(paragraph_hash(paragraph) if before == 0 else (before, paragraph_hash(paragraph)))
+            found = paragraph_hash(paragraph), sentence_hashes(paragraph)
+            written.append(found) if before == 0 else quoted.append((before, *found))
             paragraph = []
         if not blank:
             paragraph.append(line)
@@ -51,13 +61,15 @@ def parse_quotes(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    link = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64())]))
+    sentences = pa.list_(pa.int64())
+    link = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("sentences", sentences)]))
     for batch in text_batches(batches):
         own, written, quoted = zip(*map(parse_quotes, batch.column("text").to_pylist()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("message"), batch.column("role"), pa.array(own, pa.string()), pa.array(written, pa.list_(pa.int64())),
-             pa.array([[{"level": n, "hash": h} for n, h in q] for q in quoted], link)],
-            ["message", "role", "text", "written", "quoted"])
+            [batch.column("message"), batch.column("role"), pa.array(own, pa.string()),
+             pa.array([[h for h, _ in w] for w in written], sentences), pa.array([[h for _, s in w for h in s] for w in written], sentences),
+             pa.array([[{"level": n, "hash": h, "sentences": s} for n, h, s in q] for q in quoted], link)],
+            ["message", "role", "text", "written", "sentences", "quoted"])
 
 
 def reply_order(messages: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     ``messages`` has ``conv_id``, ``turn`` (its order in time), ``role`` and ``text``.  Returns ``conv_id``,
     ``turn``, ``role``, ``reply_to`` (turn of the message that it quotes at the first level,
     the latest if several), ``thread`` (turn of the message that began the exchange), ``depth``
-    (replies in between), ``links`` (quoted paragraphs of any level found in earlier messages)
+    (replies in between), ``links`` (quoted paragraphs of any level found in earlier messages, whole or by a sentence)
     and ``text`` without quotations.  Sorted by conversation, thread, depth and
     turn, every message follows the one that it answers.
 
@@ -77,16 +89,29 @@ def reply_order(messages: DataFrame) -> DataFrame:
     # Ids are compared as structs, in which NULL equals NULL.
     read = messages.select(F.struct("conv_id", "turn").alias("message"), "role", text_or_empty().alias("text"))
     kind = read.schema["message"].dataType.simpleString()
-    parsed = saved(read.mapInArrow(_parse, f"message {kind}, role string, text string, written array<bigint>, "
-                                           "quoted array<struct<level int, hash bigint>>"), "quote_links")
+    parsed = saved(read.mapInArrow(_parse, f"message {kind}, role string, text string, written array<bigint>, sentences array<bigint>, "
+                                           "quoted array<struct<level int, hash bigint, sentences array<bigint>>>")
+                   .withColumn("row", F.monotonically_increasing_id()), "quote_links")
     conversation = F.struct("message.conv_id").alias("conversation")
 
-    # The first message that wrote a paragraph; one row however often it is repeated.
-    originals = saved(parsed.select(conversation, "message.turn", F.explode("written").alias("hash"))
-                      .groupBy("conversation", "hash").agg(F.min("turn").alias("original")), "quote_links")
-    passages = parsed.select(conversation, "message", F.explode("quoted").alias("q"))
-    found = (passages.select("conversation", "message", "q.level", "q.hash").join(originals, ["conversation", "hash"])
-             .where(F.col("original") < F.col("message.turn")))
+    def originals(kind: str) -> DataFrame:
+        """The first message that wrote a paragraph or sentence; one row however often it is repeated."""
+        return saved(parsed.select(conversation, "message.turn", F.explode(kind).alias("hash"))
+                     .groupBy("conversation", "hash").agg(F.min("turn").alias("original")), "quote_links")
+
+    earlier = F.when(F.col("original") < F.col("message.turn"), F.col("original")).alias("original")
+    passages = parsed.select(conversation, "message", "row", F.posexplode("quoted").alias("place", "q"))
+    whole = saved(passages.select("conversation", "message", "row", "place", "q.level", "q.hash", "q.sentences")
+                  .join(originals("written"), ["conversation", "hash"], "left")
+                  .select("conversation", "message", "row", "place", "level", "sentences", earlier), "quote_links")
+    found = whole.where("original IS NOT NULL").select("message", "level", "original")
+    partly = whole.where("original IS NULL").drop("original")
+    if not partly.isEmpty():
+        # Several sentences of one quoted paragraph are one link, to the latest of the messages that wrote them first.
+        sentences = partly.select("conversation", "message", "row", "place", "level", F.explode("sentences").alias("hash"))
+        found = found.unionByName(
+            sentences.join(originals("sentences"), ["conversation", "hash"]).where(F.col("original") < F.col("message.turn"))
+            .groupBy("message", "row", "place", "level").agg(F.max("original").alias("original")).drop("row", "place"))
     replies = saved(found.groupBy("message").agg(
         F.max(F.when(F.col("level") == 1, F.col("original"))).alias("reply_to"), F.count(F.lit(1)).alias("links")), "quote_links")
 

@@ -30,3 +30,12 @@ def test_long_chains_of_replies(spark):
     mails = [(1, i, f"Message number {i}." + (f"\n> Message number {i - 1}." if i else "")) for i in range(40)]
     rows = quote_links.reply_order(spark.createDataFrame(mails, "conv_id int, turn int, text string").selectExpr("*", "'a' AS role")).collect()
     assert {(r.turn, r.thread, r.depth) for r in rows} == {(i, 0, i) for i in range(40)}
+
+
+def test_a_part_of_a_paragraph_is_found_by_its_sentences(spark):
+    # Made-up messages: the second quotes one sentence of the first, the third the end of a paragraph of the second.
+    mails = [(1, 0, "a", "The train leaves at nine. Shall I book\nseats for all? It is cheap."), (1, 1, "b", "> Shall I book seats for all?\nYes. Two of us come. Thanks."),
+             (1, 2, "c", "> Two of us come. Thanks.\n\nNoted."), (1, 3, "d", "> Nobody wrote this. Nor this.\nNew matter.")]
+    rows = quote_links.reply_order(spark.createDataFrame(mails, "conv_id int, turn int, role string, text string")).collect()
+    assert {r.role: (r.reply_to, r.thread, r.depth, r.links) for r in rows} == {
+        "a": (None, 0, 0, 0), "b": (0, 0, 1, 1), "c": (1, 0, 2, 1), "d": (None, 3, 0, 0)}
