@@ -1,7 +1,7 @@
 """Named jobs over the corpus tables of a data folder.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).  Tokenizer
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).  Tokenizer
 files are looked up in ``tokenizers``, by default the folder that the environment
 variable TOKENIZER_DIR names.
 """
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, exact_dedup, mixing, prefix_tokens, quality, simhash, site_style, token_store,
-                            vantage_search)
+from ledgerlens.llm import (byte_bpe, exact_dedup, filter_audit, mixing, prefix_tokens, quality, signature_search, simhash, site_style,
+                            token_store, vantage_search)
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import read_table
 
@@ -94,3 +94,26 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability that each document is good, and the verdict."""
     scored = quality.score_quality(read_table(spark, base_dir, "documents"), quality_model(spark, base_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def audited_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the five text checks remove from each language in every order, and which labelled documents they cost.
+
+    Of labels that share a document id the largest counts.
+    """
+    marks = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    rows = filter_audit.text_failures(docs).join(marks, "doc_id", "left")
+    audit = filter_audit.audit_orders(rows, F.coalesce("lang", F.lit("")), list("ABCDE"), ["good", "toxic"])
+    return audit.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                        F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit of the five text checks over all documents."""
+    return audited_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return signature_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")) \
+        .select("item_id", "rank", "doc_id", "score")
