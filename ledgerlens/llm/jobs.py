@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, exact_dedup, filter_audit, mixing, prefix_tokens, quality, signature_search, simhash, site_style,
-                            token_store, vantage_search)
+from ledgerlens.llm import (byte_bpe, exact_dedup, filter_audit, interpolated_lm, mixing, prefix_tokens, quality, signature_search,
+                            simhash, site_style, token_store, vantage_search)
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import read_table
 
@@ -117,3 +117,10 @@ def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that match the terms of each benchmark item best."""
     return signature_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")) \
         .select("item_id", "rank", "doc_id", "score")
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document under a language model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = interpolated_lm.score_texts(read_table(spark, base_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
