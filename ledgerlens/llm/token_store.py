@@ -14,6 +14,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_WORDS = 200_000
+# About how much memory a task may use to remember words.
+REMEMBERED_BYTES = 40_000_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
+BLOCK_DOCUMENTS = 50_000
 BLOCKS = "part int, block int, ids_before bigint, n_ids bigint, id_width int, no_id int, ids binary, ends binary, doc_ids binary"
 
 
@@ -35,7 +38,8 @@ class WordTokenizer:
     """Ids of white-space separated words, by a tokenizer that encodes each of them for itself.
 
     A call costs more than a word, so words of letters only are encoded many at a time and
-    told apart by the tokens that end a word.  A mark after such a word is a word of its own.
+    told apart by the tokens that end a word.  A mark after such a word is a word of its own, unless the word's
+    last letter falls apart when it is normalised: what is left of it may join the mark.
     """
 
     def __init__(self, tokenizer: str, code: str):
@@ -52,36 +56,41 @@ class WordTokenizer:
         for encoding in self.library.encode_batch_fast(words, add_special_tokens=False):
             yield array(self.code, encoding.ids).tobytes()
 
-    def letters(self, words: list[str]) -> Iterator[bytes]:
+    def letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The words that stay one word for the tokenizer, with their ids."""
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = words[start:start + WORDS_AT_ONCE]
             ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.code)
             ends = (np.flatnonzero(self.last[ids]) + 1) * ids.itemsize
             if len(ends) == len(some):
                 data, cuts = ids.tobytes(), [0, *ends.tolist()]
-                yield from (data[a:b] for a, b in zip(cuts, cuts[1:]))
-            else:  # some letters fall apart when they are normalised
-                yield from self.one_by_one(some)
+                yield from ((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+            else:
+                yield from ((w, own) for w, own in zip(some, self.one_by_one(some))
+                            if self.last[np.frombuffer(own, self.code)].sum() == 1)
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         words = list(words)
         texts = b" ".join(words).decode().split(" ") if words else []
-        stems = [t if letters else t[:-1] for t, letters in zip(texts, map(str.isalpha, texts))]
-        plain = list({s for s, letters in zip(stems, map(str.isalpha, stems)) if letters})
-        ids = dict(zip(plain, self.letters(plain)))
+        stems = [t[:-1] if t[-1] in self.marks else t for t in texts]
+        ids = dict(self.letters(list({s for s in stems if s.isalpha()})))
         others = []
         for word, text, stem in zip(words, texts, stems):
             if stem not in ids:
                 others.append((word, text))
             elif stem is text:
                 yield word, ids[stem]
-            elif text[-1] in self.marks:
-                yield word, ids[stem] + self.marks[text[-1]]
             else:
-                others.append((word, text))
+                yield word, ids[stem] + self.marks[text[-1]]
         yield from zip([w for w, _ in others], self.one_by_one([t for _, t in others]))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer: str, code: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process; the library does not give back all the memory of old ones."""
+    return WordTokenizer(tokenizer, code)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int]) -> DataFrame:
     """The ids of every text and ``end_id`` after them, as little-endian bytes, and in which
     ``part`` of the order the document lies: how many ``bounds`` are below its id.
@@ -93,14 +102,16 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
     code = "H" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "I"
 
     def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, end = WordTokenizer(tokenizer, code), array(code, [end_id]).tobytes()
+        library, end = word_tokenizer(tokenizer, code), array(code, [end_id]).tobytes()
         known: dict[bytes, bytes] = {}
+        held = 0
         for batch in text_batches(batches, 500_000):
             # Splitting bytes splits at ASCII white space only; any other is left to the tokenizer.
             texts = [t.split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             new = set().union(*texts) - known.keys()
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known, new = {}, set().union(*texts)
+            if held > REMEMBERED_BYTES:
+                known, new, held = {}, set().union(*texts), 0
+            held += sum(map(len, new)) * 2 + len(new) * 200
             known.update(library.encode(new))
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
             parts = np.searchsorted(bounds, batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
@@ -113,7 +124,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows that come part by part in order into blocks of about BLOCK_BYTES, or one document."""
+    """Pack rows that come part by part in order into blocks of about BLOCK_BYTES, or one document, and at most BLOCK_DOCUMENTS."""
     rows, held, block, before = [], 0, 0, 0
     types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     names = [f.split()[0] for f in BLOCKS.split(", ")]
@@ -128,7 +139,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            if rows and (row["part"] != rows[0]["part"] or held + len(row["ids"]) > BLOCK_BYTES):
+            if rows and (row["part"] != rows[0]["part"] or held + len(row["ids"]) > BLOCK_BYTES or len(rows) == BLOCK_DOCUMENTS):
                 yield (done := packed())
                 same = row["part"] == rows[0]["part"]
                 block, before = (block + 1, before + done.column("n_ids")[0].as_py()) if same else (0, 0)
@@ -146,12 +157,12 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
     document id come first; rows that repeat an id follow each other.  Document
     ids are integers; other columns are ignored.  No rows give a store without blocks.
     """
-    # The ids' quantiles cut the order into parts before the texts are encoded, so each text is
-    # read once and only its ids are shuffled.
+    # The order is cut into parts by the ids alone, before the texts are encoded, so each text is
+    # read once and only its token ids are shuffled.
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / n for i in range(1, n)] or [0.5]
-    quantiles = docs.agg(F.percentile_approx(F.col("doc_id").cast("bigint"), shares, 100 * n)).first()[0]
-    tokens = tokenize(docs, tokenizer_path, end_id, sorted(set(quantiles or ())))
+    ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL")
+    last = ids.repartitionByRange(n, "doc_id").groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("last")).collect()
+    tokens = tokenize(docs, tokenizer_path, end_id, sorted(r.last for r in last))
     ordered = tokens.repartition("part").sortWithinPartitions("part", "doc_id", "ids")
     ordered.mapInArrow(_blocks, BLOCKS).write.parquet(path)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -99,6 +100,19 @@ def test_stored_ids_are_the_librarys_in_order(spark, docs, tmp_path, monkeypatch
     assert token_store.tokens_of(block, 0).tolist() == rows[0][1]
 
 
+def test_a_mark_after_any_letter_gets_the_librarys_ids():
+    library = Tokenizer.from_file(STORE)
+    with open(STORE, encoding="utf-8") as file:
+        words = token_store.WordTokenizer(file.read(), "H")
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha()]
+    texts = [f"ab{c}{mark}" for c in letters for mark in ".,;:!?"] + letters
+    got = dict(words.encode([t.encode() for t in texts]))
+    assert len(got) == len(texts)
+    wrong = [t for t, e in zip(texts, library.encode_batch_fast(texts, add_special_tokens=False))
+             if got[t.encode()] != np.array(e.ids, "<u2").tobytes()]
+    assert not wrong
+
+
 def test_no_documents(spark, no_documents, tmp_path):
     assert byte_bpe.encode(no_documents, RANKS).count() == 0
     assert prefix_tokens.count_prefixes(no_documents, COUNTS).count() == 0
