@@ -33,6 +33,7 @@ BITS_PER_TERM = 8  # at least, up to twice as many
 MAX_BITS = 1 << 21
 LEVELS = 24  # the last stands for 2**23 occurrences or more
 DOCS_AT_ONCE = 1024
+BROADCAST_CANDIDATES = 1_000_000  # pairs of query and document, 4 bytes each and 16 a document
 # Queries answered by one pass over the texts; more of them take more passes.
 QUERIES_AT_ONCE = 500
 
@@ -201,7 +202,9 @@ def exact_scores(docs: DataFrame, candidates: DataFrame, queries: list[set[bytes
                                              ["query", "doc_id", "score"])
 
     # Ids are compared within structs, in which NULL equals NULL.
-    wanted = candidates.groupBy(F.struct("doc_id").alias("_key")).agg(F.collect_set("query").alias("queries"))
+    wanted = saved(candidates.groupBy(F.struct("doc_id").alias("_key")).agg(F.collect_set("query").alias("queries")), "candidates")
+    if (wanted.agg(F.sum(F.size("queries"))).first()[0] or 0) <= BROADCAST_CANDIDATES:
+        wanted = F.broadcast(wanted)  # else the texts are shuffled to the candidates
     texts = docs.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("_key"), text_or_empty().alias("text"))
     return (texts.join(wanted, "_key").select("_key.doc_id", "text", "queries")
             .mapInArrow(rescore, "query int, doc_id bigint, score bigint"))
