@@ -37,12 +37,12 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "sub sup time tt u var".split())
 MAIN = set("article main".split())
 TEMPLATE = set("nav footer aside form menu dialog".split())
+COMMENT_WORDS = set("comment comments reply replies respond disqus".split())
 # Words in a class, id or role that name parts of a template.
 TEMPLATE_WORDS = set(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "alert popup modal newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs pagination "
-    "sidebar widget complementary footer contentinfo comment comments reply replies respond disqus related recommended "
-    "share sharing social search toolbar".split())
+    "sidebar widget complementary footer contentinfo related recommended share sharing social search toolbar".split()) | COMMENT_WORDS
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.I)
@@ -50,7 +50,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 
 def node_name(tag: str, attributes: str, inside_main: bool, inside_template: bool) -> tuple[str, float | None]:
-    """A node's name in the style tree and its purpose: 1 main text, 0 template, None as around it."""
+    """A node's name in the style tree and its purpose: 1 main text, 0 template, -1 readers' comments, None as around it."""
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if "=" in attributes else []
     words = {w for n in names if not n.startswith(("has-", "with-", "no-")) for w in re.split(r"[^a-z]+", n)}
     name = ".".join([tag, *(re.sub(r"\d+", "0", n).replace("/", "") for n in names)])
@@ -61,7 +61,7 @@ def node_name(tag: str, attributes: str, inside_main: bool, inside_template: boo
         return name, None
     header = tag == "header" or not words.isdisjoint(("header", "masthead"))
     if tag in TEMPLATE or words & TEMPLATE_WORDS or header and not inside_main:
-        return name, 0.0
+        return name, -1.0 if words & COMMENT_WORDS else 0.0
     return name, None
 
 
@@ -88,28 +88,37 @@ def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
 def blocks(page: str) -> list[tuple[str, float, str, int]]:
     """The blocks of text of a page in order: path, purpose (0.5 unknown), text, characters inside links.
 
-    Where nothing is marked as main text, a template's name does not count for an
-    element around most of the page's text, such as a form around the whole page.
+    Where all text lies in elements named as templates, the name does not count for the
+    one that holds most of it, such as a form around the whole page.  Comments stay comments.
     """
     found = list(named_blocks(page))
-    held: defaultdict[int, int] = defaultdict(int)
+    held: defaultdict[tuple[int, float], int] = defaultdict(int)
     for _, _, text, linked, templates in found:
         for element in templates:
             held[element] += len(text) - linked
     least = max(LONG_TEXT, sum(len(text) - linked for _, _, text, linked, _ in found) / 2)
-    marked = any(purpose == 1 and not templates for _, purpose, _, _, templates in found)
-    return [(path, 0.0 if any(marked or held[e] <= least for e in templates) else purpose, text, linked)
-            for path, purpose, text, linked, templates in found]
+    wrappers: set[tuple[int, float]] = set()
 
+    def around(templates: tuple[tuple[int, float], ...]) -> list[tuple[int, float]]:
+        return [e for e in templates if e not in wrappers]
 
-def named_blocks(page: str) -> Iterator[tuple[str, float, str, int, tuple[int, ...]]]:
+    while all(around(templates) or len(text) == linked for _, _, text, linked, templates in found):
+        outermost = {around(templates)[0] for *_, templates in found if around(templates)}
+        widest = max(outermost, key=held.__getitem__, default=None)
+        if widest is None or widest[1] < 0 or held[widest] <= least:
+            break
+        wrappers.add(widest)
+    return [(path, 0.0 if around(templates) else purpose, text, linked) for path, purpose, text, linked, templates in found]
+
+
+def named_blocks(page: str) -> Iterator[tuple[str, float, str, int, tuple[tuple[int, float], ...]]]:
     """As ``blocks``, with the purpose outside templates and the places of the elements around that are named as templates."""
     # Open elements: tag, path, purpose, templates around.
-    stack: list[tuple[str, str, float, tuple[int, ...]]] = [("", "", 0.5, ())]
+    stack: list[tuple[str, str, float, tuple[tuple[int, float], ...]]] = [("", "", 0.5, ())]
     text: list[str] = []
     links = linked = at = 0
 
-    def flush() -> Iterator[tuple[str, float, str, int, tuple[int, ...]]]:
+    def flush() -> Iterator[tuple[str, float, str, int, tuple[tuple[int, float], ...]]]:
         if joined := " ".join("".join(text).split()):
             yield stack[-1][1], stack[-1][2], joined, min(linked, len(joined)), stack[-1][3]
         text.clear()
@@ -153,8 +162,8 @@ def named_blocks(page: str) -> Iterator[tuple[str, float, str, int, tuple[int, .
             own, said = node_name(name, attributes, purpose == 1 and not templates, bool(templates))
             if said == 1:
                 purpose, templates = said, ()
-            elif said == 0:
-                templates = (*templates, start)
+            elif said is not None:
+                templates = (*templates, (start, said))
             stack.append((name, f"{path}/{own}", purpose, templates))
     yield from flush()
 

@@ -61,3 +61,15 @@ def test_near_copies_of_a_page_keep_their_text(spark):
     page = "<div class=top><p>Seen {0} times</p></div><div class=text><p>" + "The same long text. " * 20 + "</p></div>"
     found = texts(spark, [(i, "http://g.example/", page.format(i), "x") for i in range(4)])
     assert found == {i: f"Seen {i} times " + ("The same long text. " * 20).strip() for i in range(4)}
+
+
+def test_comments_longer_than_the_article_go(spark):
+    # Made-up readers' comments.
+    remarks = "".join(f"<p>Reader {k} of page {{0}} has much to say about all this.</p>" for k in range(20))
+    for page in (f"<div class=text><p>Short story {{0}}.</p></div><div class=comments>{remarks}</div>",
+                 f"<form><div class=text><p>Short story {{0}}.</p></div><div id=respond>{remarks}</div></form>",
+                 f"<p>Short story {{0}}.</p><div class=sidebar>{remarks}</div>"):
+        found = texts(spark, [(i, f"http://h{i % 2}.example/", page.format(i), "x") for i in range(6)])
+        assert found == {i: f"Short story {i}." for i in range(6)}
+    only = texts(spark, [(i, "http://i.example/", f"<div class=comments>{remarks.format(i)}</div>", "x") for i in range(3)])
+    assert set(only.values()) == {""}
