@@ -3,6 +3,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import mixing
 
@@ -59,3 +60,16 @@ def test_small_sources_go_round_and_stop_at_three_times(spark):
     assert taken[0] == taken[1] == 30 and sum(taken.values()) == 1000
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.where("source = 'a'").count() == 6
+
+
+def test_budgets_hold_without_ids_and_with_repeated_ones(spark):
+    # Made up: a third of the rows has no id, and a third shares one.
+    docs = spark.createDataFrame([(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"w{i} " * (i % 40 + 1), "abc"[i % 7 % 3]) for i in range(900)],
+                                 "doc_id int, text string, source string").repartition(4)
+    size = F.regexp_count("text", F.lit(r"\S+"))
+    sizes = {r.source: r.n for r in docs.groupBy("source").agg(F.sum(size).alias("n")).collect()}
+    wanted = expected_targets(sizes)
+    mixed = mixing.mixed_documents(docs)
+    for r in mixed.groupBy("source").agg(F.sum(size).alias("n")).collect():
+        assert 0 <= r.n - round(wanted[r.source]) < 41
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mixed_documents(docs.repartition(2)).collect()))
