@@ -105,9 +105,12 @@ def read_blocks(docs: DataFrame, learns: Column) -> DataFrame:
 
 
 def number_words(blocks: DataFrame) -> tuple[DataFrame, Counts]:
-    """Every block's words as numbers by falling frequency, and the table of their counts."""
+    """Every block's words as numbers by falling frequency, and the table of their counts.
+
+    Words are told apart by a 64-bit hash, which takes less room in the shuffles than they do.
+    """
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "w")) \
-        .select("block", "place", F.col("w.words").alias("word"), F.col("w.seen").alias("seen"))
+        .select("block", "place", F.xxhash64("w.words").alias("word"), F.col("w.seen").alias("seen"))
     totals = words.groupBy("word").agg(F.sum("seen").alias("n"))
     ranked = global_rank(totals, [F.col("n").desc(), F.col("word").asc()], rank_col="number")
     runs = sorted(ranked.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
