@@ -30,6 +30,11 @@ def value_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(nan_as_null(c)), F.lit(0.0))
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum of money as decimals, so that equal totals are equal whatever order they are added in."""
+    return F.sum(as_col(c).try_cast("decimal(38,10)"))
+
+
 def null_skipping_sum(c: str | Column) -> Column:
     """Sum skipping NULL; an all-null sum is 0 (NaN is kept as a value)."""
     return F.coalesce(F.sum(as_col(c)), F.lit(0.0))

@@ -257,6 +257,27 @@ def per_series(fit, keys: list[str]):
     return run
 
 
+def whole_series(fit, keys: list[str]):
+    """Apply ``fit`` to frames of whole series, from frames in key order that may end within one."""
+    import pandas as pd
+
+    def run(frames):
+        rest = None
+        for frame in frames:
+            if frame.empty:
+                continue
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            number = frame.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            ended = number < number[-1]
+            if ended.any():
+                yield fit(frame[ended])
+            rest = frame[~ended]
+        if rest is not None:
+            yield fit(rest)
+
+    return run
+
+
 def future_label_array(last: np.ndarray, freq: str, horizon: int) -> np.ndarray:
     """(S, horizon) future labels after each of S last labels (datetime64[D])."""
     last = np.asarray(last, dtype="datetime64[D]")[:, None]

@@ -2,8 +2,8 @@
 
 Series are aggregated in the JVM first (see :mod:`timeseries`), so each group
 handed to Python is one key's calendar -- a few hundred buckets at most --
-whatever the size of the fact table.  ``groupBy(keys).applyInPandas`` ships
-each series to a task as an Arrow batch; a failing fit yields rows with a
+whatever the size of the fact table.  Tasks read their series in order, a batch at a
+time; a failing fit yields rows with a
 status and NULL forecasts and never fails the job or another series.
 
 The raw-observation model (:func:`seasonal_regression`) cannot be reduced to
@@ -19,11 +19,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecast_models as fm
-from ledgerlens.session import parallelism
+from ledgerlens.session import parallelism, run_folder
 
 SERIES_KEY = "_series"
 
@@ -32,27 +32,19 @@ def _key_schema(series: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {series.schema[k].dataType.simpleString()}" for k in keys)
 
 
-BUCKETS_PER_CORE = 8
+def _fit_series(series: DataFrame, keys: Sequence[str], fit, schema: str) -> DataFrame:
+    """``fit`` applied to the series of all ``keys``, several in each call.
 
-
-def _grouped(series: DataFrame, keys: Sequence[str]):
-    """Group series for ``applyInPandas``: many series per Python call.
-
-    Each call pays a fixed cost (an Arrow batch, a pandas frame), so series are
-    packed into ``BUCKETS_PER_CORE`` buckets per core by a hash of their keys
-    and the Python side fits the series of a bucket one after another.  Every
-    series stays whole in one bucket.  The explicit repartition on the new
-    bucket column (kept by the optimizer, and left alone by adaptive
-    execution, which would otherwise pack these small but costly rows into
-    very few tasks) spreads the buckets over every core, and the grouping
-    reuses it without another shuffle.
+    ``fit`` makes a function from the names of the key columns; that takes a pandas frame of whole series.
+    The series are spread over every core and reach Python in order, so a task holds one Arrow batch of them and the
+    series that goes on in the next, however many there are.
     """
+    columns = series.select(*keys, "ds", "y")
     if not keys:
-        return series.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY), [SERIES_KEY]
-    cores = parallelism(series.sparkSession)
-    buckets = BUCKETS_PER_CORE * cores
-    bucketed = series.withColumn(SERIES_KEY, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    return bucketed.repartition(cores, SERIES_KEY).groupBy(SERIES_KEY), list(keys)
+        return (columns.withColumn(SERIES_KEY, F.lit(0)).groupBy(SERIES_KEY)
+                .applyInPandas(fit([SERIES_KEY]), f"{SERIES_KEY} int, {schema}").drop(SERIES_KEY))
+    dealt = columns.repartition(parallelism(series.sparkSession), *keys).sortWithinPartitions(*keys, "ds")
+    return dealt.mapInPandas(fm.whole_series(fit(list(keys)), list(keys)), f"{_key_schema(series, keys)}, {schema}")
 
 
 def arima_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6) -> DataFrame:
@@ -60,11 +52,7 @@ def arima_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: i
 
     Output: (*keys, ds, yhat, status); status is 'ok' or 'failed' (NULL yhat).
     """
-    grouped, group_keys = _grouped(series.select(*keys, "ds", "y"), keys)
-    schema = ", ".join([_key_schema(series, keys) if keys else "_series int",
-                        "ds date, yhat double, status string"])
-    out = grouped.applyInPandas(fm.arima_group(group_keys, freq, horizon), schema)
-    return out if keys else out.drop(SERIES_KEY)
+    return _fit_series(series, keys, lambda names: fm.arima_group(names, freq, horizon), "ds date, yhat double, status string")
 
 
 def additive_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6,
@@ -74,13 +62,9 @@ def additive_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon
     Output: (*keys, ds, is_future, yhat, yhat_lower, yhat_upper, status) with
     an 80% interval.  ``yearly``/``weekly`` None choose automatically.
     """
-    grouped, group_keys = _grouped(series.select(*keys, "ds", "y"), keys)
-    schema = ", ".join([_key_schema(series, keys) if keys else "_series int",
-                        "ds date, is_future boolean, yhat double, yhat_lower double, "
-                        "yhat_upper double, status string"])
-    fn = fm.additive_group(group_keys, {None: (freq, horizon)}, yearly, weekly)
-    out = grouped.applyInPandas(fm.per_series(fn, group_keys), schema)
-    return out if keys else out.drop(SERIES_KEY)
+    return _fit_series(
+        series, keys, lambda names: fm.per_series(fm.additive_group(names, {None: (freq, horizon)}, yearly, weekly), names),
+        "ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double, status string")
 
 
 def multi_grain_forecast(series: DataFrame, grain: str, plans: dict[str, tuple[str, int]],
@@ -109,6 +93,27 @@ def forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6
     return arima_forecast(series, keys, freq, horizon)
 
 
+def held_out_forecasts(series: DataFrame, key: str, freq: str = "MS", horizon: int = 6) -> DataFrame:
+    """Both models' forecasts of the last ``horizon`` buckets of each series, from the buckets before.
+
+    ``series`` is a zero-filled (key, ds, y).  Returns ``key``, ``model``, ``ds``, ``actual``, ``yhat`` and ``status``: 'ok',
+    'too_short' when fewer than two earlier buckets remain, or 'failed'; the last two have no ``yhat``.
+    """
+    latest = Window.partitionBy(key).orderBy(F.col("ds").desc())
+    # Read twice by each model, so it is stored; a series has one row per bucket.
+    path = run_folder(series.sparkSession, "held_out_series")
+    (series.withColumn("_back", F.row_number().over(latest))
+     .withColumn("_earlier", F.count(F.lit(1)).over(Window.partitionBy(key)) - horizon).write.parquet(path))
+    placed = series.sparkSession.read.parquet(path)
+    earlier = placed.where((F.col("_back") > horizon) & (F.col("_earlier") >= 2)).select(key, "ds", "y")
+    forecasts = arima_forecast(earlier, [key], freq, horizon).withColumn("model", F.lit("arima")).unionByName(
+        additive_forecast(earlier, [key], freq, horizon).where("is_future").select(key, "ds", "yhat", "status", F.lit("additive").alias("model")))
+    held_out = placed.where(F.col("_back") <= horizon).withColumn("model", F.explode(F.array(F.lit("arima"), F.lit("additive"))))
+    return held_out.join(forecasts, [key, "model", "ds"], "left").select(
+        key, "model", "ds", F.col("y").alias("actual"), "yhat",
+        F.when(F.col("_earlier") < 2, "too_short").otherwise(F.coalesce("status", F.lit("failed"))).alias("status"))
+
+
 # --- Raw-observation model --------------------------------------------------
 
 def _epoch_days(ts: Column) -> Column:

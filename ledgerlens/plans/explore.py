@@ -86,9 +86,27 @@ def sql_explorer(spark: SparkSession, base_dir: str, query: str = EXPLORER_QUERY
     return stored
 
 
+DASHBOARD_ROLES = dashboard.Roles(date=TS, value=VALUE, product=SKU, region=REGION, profit=PROFIT, order_key=ORDER)
+DASHBOARD_SKUS = [f"SKU-{i:06d}" for i in range(12)]
+
+
+def stored_sums(spark: SparkSession, slice_df: DataFrame) -> DataFrame:
+    """The sums behind the dashboard's panels, stored: one row per day and product of the slice."""
+    path = run_folder(spark, "dashboard_sums")
+    dashboard.slice_sums(slice_df, DASHBOARD_ROLES).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dashboard_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every overview panel for the default slice (all dated rows), from one stored projection."""
-    path = run_folder(spark, "dashboard_slice")
-    dated(spark, base_dir).select(TS, VALUE, PROFIT, SKU, REGION, ORDER).write.parquet(path)
-    roles = dashboard.Roles(date=TS, value=VALUE, product=SKU, region=REGION, profit=PROFIT, order_key=ORDER)
-    return dashboard.overview(spark.read.parquet(path), roles)
+    """Every overview panel for the default slice, all dated rows, from one read of the order lines."""
+    return dashboard.overview(stored_sums(spark, dated(spark, base_dir)), DASHBOARD_ROLES)
+
+
+def filtered_dashboard(spark: SparkSession, base_dir: str, start: str = "2023-07-01", end: str = "2024-06-30",
+                       skus: list[str] | None = DASHBOARD_SKUS, regions: list[str] | None = ("East", "West", "Central")) -> DataFrame:
+    """Every number of every overview panel for chosen dates, products and regions, from one read of the order lines.
+
+    Both dates belong to the slice; an empty list of products or regions is no filter.
+    """
+    chosen = slicing.sales_slice(order_lines(spark, base_dir), TS, VALUE, start, end, product=SKU, products=skus, region=REGION, regions=regions)
+    return dashboard.numbers(stored_sums(spark, chosen), DASHBOARD_ROLES)

@@ -50,6 +50,20 @@ def region_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasting.additive_forecast(monthly, [REGION], "MS", HORIZON)
 
 
+def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, the last six months as both models forecast them from the months before, beside the actual values.
+
+    The mean absolute error per region and model is written as a table.
+    """
+    monthly = timeseries.resample(dated(spark, base_dir), TS, VALUE, "MS", keys=[REGION])
+    path = run_folder(spark, "forecast_vs_actual")
+    forecasting.held_out_forecasts(monthly, REGION, "MS", HORIZON).write.parquet(path)
+    compared = spark.read.parquet(path)
+    compared.groupBy(REGION, "model").agg(F.avg(F.abs(F.col("actual") - F.col("yhat"))).alias("mean_abs_error")) \
+        .write.parquet(path + "_errors")
+    return compared
+
+
 def stack_grains(months: DataFrame) -> DataFrame:
     """The report's four period-end series from one table of month sums, stacked with a grain column."""
     parts = [timeseries.rebucket_months(months, freq).withColumn("grain", F.lit(grain))

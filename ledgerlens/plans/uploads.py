@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import cells
-from ledgerlens.operators import profiling, timeseries, upload_report, uploads
+from ledgerlens.functions.values import nan_as_null
+from ledgerlens.operators import profiling, table_sales, timeseries, upload_report, uploads
 from ledgerlens.session import run_folder, stable_folder
 from ledgerlens.sources import csv_bytes, landing, pdf_tables
-from ledgerlens.sources.tables import PDF_PAGES, UPLOAD_FILES, UPLOAD_ROWS, read_table, table_path
+from ledgerlens.sources.tables import ORDER_LINES, PDF_PAGES, UPLOAD_FILES, UPLOAD_ROWS, read_table, table_path
 
 KEY = ["upload_id"]
 TEXT_COLUMNS = ["order_id", "order_date", "customer_id", "product", "region", "qty", "amount",
@@ -182,32 +183,18 @@ def csv_upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_upload_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per CSV upload, monthly revenue after finding its date and revenue columns.
-
-    The cells of every CSV file are parsed once; each file's date and revenue
-    columns are chosen by the batch report's name rules (the date column must
-    also hold dates); each record's two cells are gathered with one grouped
-    aggregation; dates are parsed with the file's best layout and amounts as
-    plain numbers; the months between each file's first and last dated record
-    are zero-filled.  Files landed twice count under each upload id.
+    """Per CSV upload, monthly revenue over its dated records, zero-filled between its first and last month.
+
+    Columns and revenue follow the upload report: files without a revenue column take price x quantity, and files
+    whose filled date cells are all dates stay, however few they are.  Files landed twice count under each upload id.
     """
-    files = upload_files(spark, base_dir)
-    path = run_folder(spark, "csv_cells")
-    csv_bytes.csv_cells(files).write.parquet(path)
-    parsed = spark.read.parquet(path)
-    roles = profiling.cell_roles(parsed, KEY)
-    picked = parsed.join(roles, KEY).where(
-        (F.col("col_no") == F.col("date_col")) | (F.col("col_no") == F.col("revenue_col")))
-    records = picked.groupBy("upload_id", "record_no").agg(
-        F.max(F.when(F.col("col_no") == F.col("date_col"), F.col("value"))).alias("order_date"),
-        F.max(F.when(F.col("col_no") == F.col("revenue_col"), F.col("value"))).alias("amount"))
-    typed = uploads.coerce_timestamp(records, "order_date", KEY).withColumn("amount_num", cells.to_number("amount"))
-    return timeseries.resample(typed, "order_ts", "amount_num", "MS", keys=KEY)
+    lines = upload_report.dated_lines(*csv_file_columns(upload_files(spark, base_dir)))
+    return timeseries.resample(lines, "order_date", "revenue", "MS", keys=KEY)
 
 
-def csv_file_columns(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cells of all CSV uploads, parsed once and stored, and each file's columns by role."""
-    files = upload_files(spark, base_dir)
+def csv_file_columns(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of all CSV files among ``files``, parsed once and stored, and each file's columns by role."""
+    spark = files.sparkSession
     path = run_folder(spark, "csv_cells")
     csv_bytes.csv_cells(files).write.parquet(path)
     parsed = spark.read.parquet(path)
@@ -218,12 +205,12 @@ def csv_file_columns(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
 
 def csv_upload_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which column of each CSV upload holds dates, revenue, prices, quantities, costs, products, customers and regions."""
-    return upload_report.roles_table(csv_file_columns(spark, base_dir)[1])
+    return upload_report.roles_table(csv_file_columns(upload_files(spark, base_dir))[1])
 
 
 def csv_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales report of every CSV upload: total, products and regions with revenue and profit, best first."""
-    parsed, columns = csv_file_columns(spark, base_dir)
+    parsed, columns = csv_file_columns(upload_files(spark, base_dir))
     return upload_report.report(upload_report.sales_lines(parsed, columns), columns)
 
 
@@ -257,3 +244,64 @@ def pdf_table_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     pdf_tables.table_rows(pdf_tables.first_tables(tables)).write.parquet(path)
     pdf_tables.files_without_tables(pages, tables).write.parquet(run_folder(spark, "pdf_without_tables"))
     return spark.read.parquet(path).select("upload_id", "path", "page", "table_no", "row_no", "header", "cells")
+
+
+def pdf_sales(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The first usable table of every PDF with its columns by role, stored, and the folder's PDF pages."""
+    pages = pdf_pages(spark, base_dir)
+    path = run_folder(spark, "pdf_sales_tables")
+    table_sales.table_columns(pdf_tables.first_tables(pdf_tables.usable_tables(pages))).write.parquet(path)
+    return spark.read.parquet(path), pages
+
+
+def pdf_table_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per PDF, monthly revenue of its first usable table, zero-filled between its first and last month.
+
+    Files in which no table has a data row and files whose table has no dates are written as tables.
+    """
+    tables, pages = pdf_sales(spark, base_dir)
+    pdf_tables.files_without_tables(pages, tables).write.parquet(run_folder(spark, "pdf_without_tables"))
+    tables.where("date IS NULL").select(*KEY).write.parquet(run_folder(spark, "pdf_without_dates"))
+    return timeseries.resample(table_sales.table_lines(tables.where("date IS NOT NULL")), "order_date", "revenue", "MS", keys=KEY)
+
+
+# --- One table of all sales ---------------------------------------------------
+
+CURATED = "source string, upload_id bigint, order_date date, product string, region string, revenue double"
+
+
+def first_copies(files: DataFrame) -> DataFrame:
+    """Of each user's files with equal bytes the one that landed first, ties to the smaller upload id."""
+    first = (files.groupBy("user_ref", F.sha2("content", 256).alias("_digest"))
+             .agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")))
+    return files.join(first.select("upload_id"), "upload_id", "left_semi")
+
+
+def curated_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All uploaded sales, typed, text, CSV and PDF, as one table of lines with a date and revenue.
+
+    Repeated rows of a table and repeated CSV files of a user count once.  The lines are written once, by ``status`` and
+    month: 'clean' lines are the result, the others are set aside as 'no date' or 'no revenue'.
+    """
+    # Lines that agree in their order and line number, or in upload and row number, are copies of each other.
+    typed = (read_table(spark, base_dir, ORDER_LINES)
+             .select("order_ref", "line_no", "upload_id", "order_ts", "sku", "region", "sales").distinct()
+             .select("upload_id", F.col("order_ts").cast("date").alias("order_date"), F.col("sku").alias("product"), "region",
+                     nan_as_null("sales").alias("revenue")))
+    text = (typed_upload_rows(spark, base_dir).select("upload_id", "row_no", "order_ts", "product", "region", "amount_num").distinct()
+            .select("upload_id", F.col("order_ts").cast("date").alias("order_date"), "product", "region",
+                    F.col("amount_num").alias("revenue")))
+    csv_lines = upload_report.dated_lines(*csv_file_columns(first_copies(upload_files(spark, base_dir).where(csv_bytes.is_csv_name()))))
+    pdf_lines = table_sales.table_lines(pdf_sales(spark, base_dir)[0])
+
+    lines = None
+    for source, part in {"typed": typed, "text": text, "csv": csv_lines, "pdf": pdf_lines}.items():
+        part = part.select(F.lit(source).alias("source"), "upload_id", "order_date", "product", "region", "revenue")
+        lines = part if lines is None else lines.unionByName(part)
+    status = F.when(F.col("order_date").isNull(), "no date").when(F.col("revenue").isNull(), "no revenue").otherwise("clean")
+    path = run_folder(spark, "curated_sales")
+    # Rebalancing gives each month few files and splits large months.
+    (lines.select("*", status.alias("status"), F.date_format("order_date", "yyyy-MM").alias("month"))
+     .hint("rebalance", "status", "month").write.partitionBy("status", "month").parquet(path))
+    stored = spark.read.schema(f"{CURATED}, status string, month string").parquet(path)
+    return stored.where("status = 'clean'").drop("status", "month")

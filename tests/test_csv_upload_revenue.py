@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import math
 import os
 import re
 
@@ -10,12 +11,11 @@ import pyarrow.parquet as pq
 
 from ledgerlens.plans import uploads
 
-DATE_TOKENS = ["date", "order_date", "orderdate", "sale_date", "transaction_date", "ts"]
-REVENUE_TOKENS = ["revenue", "sales", "amount", "total", "net_sales", "gross"]
+DATE_TOKENS = ["date", "ts"]
+REVENUE_TOKENS = ["revenue", "sales", "amount", "total", "gross"]
 LAYOUTS = [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
            (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"), (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
            (r"\d{2}\.\d{2}\.\d{4}", "%d.%m.%Y"), (r"[A-Za-z]{3} \d{1,2}, \d{4}", "%b %d, %Y")]
-DETECT = [0, 1, 2, 4, 5]
 NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 NULLS = {"", "NA", "N/A", "NULL", "None", "NaN", "nan", "n/a"}
 
@@ -42,9 +42,17 @@ def expected_for(content: bytes):
     header, rows = records[0], records[1:]
     cells = [[(r[j] if j < len(r) else None) for j in range(len(header))] for r in rows]
     cells = [[None if (v is None or v in NULLS) else v for v in r] for r in cells]
-    date_col = next((j for j, h in enumerate(header) if any(t in h.lower() for t in DATE_TOKENS)
-                     and sum(any(parse(r[j], i) for i in DETECT) for r in cells) / len(cells) >= 0.6), None)
-    rev_col = next((j for j, h in enumerate(header) if any(t in h.lower() for t in REVENUE_TOKENS)), None)
+
+    def column(tokens, fits=lambda j: True):
+        return next((j for j, h in enumerate(header) if any(t in h.lower() for t in tokens) and fits(j)), None)
+
+    def holds_dates(j):
+        filled = sum(r[j] is not None for r in cells)
+        parsed = max(sum(parse(r[j], i) is not None for r in cells) for i in range(len(LAYOUTS)))
+        return 0 < parsed and (parsed == filled or parsed >= 0.6 * len(cells))
+
+    date_col, rev_col = column(DATE_TOKENS, holds_dates), column(REVENUE_TOKENS)
+    factors = [rev_col] if rev_col is not None else [column(["price"]), column(["qty", "quantity", "units"])]
     if date_col is None:
         return {}
     counts = [sum(parse(r[date_col], i) is not None for r in cells) for i in range(len(LAYOUTS))]
@@ -55,8 +63,8 @@ def expected_for(content: bytes):
         if ts is None:
             continue
         month = dt.date(ts.year, ts.month, 1)
-        amount = r[rev_col].strip() if rev_col is not None and r[rev_col] is not None else None
-        value = float(amount) if amount is not None and NUMBER.fullmatch(amount) else 0.0
+        found = [r[j].strip() if j is not None and r[j] is not None else "" for j in factors]
+        value = math.prod(float(a) for a in found) if all(map(NUMBER.fullmatch, found)) else 0.0
         sums[month] = sums.get(month, 0.0) + value
     lo, hi = min(sums), max(sums)
     out, m = {}, lo

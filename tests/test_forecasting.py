@@ -145,3 +145,35 @@ def test_additive_bounds_cover_about_eighty_percent():
         _, yhat, lo, hi = fm.additive_model(days[:48], y[:48], days[48:])
         hits += list((lo[48:] <= y[48:]) & (y[48:] <= hi[48:]))
     assert 0.7 <= np.mean(hits) <= 0.95
+
+
+def test_held_out_forecasts_see_earlier_buckets_only(spark):
+    rows = monthly_rows("a", 40, 100, 1) + monthly_rows("b", 30, 50, 2) + monthly_rows("short", 7, 50, 3) + monthly_rows("tiny", 4, 50, 4)
+    series = spark.createDataFrame(rows, "k string, ds date, y double").repartition(3)
+    cut = {"a": dt.date(2022, 11, 1), "b": dt.date(2022, 1, 1), "short": dt.date(2020, 2, 1), "tiny": dt.date(2020, 1, 1)}
+    changed = spark.createDataFrame([(k, ds, y * 3 + 7 if ds >= cut[k] else y) for k, ds, y in rows if k != "b"], "k string, ds date, y double")
+
+    def run(df):
+        return {(r.k, r.model, r.ds): r for r in forecasting.held_out_forecasts(df, "k").collect()}
+
+    got, again = run(series), run(changed)
+    assert len(got) == 2 * (6 + 6 + 6 + 4) and {k[0]: r.status for k, r in got.items()} == {"a": "ok", "b": "ok", "short": "too_short", "tiny": "too_short"}
+    values = {(k, ds): y for k, ds, y in rows}
+    for (k, model, ds), r in got.items():
+        assert ds >= cut[k] and r.actual == values[k, ds] and (r.yhat is None) == (r.status != "ok")
+        if k != "b":
+            assert again[k, model, ds].yhat == r.yhat
+    of_a = [r for key, r in got.items() if key[:2] == ("a", "additive")]
+    last = values["a", dt.date(2022, 10, 1)]
+    assert np.mean([abs(r.actual - r.yhat) for r in of_a]) < np.mean([abs(r.actual - last) for r in of_a])
+
+
+def test_series_go_on_in_the_next_frame():
+    import pandas as pd
+
+    frame = pd.DataFrame(monthly_rows("a", 30, 100, 1) + monthly_rows("b", 25, 50, 2) + monthly_rows("c", 20, 70, 3), columns=["k", "ds", "y"])
+    fit = fm.arima_group(["k"], "MS", 2)
+    whole = fit(frame)
+    for step in (1, 7, 31, 75):
+        cut = fm.whole_series(fit, ["k"])(iter([frame[:0], *(frame[i:i + step] for i in range(0, 75, step))]))
+        pd.testing.assert_frame_equal(pd.concat(cut, ignore_index=True), whole)

@@ -41,3 +41,20 @@ def test_report(spark, tmp_path):
         (1, "region", 1): ("Ulm", 6.0, 3.0), (1, "region", 2): ("Bonn", 0.0, 3.0),
         (2, "total", 1): (None, 30.0, 4.0), (2, "product", 1): ("b", 20.0, 0.0), (2, "product", 2): ("a", 10.0, 4.0),
         (3, "total", 1): (None, 0.0, 0.0), (4, "total", 1): (None, 0.0, 0.0), (5, "total", 1): (None, 9.0, 1.8)}
+
+
+def test_equal_sums_rank_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(FILES, 6, "sales,item\n0.1,z\n0.2,z\n0.3,a\n")
+    rows = uploads.csv_upload_report(spark, landed(spark, tmp_path)).where("upload_id = 6 AND section = 'product'").collect()
+    assert {r["rank"]: (r.member, r.revenue) for r in rows} == {1: ("a", 0.3), 2: ("z", 0.3)}
+
+
+def test_monthly_revenue_follows_the_report(spark, tmp_path):
+    rows = uploads.csv_upload_monthly_revenue(spark, landed(spark, tmp_path)).collect()
+    assert {(r.upload_id, r.ds, r.y) for r in rows} == {(1, dt.date(2024, 1, 1), 6.0), (5, dt.date(2024, 1, 1), 8.0)}
+
+
+def test_sparse_dates_keep_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(FILES, 6, "date,price,qty\n2024-01-05,2,3\n,1,1\n,1,1\n,1,1\n")
+    rows = uploads.csv_upload_monthly_revenue(spark, landed(spark, tmp_path)).where("upload_id = 6").collect()
+    assert [(r.ds, r.y) for r in rows] == [(dt.date(2024, 1, 1), 6.0)]
