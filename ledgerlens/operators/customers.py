@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import global_rank, quartile_of_rank
+from ledgerlens.operators import ranking
 from ledgerlens.session import checkpoint_root
 
 
@@ -17,7 +17,7 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     Scores cut interpolated quartiles of the ascending rank (ties by customer):
     r_score = 5 - q(recency), f_score = q(frequency), m_score = q(monetary),
     rfm_score = 100 r + 10 f + m.  Customers without any dated row are left
-    out.  The three ranks are distributed (:func:`global_rank`).
+    out.  No customer is ranked; only the quartiles' ends are found (:func:`ranking.quartiles`).
     """
     checkpoint_root(df.sparkSession)
     # One pass over the rows: every customer group, the null one included, with
@@ -33,16 +33,11 @@ def rfm(df: DataFrame, customer: str, ts: str, revenue: str) -> DataFrame:
     snapshot = F.lit(latest.isoformat(sep=" ") if latest is not None else None).cast("timestamp_ntz")
     base = (groups.where(F.col(customer).isNotNull() & F.col("last_date").isNotNull())
             .withColumn("recency", F.timestamp_diff("DAY", F.col("last_date"), snapshot).cast("int")))
-    n = F.lit(base.count())
-    scored = base
-    for measure, rank_col in (("recency", "_r_rank"), ("frequency", "_f_rank"), ("monetary", "_m_rank")):
-        scored = global_rank(scored, [F.col(measure).asc(), F.col(customer).asc()], rank_col=rank_col)
-    r = (F.lit(5) - quartile_of_rank(F.col("_r_rank"), n)).cast("int")
-    f = quartile_of_rank(F.col("_f_rank"), n)
-    m = quartile_of_rank(F.col("_m_rank"), n)
-    return (scored.select(customer, "last_date", F.col("frequency").cast("bigint"),
-                          F.col("monetary").cast("double"), "recency",
-                          r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
+    n = base.count()
+    r, f, m = (ranking.quartiles(base, measure, customer, n) for measure in ("recency", "frequency", "monetary"))
+    return (base.select(customer, "last_date", F.col("frequency").cast("bigint"),
+                        F.col("monetary").cast("double"), "recency",
+                        (F.lit(5) - r).cast("int").alias("r_score"), f.cast("int").alias("f_score"), m.cast("int").alias("m_score"))
             .withColumn("rfm_score", (F.col("r_score") * 100 + F.col("f_score") * 10
                                       + F.col("m_score")).cast("int")))
 

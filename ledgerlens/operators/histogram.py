@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import run_folder
+
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Exactly ``bins`` bins of width (hi - lo) / bins over the non-null values.
 
     Bin b covers [lo + (b-1) w, lo + b w); the maximum goes in the last bin and
     a constant column puts every value in bin 1.  Empty bins are rows with
-    count 0.  The bounds come from one aggregate, fetched as two numbers and
-    used as literals, so the counting pass is a plain grouped count.
+    count 0.  The values are stored, so that ``df`` is computed once for their bounds, fetched as
+    two numbers and used as literals, and for the grouped count.
     """
-    values = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    path = run_folder(df.sparkSession, "histogram_values")
+    df.select(value).where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).write.parquet(path)
+    values = df.sparkSession.read.parquet(path)
     bounds = values.agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi")).first()
     lo = F.lit(bounds["lo"]).cast("double")
     hi = F.lit(bounds["hi"]).cast("double")

@@ -16,11 +16,14 @@ def train_gbt(df: DataFrame, features: Sequence[str], target: str, **params) ->
     """Fit ``VectorAssembler -> GBTRegressor`` with MLlib's defaults unless overridden.
 
     Rows with a null feature or target are dropped first and the rows are
-    spread over every core: MLlib grows trees level by level with one pass
+    spread over every core if they lie in fewer partitions: MLlib grows trees level by level with one pass
     over the (binned, cached) rows per level, so training parallelism is the
     number of input partitions.
     """
-    clean = df.dropna(subset=[*features, target]).repartition(parallelism(df.sparkSession))
+    clean = df.dropna(subset=[*features, target])
+    cores = parallelism(df.sparkSession)
+    if clean.rdd.getNumPartitions() < cores:
+        clean = clean.repartition(cores)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=target, **params)
     return Pipeline(stages=[assembler, gbt]).fit(clean)

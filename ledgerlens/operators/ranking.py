@@ -90,6 +90,65 @@ def global_rank_and_count(df: DataFrame, order: Sequence[Column], rank_col: str
     return out.drop(*[c for c in out.columns if c.startswith("_lr_")]), n_rows
 
 
+# Rows of an interval that are few enough to be sorted on the driver.
+SELECT_AT_ONCE = 10_000
+SPLITTERS = 64
+
+
+def rows_at_ranks(df: DataFrame, order: Sequence[str], ranks: Sequence[int], n_rows: int) -> list[tuple]:
+    """The values of ``order`` in the rows at 1-based ``ranks``, without ranking the others.
+
+    ``order`` must be a total order (end it with a unique key) over a stored ``df``.  Rows picked by a
+    hash cut the order into intervals; counting the rows up to each cut shows which interval holds the rank, and
+    that is cut again until its rows can be sorted.  Each round reads ``df`` once and moves a few rows.
+    """
+    place = F.struct(*order)
+    types = [df.schema[c].dataType for c in order]
+
+    def up_to(row: tuple) -> Column:
+        return place <= F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(row, types, order)])
+
+    found = []
+    for rank in ranks:
+        low, high, below, upto = None, None, 0, n_rows  # rows after low, up to high; rows up to either
+        while True:
+            inside = df.select(*order)
+            inside = inside if low is None else inside.where(~up_to(low))
+            inside = inside if high is None else inside.where(up_to(high))
+            if upto - below <= SELECT_AT_ONCE:
+                rows = inside.orderBy(*order).limit(SELECT_AT_ONCE).collect()
+                found.append(tuple(rows[rank - below - 1]))
+                break
+            picked = inside.orderBy(F.xxhash64(F.lit(upto - below), *order)).limit(SPLITTERS)
+            cuts = [tuple(r) for r in picked.orderBy(*order).collect()]
+            counts = df.agg(*[F.count_if(up_to(c)).alias(f"_{i}") for i, c in enumerate(cuts)]).first()
+            for cut, count in zip(cuts, counts):
+                if count < rank:
+                    low, below = cut, count
+                else:
+                    high, upto = cut, count
+                    break
+    return found
+
+
+def quartiles(df: DataFrame, measure: str, key: str, n_rows: int) -> Column:
+    """Quartile 1-4 of each row's ascending rank on ``measure``, ties by ``key``, as :func:`quartile_of_rank` cuts them.
+
+    Only the last rows of the first three quartiles are looked for (:func:`rows_at_ranks`).
+    """
+    if n_rows <= 1:
+        return F.lit(1)
+    last = sorted({k * (n_rows - 1) // 4 + 1 for k in (1, 2, 3)})
+    ends = dict(zip(last, rows_at_ranks(df, [measure, key], last, n_rows)))
+    quartile = F.lit(1)
+    for k in (1, 2, 3):
+        value, name = ends[k * (n_rows - 1) // 4 + 1]
+        value, name = F.lit(value).cast(df.schema[measure].dataType), F.lit(name).cast(df.schema[key].dataType)
+        after = (F.col(measure) > value) | ((F.col(measure) == value) & (F.col(key) > name))
+        quartile = quartile + after.cast("int")
+    return quartile
+
+
 def quartile_of_rank(r: Column, n: Column) -> Column:
     """Quartile 1-4 cutting interpolated rank quartiles: max(1, ceil(4 (r-1)/(n-1))).
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import zero_if_missing
-from ledgerlens.operators import customers, histogram, inventory, kpis, ranking, slicing, timeseries
+from ledgerlens.operators import customers, histogram, inventory, kpis, ranking, slicing, summaries, timeseries
+from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import ORDER_LINES, read_table
 
 TS = "order_ts"
@@ -339,3 +340,30 @@ def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest and latest order date: the default range of the date filter."""
     df = order_lines(spark, base_dir)
     return df.agg(F.min(TS).cast("date").alias("min_date"), F.max(TS).cast("date").alias("max_date"))
+
+
+# --- Stored summaries ---------------------------------------------------------
+
+def revenue_series_refresh(spark: SparkSession, base_dir: str, since: str = "2024-12-01") -> DataFrame:
+    """Revenue per day, week, month, quarter, half-year and year after new uploads, with each bucket's value before them.
+
+    An upload is new when all of its rows were loaded from ``since`` on.  The earlier uploads' day sums are stored first;
+    the new ones add theirs, from the rows loaded since then alone.
+    """
+    lines = order_lines(spark, base_dir).select("upload_id", TS, VALUE, "loaded_at")
+    cutoff = F.lit(since).cast("timestamp_ntz")
+    earlier = lines.where(F.col("loaded_at") < cutoff).select("upload_id").distinct()
+    store = run_folder(spark, "day_sums")
+    summaries.day_sums(lines.join(earlier, "upload_id", "left_semi"), "upload_id", TS, VALUE).write.parquet(store)
+    before = summaries.read_day_sums(spark, store).select("upload_id").distinct().withColumn("known", F.lit(True))
+    before.write.parquet(store + "_before")
+    summaries.add_uploads(lines.where(F.col("loaded_at") >= cutoff), "upload_id", TS, VALUE, store)
+    sums = summaries.read_day_sums(spark, store).join(spark.read.parquet(store + "_before"), "upload_id", "left")
+    return summaries.series_changes(sums, F.col("known").isNull())
+
+
+def period_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct orders and customers of every range of months, per region and overall, from stored monthly sketches."""
+    path = run_folder(spark, "monthly_sketches")
+    summaries.monthly_sketches(order_lines(spark, base_dir), TS, REGION, {"orders": ORDER, "customers": CUSTOMER}).write.parquet(path)
+    return summaries.range_counts(spark.read.parquet(path), REGION, ["orders", "customers"])

@@ -62,8 +62,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return df
 
 
+# Rows that rule out types before all rows are tested for the others.
+FIRST_ROWS = 1000
+
+
 def _with_inferred_types(text: DataFrame, timestamp: str) -> DataFrame:
-    """Cast each text column to the first type that all its cells have, found in one aggregation."""
+    """Cast each text column to the first type that all its cells have.
+
+    The first rows leave few types to test, and none for most text; one aggregation over all rows tests those.
+    """
     whole = r"^[+-]?[0-9]+$"
 
     def typed(column: str) -> dict[str, Column]:
@@ -72,10 +79,16 @@ def _with_inferred_types(text: DataFrame, timestamp: str) -> DataFrame:
                 "double": to_number(cell), timestamp: F.when(cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), cell.try_cast(timestamp)),
                 "boolean": F.when(F.lower(cell).isin("true", "false"), cell.try_cast("boolean"))}
 
-    counts = text.agg(*[F.struct(F.count(f"`{c}`").alias("filled"), *[F.count(e).alias(t) for t, e in typed(c).items()]).alias(f"c{i}")
-                        for i, c in enumerate(text.columns)]).first()
-    columns = []
-    for c, found in zip(text.columns, counts):
-        fits = [t for t in typed(c) if found["filled"] and found[t] == found["filled"]]
-        columns.append((typed(c)[fits[0]] if fits else F.col(f"`{c}`")).alias(c))
-    return text.select(*columns)
+    def fitting(rows: DataFrame, types: dict[str, list[str]]) -> dict[str, tuple[bool, list[str]]]:
+        """Per column whether any cell is filled, and which of its ``types`` all filled cells have."""
+        tested = [c for c in types if types[c]]
+        if not tested:
+            return {}
+        counts = rows.agg(*[F.struct(F.count(f"`{c}`").alias("filled"), *[F.count(typed(c)[t]).alias(t) for t in types[c]]).alias(f"c{i}")
+                            for i, c in enumerate(tested)]).first()
+        return {c: (n["filled"] > 0, [t for t in types[c] if n[t] == n["filled"]]) for c, n in zip(tested, counts)}
+
+    possible = fitting(text.limit(FIRST_ROWS), {c: list(typed(c)) for c in text.columns})
+    found = fitting(text, {c: types for c, (_, types) in possible.items()})
+    return text.select(*[(typed(c)[found[c][1][0]] if c in found and found[c][0] and found[c][1] else F.col(f"`{c}`")).alias(c)
+                         for c in text.columns])

@@ -1,5 +1,7 @@
 """Global ranks and quartile cuts, independent of partitioning."""
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,3 +108,16 @@ def test_grouped_pareto_matches_plain_python(spark, values, n, parts):
     for a, b in zip(got, expected):
         assert a[:5] == b[:5]
         assert (a[5] is None and b[5] is None) or abs(a[5] - b[5]) < 1e-9
+
+
+@pytest.mark.parametrize("at_once", [3, 50, 10_000])
+def test_quartiles_without_ranking_equal_those_of_ranks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ranking, "SELECT_AT_ONCE", at_once)
+    monkeypatch.setattr(ranking, "SPLITTERS", 5)
+    # Made up: nearly all values are tied, so the keys decide.
+    for n in (1, 2, 3, 5, 6, 101):
+        rows = [(f"k{i * 37 % n:03d}", float(i % 17 == 0) + (i == 5)) for i in range(n)]
+        df = spark.createDataFrame(rows, "k string, v double").repartition(3).checkpoint()
+        got = {r.k: r.q for r in df.select("k", ranking.quartiles(df, "v", "k", n).alias("q")).collect()}
+        for rank, (k, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), 1):
+            assert got[k] == (max(1, math.ceil(4 * (rank - 1) / (n - 1))) if n > 1 else 1)
