@@ -16,13 +16,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import calendar as cal
+from ledgerlens.functions.values import value_sum
 from ledgerlens.operators import forecast_models as fm
+from ledgerlens.operators import timeseries
 from ledgerlens.session import parallelism, run_folder
 
 SERIES_KEY = "_series"
@@ -93,6 +97,49 @@ def forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon: int = 6
     return arima_forecast(series, keys, freq, horizon)
 
 
+class ForecastRequest(NamedTuple):
+    """``horizon`` further buckets of ``freq`` for each member of the column ``per``, or for all rows together without one."""
+
+    per: str | None
+    freq: str
+    horizon: int
+    engine: str = "auto"
+
+
+def requested_forecasts(df: DataFrame, ts: str, value: str, requests: Sequence[ForecastRequest]) -> DataFrame:
+    """Answers to all ``requests``, numbered from 1, from one pass over the rows.
+
+    The pass adds up the buckets of every request; they are stored, and each request is fitted from its own.  Returns
+    ``request``, ``member`` ('all' without a column), ``ds``, ``engine``, ``yhat``, ``yhat_lower``, ``yhat_upper`` and ``status``: 'ok',
+    'too_short' for series of fewer than two buckets, or 'failed'; the last two have no values.  ARIMA gives no bounds.
+    """
+    spark = df.sparkSession
+    wanted = F.array(*[
+        F.struct(F.lit(number).alias("request"), (F.col(r.per).cast("string") if r.per else F.lit("all")).alias("member"),
+                 cal.period_start(ts, r.freq).alias("ds")) for number, r in enumerate(requests, 1)])
+    path = run_folder(spark, "requested_series")
+    (df.where(F.col(ts).isNotNull()).select(F.col(value).alias("value"), F.inline(wanted)).where("member IS NOT NULL")
+     .groupBy("request", "member", "ds").agg(value_sum("value").alias("y")).write.partitionBy("request").parquet(path))
+    stored = spark.read.schema("member string, ds date, y double, request int").parquet(path)
+
+    answers = None
+    for number, r in enumerate(requests, 1):
+        sums = stored.where(F.col("request") == number).drop("request")
+        fits = forecast(timeseries.fill_calendar(sums, ["member"], cal.STEP[r.freq]), ["member"], r.freq, r.horizon, r.engine)
+        if r.engine == "additive":
+            fits = fits.where("is_future").drop("is_future")
+        else:
+            fits = fits.withColumns({bound: F.lit(None).cast("double") for bound in ("yhat_lower", "yhat_upper")})
+        short = sums.groupBy("member").agg((F.min("ds") == F.max("ds")).alias("short"))
+        asked = timeseries.future_buckets(sums, ["member"], r.freq, r.horizon).join(short, "member")
+        status = F.when(F.col("short"), "too_short").when((F.col("status") == "ok") & F.col("yhat").isNotNull(), "ok").otherwise("failed")
+        answer = asked.join(fits, ["member", "ds"], "left").withColumn("status", status).select(
+            F.lit(number).alias("request"), "member", "ds", F.lit("arima" if r.engine == "auto" else r.engine).alias("engine"),
+            *[F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")], "status")
+        answers = answer if answers is None else answers.unionByName(answer)
+    return answers
+
+
 def held_out_forecasts(series: DataFrame, key: str, freq: str = "MS", horizon: int = 6) -> DataFrame:
     """Both models' forecasts of the last ``horizon`` buckets of each series, from the buckets before.
 

@@ -10,11 +10,12 @@ recent demand is a scalar subquery computed once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.values import round_half_even, value_sum
+from ledgerlens.functions.values import exact_sum, round_half_even, value_sum
 
 
 @dataclass(frozen=True)
@@ -112,3 +113,41 @@ def sku_health(recent: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_skus"),
         F.count_if(F.col("recent_qty") == 0).alias("dead_skus"),
     ).withColumn("active_skus", F.col("total_skus") - F.col("dead_skus"))
+
+
+def policy_backtest(policy: DataFrame, df: DataFrame, ts: str, product: str, quantity: str, first: date, last: date,
+                    lead_days: int = 7) -> DataFrame:
+    """How each product of ``policy`` would have fared from ``first`` to ``last`` with its ``eoq`` and ``rop``, in whole units.
+
+    Stock starts at both together.  Each day what was ordered ``lead_days`` (1 or more) before arrives, the day's quantity is sold
+    as far as stock goes and the rest is lost; once stock and open orders are at most ``rop``, ``eoq`` units are ordered.  Days
+    with a negative quantity sell nothing.  A product is one row with an array of its days, which are gone through in order.
+    """
+    day = F.col(ts).cast("date")
+    sold = (df.where(F.col(product).isNotNull() & day.between(F.lit(first), F.lit(last))).groupBy(product, day.alias("day"))
+            .agg(F.ceil(exact_sum(quantity)).cast("bigint").alias("units")).where("units > 0")
+            .groupBy(product).agg(F.map_from_entries(F.collect_list(F.struct("day", "units"))).alias("sold")))
+    days = F.sequence(F.lit(first), F.lit(last))
+    units = F.transform(days, lambda d: F.coalesce(F.try_element_at("sold", d), F.lit(0).cast("bigint")))
+    whole = policy.select(product, F.ceil("eoq").cast("bigint").alias("eoq"), F.ceil("rop").cast("bigint").alias("rop"))
+    zero = F.lit(0).cast("bigint")
+    start = F.struct((F.col("eoq") + F.col("rop")).alias("stock"), F.array_repeat(zero, lead_days).alias("coming"),
+                     zero.alias("lost"), zero.alias("orders"), zero.alias("stockouts"))
+
+    def next_day(state: Column, demand: Column) -> Column:
+        available = state["stock"] + state["coming"][0]
+        stock = F.greatest(available - demand, zero)
+        missing = F.greatest(demand - available, zero)
+        open_units = F.aggregate(F.slice(state["coming"], 2, lead_days), zero, lambda a, b: a + b)
+        orders = stock + open_units <= F.col("rop")
+        return F.struct(stock.alias("stock"),
+                        F.concat(F.slice(state["coming"], 2, lead_days), F.array(F.when(orders, F.col("eoq")).otherwise(zero))).alias("coming"),
+                        (state["lost"] + missing).alias("lost"), (state["orders"] + orders.cast("bigint")).alias("orders"),
+                        (state["stockouts"] + (missing > 0).cast("bigint")).alias("stockouts"))
+
+    demand = F.aggregate("units", zero, lambda a, b: a + b)
+    run = (whole.join(sold, product, "left").withColumn("units", units)
+           .select(product, "eoq", "rop", demand.alias("demand"), F.aggregate("units", start, next_day).alias("end")))
+    return run.select(product, "eoq", "rop", "demand", F.col("end.lost").alias("lost"), F.col("end.orders").alias("orders_placed"),
+                      F.col("end.stockouts").alias("stockout_days"), F.col("end.stock").alias("end_stock"),
+                      F.when(F.col("demand") > 0, 1 - F.col("end.lost") / F.col("demand")).alias("fill_rate"))

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import nan_as_null
-from ledgerlens.operators import forecasting, ml, timeseries
-from ledgerlens.plans.orders import QTY, REGION, SKU, TS, VALUE, dated, lag_features, order_lines
+from ledgerlens.operators import demand_model, forecasting, ml, timeseries
+from ledgerlens.operators.forecasting import ForecastRequest
+from ledgerlens.plans.orders import CATEGORY, QTY, REGION, SKU, TS, VALUE, dated, lag_features, order_lines
 from ledgerlens.session import run_folder
 
 HORIZON = 6
 # Batch report grains: (frequency, periods ahead), yearly seasonality only.
 REPORT_GRAINS = {"month": ("M", 3), "quarter": ("Q", 4), "half_year": ("6M", 2), "year": ("Y", 3)}
+# What the planners ask for each time: grouping, frequency, periods ahead and model.
+STANDING_REQUESTS = [ForecastRequest(None, "D", 30, "additive"), ForecastRequest(REGION, "W", 12, "arima"),
+                     ForecastRequest(CATEGORY, "MS", 6, "auto"), ForecastRequest(SKU, "QS", 4, "arima"),
+                     ForecastRequest(None, "YS", 2, "additive")]
 
 
 def forecast_arima(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,6 +69,24 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
     return compared
 
 
+def requested_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The standing requests for value forecasts, answered together."""
+    return forecasting.requested_forecasts(order_lines(spark, base_dir), TS, VALUE, STANDING_REQUESTS)
+
+
+def sku_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One model of all skus' weekly quantities, measured on the last four weeks, which it has not seen.
+
+    That model is saved, and the four weeks to come are written as forecast by a second one trained on all weeks.
+    """
+    weeks, latest = demand_model.weekly_history(dated(spark, base_dir), TS, SKU, QTY)
+    model = demand_model.train(weeks, demand_model.HELD_OUT)
+    model.write().save(run_folder(spark, "sku_demand_model"))
+    to_come = demand_model.forecast(demand_model.train(weeks, 0), weeks, SKU, latest, 0)
+    to_come.select(SKU, "ds", "yhat").write.parquet(run_folder(spark, "sku_demand_to_come"))
+    return demand_model.forecast(model, weeks, SKU, latest, demand_model.HELD_OUT)
+
+
 def stack_grains(months: DataFrame) -> DataFrame:
     """The report's four period-end series from one table of month sums, stacked with a grain column."""
     parts = [timeseries.rebucket_months(months, freq).withColumn("grain", F.lit(grain))

@@ -26,6 +26,7 @@ VALUE = "sales"
 PROFIT = "profit"
 SKU = "sku"
 REGION = "region"
+CATEGORY = "category"
 CUSTOMER = "customer_ref"
 QTY = "quantity"
 ORDER = "order_ref"

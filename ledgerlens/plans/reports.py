@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,14 @@ def inventory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered
 
 
+def inventory_policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order quantities and reorder points known at the end of 2023, tried on the demand of each day of 2024."""
+    lines = order_lines(spark, base_dir)
+    first = date(2024, 1, 1)
+    policy = inventory.inventory_policy(lines.where(F.col(TS) < F.lit(first)), TS, SKU, QTY)
+    return inventory.policy_backtest(policy, lines, TS, SKU, QTY, first, date(2024, 12, 31))
+
+
 def dead_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skus with no net quantity in the last six months, exported as CSV, with SKU health written."""
     recent = inventory.recent_demand(dated(spark, base_dir), TS, SKU, QTY, months=6)
