@@ -72,10 +72,14 @@ def additive_forecast(series: DataFrame, keys: Sequence[str], freq: str, horizon
 
 
 def multi_grain_forecast(series: DataFrame, grain: str, plans: dict[str, tuple[str, int]],
-                         yearly: bool | None = True, weekly: bool | None = False) -> DataFrame:
-    """Additive forecasts of several grains at once: ``series`` is (grain, ds, y)
+                         yearly: bool | None = True, weekly: bool | None = False, keys: Sequence[str] = ()) -> DataFrame:
+    """Additive forecasts of several grains at once: ``series`` is (*keys, grain, ds, y)
     and ``plans`` maps each grain to (frequency, horizon).  A grain with fewer
     than two buckets gives one 'too_short' row with NULL ds."""
+    if keys:
+        return _fit_series(series, [*keys, grain], lambda names: fm.per_series(
+            fm.additive_group(names, plans, yearly, weekly, plan_key=grain, short_row=True), names),
+            "ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double, status string")
     schema = (f"`{grain}` string, ds date, is_future boolean, yhat double, yhat_lower double, "
               "yhat_upper double, status string")
     fn = fm.additive_group([grain], plans, yearly, weekly, plan_key=grain, short_row=True)

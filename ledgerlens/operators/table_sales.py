@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import cells
-from ledgerlens.operators.upload_report import named_for
+from ledgerlens.operators.upload_report import LABELS, MEASURES, named_for, revenue_and_profit
 
 MONTH_LAYOUT = r"^[0-9]{4}-[0-9]{2}$"
 # Thousands in groups of three: 1,200 or 12,345,678.90.
@@ -22,11 +22,11 @@ N_LAYOUTS = len(cells.FORMAT_NAMES) + 1
 
 
 def parse_date(cell: Column, layout: int) -> Column:
-    """The cell's day under one of the upload date layouts, or as a month, the last layout."""
+    """The cell's time under one of the upload date layouts, or as a month, the last layout."""
     if layout < len(cells.FORMAT_NAMES):
-        return cells.parse_with_format(cell, cells.FORMAT_NAMES[layout]).cast("date")
+        return cells.parse_with_format(cell, cells.FORMAT_NAMES[layout])
     month = F.trim(cell)
-    return F.when(month.rlike(MONTH_LAYOUT), F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd"))
+    return F.when(month.rlike(MONTH_LAYOUT), F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz"))
 
 
 def to_number(cell: Column) -> Column:
@@ -60,8 +60,25 @@ def _date_column(header: Column, data: Column, threshold: float) -> Column:
 def table_columns(tables: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Each table of ``upload_id`` and ``rows`` with the places of its columns by role, NULL where it has none."""
     header, data = F.col("rows")[0], F.slice("rows", 2, F.size("rows"))
-    places = {role: F.get(_places(header, role), F.lit(0)).alias(role) for role in ("revenue", "price", "quantity", "product", "region")}
-    return tables.select("upload_id", data.alias("data"), _date_column(header, data, threshold).alias("date"), *places.values())
+    places = {role: _places(header, role) for role in MEASURES + LABELS if role not in ("date", "profit")}
+    places["profit"] = F.array_compact(F.transform(header, lambda name, i: F.when(F.lower(name) == "profit", i)))
+    return tables.select("upload_id", data.alias("data"), _date_column(header, data, threshold).alias("date"),
+                         *[F.get(place, F.lit(0)).alias(role) for role, place in places.items()])
+
+
+def _order_time(row: Column) -> Column:
+    layout = F.col("date.layout")
+    return F.coalesce(*[F.when(layout == k, parse_date(F.get(row, F.col("date.at")), k)) for k in range(N_LAYOUTS)])
+
+
+def report_lines(columns: DataFrame) -> DataFrame:
+    """One row per data row as :func:`upload_report.sales_lines` gives them for other files."""
+    rows = columns.select("*", F.explode("data").alias("row"))
+    roles = [r for r in MEASURES + LABELS if r != "date"]
+    records = rows.select("upload_id", _order_time(F.col("row")).alias("order_ts"), *[F.get("row", F.col(r)).alias(r) for r in roles],
+                          *[F.col(r).isNotNull().alias(f"has_{r}") for r in roles])
+    return revenue_and_profit(records, lambda role: to_number(F.col(role))).select(
+        "upload_id", "order_ts", "product", "region", "customer", "revenue", "profit")
 
 
 def table_lines(columns: DataFrame) -> DataFrame:
@@ -75,8 +92,6 @@ def table_lines(columns: DataFrame) -> DataFrame:
     def cell(role: str) -> Column:
         return F.get(F.col("row"), F.col(role))
 
-    dated, layout = F.get(F.col("row"), F.col("date.at")), F.col("date.layout")
-    order_date = F.coalesce(*[F.when(layout == k, parse_date(dated, k)) for k in range(N_LAYOUTS)])
     revenue = F.when(F.col("revenue").isNotNull(), to_number(cell("revenue"))).otherwise(to_number(cell("price")) * to_number(cell("quantity")))
-    return rows.select("upload_id", order_date.alias("order_date"), cell("product").alias("product"), cell("region").alias("region"),
+    return rows.select("upload_id", _order_time(F.col("row")).cast("date").alias("order_date"), cell("product").alias("product"), cell("region").alias("region"),
                        revenue.alias("revenue"))

@@ -8,6 +8,8 @@ derived where no column has them.  Files are given as cells: ``upload_id``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ ROLE_TOKENS = {
     "customer": ["customer", "client"],
     "region": ["region", "state", "city", "country"],
 }
+MEASURES = ("revenue", "price", "quantity", "cost", "profit")
+LABELS = ("date", "product", "region", "customer")
 
 
 def named_for(role: str, name: str | Column = "column_name", more: tuple[str, ...] = ()) -> Column:
@@ -69,24 +73,31 @@ def role_cells(cells_df: DataFrame, columns: DataFrame, roles: list[str]) -> Dat
         *[F.first(f"{r}_at").isNotNull().alias(f"has_{r}") for r in roles])
 
 
-def sales_lines(cells_df: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per record with its product, region, revenue and profit.
+def revenue_and_profit(records: DataFrame, to_number: Callable[[str], Column] = cells.to_number) -> DataFrame:
+    """``records`` of :func:`role_cells` with the report's ``revenue`` and ``profit`` as numbers.
 
     Without a revenue column revenue is price x quantity, else 0; without a profit
     column profit is (price - cost) x quantity, else a fifth of revenue.  Cells
     that are no numbers count as 0, but as a quantity of 1 in the profit.
     """
-    records = role_cells(cells_df, columns, ["revenue", "price", "quantity", "cost", "product", "region", "profit"])
 
     def number(role: str, missing: float = 0.0) -> Column:
-        return F.coalesce(cells.to_number(role), F.lit(missing))
+        return F.coalesce(to_number(role), F.lit(missing))
 
     revenue = (F.when(F.col("has_revenue"), number("revenue"))
                .when(F.col("has_price") & F.col("has_quantity"), number("price") * number("quantity")).otherwise(0.0))
     profit = (F.when(F.col("has_profit"), number("profit"))
               .when(F.col("has_price") & F.col("has_cost"), (number("price") - number("cost")) * number("quantity", 1.0))
               .otherwise(revenue * 0.2))
-    return records.select("upload_id", "product", "region", revenue.alias("revenue"), profit.alias("profit"))
+    return records.withColumns({"revenue": revenue, "profit": profit})
+
+
+def sales_lines(cells_df: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per record: ``upload_id``, ``order_ts``, ``product``, ``region``, ``customer``, ``revenue`` and ``profit``."""
+    records = revenue_and_profit(role_cells(cells_df, columns, list(MEASURES + LABELS)))
+    layouts = columns.select("upload_id", F.col("date.format_index").alias("format_index"))
+    parsed = cells.parse_with_chosen_format("date", F.col("format_index"))
+    return records.join(layouts, "upload_id").select("upload_id", parsed.alias("order_ts"), "product", "region", "customer", "revenue", "profit")
 
 
 def dated_lines(cells_df: DataFrame, columns: DataFrame) -> DataFrame:

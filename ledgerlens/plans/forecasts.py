@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +89,9 @@ def sku_demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand_model.forecast(model, weeks, SKU, latest, demand_model.HELD_OUT)
 
 
-def stack_grains(months: DataFrame) -> DataFrame:
+def stack_grains(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The report's four period-end series from one table of month sums, stacked with a grain column."""
-    parts = [timeseries.rebucket_months(months, freq).withColumn("grain", F.lit(grain))
+    parts = [timeseries.rebucket_months(months, freq, keys).withColumn("grain", F.lit(grain))
              for grain, (freq, _) in REPORT_GRAINS.items()]
     out = parts[0]
     for p in parts[1:]:

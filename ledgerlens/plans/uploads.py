@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import cells
 from ledgerlens.functions.values import nan_as_null
-from ledgerlens.operators import profiling, table_sales, timeseries, upload_report, uploads
+from ledgerlens.operators import forecasting, full_report, profiling, table_sales, timeseries, upload_report, uploads
+from ledgerlens.plans.forecasts import REPORT_GRAINS, stack_grains
 from ledgerlens.session import run_folder, stable_folder
 from ledgerlens.sources import csv_bytes, landing, pdf_tables
 from ledgerlens.sources.tables import ORDER_LINES, PDF_PAGES, UPLOAD_FILES, UPLOAD_ROWS, read_table, table_path
@@ -265,6 +266,29 @@ def pdf_table_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.resample(table_sales.table_lines(tables.where("date IS NOT NULL")), "order_date", "revenue", "MS", keys=KEY)
 
 
+# --- One report over whatever was uploaded ------------------------------------
+
+def upload_full_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals, products, regions, daily revenue and customer scores of every uploaded CSV and PDF file, one row per number.
+
+    Each file's month, quarter, half-year and year forecasts are written as a table, with a status where a series is too short or its fit fails.
+    """
+    parsed, columns = csv_file_columns(upload_files(spark, base_dir))
+    tables, _ = pdf_sales(spark, base_dir)
+    csv, pdf = F.lit("csv").alias("source"), F.lit("pdf").alias("source")
+    lines = upload_report.sales_lines(parsed, columns).select(csv, "*").unionByName(table_sales.report_lines(tables).select(pdf, "*"))
+    folder = run_folder(spark, "upload_full_report")
+    full_report.member_sums(lines).write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+
+    months = (full_report.daily_revenue(sums).groupBy(*full_report.FILE, F.trunc("ds", "month").alias("ds"))
+              .agg(F.sum("y").alias("y")))
+    forecasting.multi_grain_forecast(stack_grains(months, full_report.FILE), "grain", REPORT_GRAINS, keys=full_report.FILE) \
+        .write.parquet(f"{folder}/forecasts")
+    files = columns.select(csv, "upload_id").unionByName(tables.select(pdf, "upload_id"))
+    return full_report.report(files, sums)
+
+
 # --- One table of all sales ---------------------------------------------------
 
 CURATED = "source string, upload_id bigint, order_date date, product string, region string, revenue double"
