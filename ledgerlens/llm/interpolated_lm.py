@@ -5,7 +5,7 @@ frequent it is at all.  How much the first one counts depends on how often the w
 seen: its frequency falls into a bucket, and each bucket has a weight.  The weights come from
 expectation-maximisation over held-out documents, each scored with its own words deleted from the counts.
 
-Words are numbered by falling frequency.  Their counts then follow from their numbers by a table
+Words are told apart by 64-bit hashes and numbered by falling frequency.  Their counts then follow from their numbers by a table
 with one entry for each count that occurs, at most sqrt(2 N) for N tokens, which is all
 that tasks are sent.  Blocks of documents turn their words into numbers and send their
 word pairs, packed, to the task that counts the pair and adds up its part of each document's score.
@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,26 @@ EM_STEPS = 200
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes as the largest needs, compressed."""
+    """Whole numbers from 0 in as few bytes as the largest needs, all first bytes before all second ones, compressed."""
     small = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-    return bytes([small.itemsize]) + pa.compress(small.tobytes(), "zstd", asbytes=True)
+    planes = small.view(np.uint8).reshape(len(small), small.itemsize).T
+    return bytes([small.itemsize]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
-    raw = pa.decompress(data[1:], n * data[0], "zstd", asbytes=True) if n else b""
-    return np.frombuffer(raw, f"<u{data[0]}").astype(np.int64)
+    if not n:
+        return np.empty(0, np.int64)
+    planes = np.frombuffer(pa.decompress(data[1:], n * data[0], "zstd", asbytes=True), np.uint8).reshape(data[0], n)
+    return np.ascontiguousarray(planes.T).view(f"<u{data[0]}").ravel().astype(np.int64)
+
+
+def packed_steps(rising: np.ndarray) -> bytes:
+    """Rising numbers as the steps between them, which need fewer bytes."""
+    return packed(np.diff(rising, prepend=rising.dtype.type(0)))
+
+
+def unpacked_steps(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, n))
 
 
 class Counts(NamedTuple):
@@ -66,7 +79,7 @@ class Counts(NamedTuple):
 
 
 def read_blocks(docs: DataFrame, learns: Column) -> DataFrame:
-    """Blocks of documents as numbers into the block's own list of words.
+    """Blocks of documents as numbers into the block's own list of words, which holds their hashes in rising order.
 
     Held-out documents come first in a block, then the others that the model learns from, then the rest.
     ``seen`` counts each word in documents of the first two kinds.
@@ -87,40 +100,101 @@ def read_blocks(docs: DataFrame, learns: Column) -> DataFrame:
                 words.append(END)
                 tokens.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
             ends = np.cumsum([len(t) for t in tokens])
-            tokens = np.concatenate(tokens)
+            words = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+            order_of_words = np.argsort(words)
+            place = np.empty(len(words), np.int64)
+            place[order_of_words] = np.arange(len(words))
+            tokens = place[np.concatenate(tokens)]
             held_out, learning = int((kinds == 0).sum()), int((kinds < 2).sum())
             seen = np.bincount(tokens[:ends[learning - 1] if learning else 0], minlength=len(number))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(task << 32) + k], pa.int64()), pa.array([held_out], pa.int32()), pa.array([learning], pa.int32()),
                  pa.array([batch.column("doc_id").take(pa.array(order)).to_pylist()], pa.list_(pa.int64())),
                  pa.array([ends], pa.list_(pa.int64())), pa.array([packed(tokens)], pa.binary()),
-                 pa.array([list(number)], pa.list_(pa.binary())), pa.array([seen], pa.list_(pa.int64()))],
-                ["block", "held_out", "learning", "doc_ids", "ends", "tokens", "words", "seen"])
+                 pa.array([len(words)], pa.int32()), pa.array([packed_steps(words[order_of_words])], pa.binary()),
+                 pa.array([packed(seen)], pa.binary())],
+                ["block", "held_out", "learning", "doc_ids", "ends", "tokens", "n_words", "words", "seen"])
 
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_SHARE)) == 0
     kind = F.when(~F.coalesce(learns, F.lit(False)), 2).when(held_out, 0).otherwise(1)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), kind.alias("kind"), text_or_empty().alias("text"))
     return rows.mapInArrow(read, "block bigint, held_out int, learning int, doc_ids array<bigint>, ends array<bigint>, "
-                                 "tokens binary, words array<binary>, seen array<bigint>")
+                                 "tokens binary, n_words int, words binary, seen binary")
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+
+
+def deal_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """Every block's words cut into ``parts`` by ranges of their hashes, one row for each block and part."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            words = unpacked_steps(row["words"], row["n_words"]).view(np.uint64)
+            found, starts = np.unique(((words >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), return_index=True)
+            cut = [np.split(v, starts[1:]) for v in (words, unpacked(row["seen"], row["n_words"]))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.astype(np.int32)), pa.array([row["block"]] * len(found), pa.int64()),
+                 pa.array([len(w) for w in cut[0]], pa.int32()), pa.array([packed_steps(w) for w in cut[0]], pa.binary()),
+                 pa.array([packed(v) for v in cut[1]], pa.binary())], ["part", "block", "n", "words", "seen"])
+
+    return blocks.select("block", "n_words", "words", "seen").mapInArrow(deal, "part int, block bigint, n int, words binary, seen binary")
+
+
+def count_words(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """How often the model has seen each different word of a part, and which of them each entry of ``rows`` is."""
+    words = np.concatenate([unpacked_steps(r["words"], r["n"]).view(np.uint64) for r in rows])
+    _, same = np.unique(words, return_inverse=True)
+    return np.bincount(same, np.concatenate([unpacked(r["seen"], r["n"]) for r in rows])).astype(np.int64), same
 
 
 def number_words(blocks: DataFrame) -> tuple[DataFrame, Counts]:
     """Every block's words as numbers by falling frequency, and the table of their counts.
 
-    Words are told apart by a 64-bit hash, which takes less room in the shuffles than they do.
+    Words with the same count are numbered by part, so a part numbers its own words once it knows where
+    its share of each count starts.
     """
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "w")) \
-        .select("block", "place", F.xxhash64("w.words").alias("word"), F.col("w.seen").alias("seen"))
-    totals = words.groupBy("word").agg(F.sum("seen").alias("n"))
-    ranked = global_rank(totals, [F.col("n").desc(), F.col("word").asc()], rank_col="number")
-    runs = sorted(ranked.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
-    count = np.array([r.n for r in runs], np.int64)
-    sizes = np.array([r.words for r in runs], np.int64)
+    entries = blocks.agg(F.sum("n_words")).first()[0]
+    parts = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), entries // PAIRS_AT_ONCE)
+    dealt = deal_words(blocks, parts)
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(rows_of(batches), lambda r: r["part"]):
+            count, words = np.unique(count_words(list(rows))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(count), part, np.int32)), pa.array(count), pa.array(words)],
+                                             ["part", "count", "words"])
+
+    shared = saved(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(shares, "part int, count bigint, words bigint"),
+                   "word_counts")
+    runs = sorted(shared.groupBy("count").agg(F.sum("words").alias("words")).collect(), reverse=True)
+    count = np.array([r[0] for r in runs], np.int64)
+    sizes = np.array([r[1] for r in runs], np.int64)
     counts = Counts(1 + np.cumsum(sizes) - sizes, count, int((count * sizes).sum()), int(sizes[count > 0].sum()))
-    # A block's words are bounded by its size.
-    numbers = (words.join(ranked.select("word", "number"), "word").groupBy("block")
-               .agg(F.sort_array(F.collect_list(F.struct("place", "number")))["number"].alias("numbers")))
-    return numbers, counts
+
+    ranked = global_rank(shared, [F.col("count").desc(), F.col("part").asc()], running={"upto": "words"})
+    starts = ranked.groupBy("part").agg(F.sort_array(F.collect_list(
+        F.struct((-F.col("count")).alias("falling"), (F.col("upto") - F.col("words") + 1).alias("start"))))["start"].alias("starts"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches), lambda r: r["part"]):
+            first, *rows = rows
+            seen, same = count_words(rows)
+            _, sizes = np.unique(-seen, return_counts=True)
+            numbers = np.empty(len(seen), np.int64)
+            numbers[np.argsort(-seen, kind="stable")] = \
+                np.repeat(np.array(first["starts"]) - np.cumsum(sizes) + sizes, sizes) + np.arange(len(seen))
+            own = np.split(numbers[same], np.cumsum([r["n"] for r in rows])[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["block"] for r in rows], pa.int64()), pa.array([r["part"] for r in rows], pa.int32()),
+                 pa.array([r["n"] for r in rows], pa.int32()), pa.array([packed(n) for n in own], pa.binary())],
+                ["block", "part", "n", "numbers"])
+
+    # Each part's starts come before its words.
+    both = dealt.unionByName(starts.withColumn("block", F.lit(-1).cast("bigint")), allowMissingColumns=True)
+    numbered = both.repartition("part").sortWithinPartitions("part", "block").mapInArrow(
+        number, "block bigint, part int, n int, numbers binary")
+    return numbered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "numbers"))).alias("numbers")), counts
 
 
 def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
@@ -136,11 +210,12 @@ def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
-                ends, numbers = row["ends"].values.to_numpy(), row["numbers"].values.to_numpy()
+                ends = row["ends"].values.to_numpy()
+                numbers = np.concatenate([unpacked(r["numbers"], r["n"]) for r in row["numbers"].as_py()])
                 words = unpacked(row["tokens"].as_py(), int(ends[-1]))
                 held_out = row["held_out"].as_py()
                 doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                before = np.concatenate([[0], words[:-1]])  # the last document's end precedes a first word
+                before = np.roll(words, 1)  # a document's end precedes the next one's first word, and the last end the first
                 # Words are in document order, and stay so among equal pairs.
                 pairs = before * len(numbers) + words
                 order = np.argsort(pairs, kind="stable")
@@ -157,7 +232,7 @@ def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
                 mixed = values[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + values[1].astype(np.uint64)
                 mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
                 part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
+                order = np.lexsort((values[0], part))
                 found, starts = np.unique(part[order], return_index=True)
                 cuts = np.split(order, starts[1:])
                 size = len(found)
@@ -165,7 +240,8 @@ def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
                     [pa.array(found, pa.int32()), pa.array([row["block"].as_py()] * size, pa.int64()),
                      pa.array([held_out] * size, pa.int32()), pa.array([row["learning"].as_py()] * size, pa.int32()),
                      pa.array([len(c) for c in cuts], pa.int32()),
-                     *[pa.array([packed(v[c]) for c in cuts], pa.binary()) for v in values]],
+                     pa.array([packed_steps(values[0][c]) for c in cuts], pa.binary()),
+                     *[pa.array([packed(v[c]) for c in cuts], pa.binary()) for v in values[1:]]],
                     ["part", "block", "held_out", "learning", "n", *columns])
 
     return blocks.select("block", "held_out", "learning", "ends", "tokens", "numbers").mapInArrow(
@@ -174,11 +250,10 @@ def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
 
 def counted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], dict[str, np.ndarray]]]:
     """The rows of each part with their pairs side by side, and ``together``: how often the model has seen each pair."""
-    rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
-    for _, some in groupby(rows, lambda r: r["part"]):
+    for _, some in groupby(rows_of(batches), lambda r: r["part"]):
         some = list(some)
-        values = {c: np.concatenate([unpacked(r[c], r["n"]) for r in some])
-                  for c in ("before", "word", "doc", "times", "own_before", "own_word")}
+        values = {c: np.concatenate([unpacked(r[c], r["n"]) for r in some]) for c in ("word", "doc", "times", "own_before", "own_word")}
+        values["before"] = np.concatenate([unpacked_steps(r["before"], r["n"]) for r in some])
         sizes = [r["n"] for r in some]
         order = np.lexsort((values["word"], values["before"]))
         change = (np.diff(values["word"][order]) != 0) | (np.diff(values["before"][order]) != 0)
