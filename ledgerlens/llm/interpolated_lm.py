@@ -311,15 +311,15 @@ def learn_weights(held_out: list[tuple[int, int, int]]) -> list[float]:
     return [0.0, *weights[2:]]
 
 
-def score_pairs(pairs: DataFrame, counts: Counts, weights: np.ndarray) -> DataFrame:
-    """What each part's pairs add to the sums of each block's documents."""
+def score_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
+    """What each part's pairs add to the sums of each block's documents; each row of ``pairs`` carries the ``weights``."""
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, v in counted_parts(batches):
             before, word = counts.of(v["before"]), counts.of(v["word"])
             base = counts.frequency(word)
-            weight = weights[bucket_of(before)]
+            weight = np.array(rows[0]["weights"])[bucket_of(before)]
             mixed = weight * v["together"] / np.maximum(before, 1) + (1 - weight) * base
             added = [v["times"], v["times"] * (word > 0), v["times"] * np.log10(base), v["times"] * np.log10(mixed)]
             cuts = np.cumsum([r["n"] for r in rows])[:-1]
@@ -350,10 +350,12 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
         return spark.createDataFrame([], "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     numbers, counts = number_words(blocks)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), counts.n_tokens // PAIRS_AT_ONCE)
-    # Stored as dealt, whole parts to a task, since the weights and the scores both need the pairs.
-    dealt = word_pairs(blocks.join(numbers, "block"), parts).repartition("part").sortWithinPartitions("part", "block").checkpoint()
-    weights = learn_weights([tuple(r) for r in held_out_counts(dealt, counts).collect()])
-    scores = score_pairs(dealt, counts, np.array(weights))
+    # The weights and the scores both need the pairs. As a subquery of the scores, the weights are learned from the same shuffle.
+    dealt = word_pairs(blocks.join(numbers, "block"), parts).repartition("part")
+    ordered = dealt.sortWithinPartitions("part", "block")
+    learned = F.udf(lambda held_out: learn_weights([tuple(r) for r in held_out]), "array<double>")
+    weights = held_out_counts(ordered, counts).agg(learned(F.sort_array(F.collect_list(F.struct("bucket", "gain", "n")))))
+    scores = score_pairs(ordered.withColumn("weights", weights.scalar()), counts)
     sums = ["n_tokens", "n_known", "base_score", "score"]
     per_block = scores.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "docs", *sums))).alias("added"))
 
