@@ -197,12 +197,13 @@ def number_words(blocks: DataFrame) -> tuple[DataFrame, Counts]:
     return numbered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "numbers"))).alias("numbers")), counts
 
 
-def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
+def word_pairs(blocks: DataFrame, counts: Counts, parts: int) -> DataFrame:
     """The word pairs of every document, dealt to ``parts`` by the pair.
 
     A row holds the pairs of one block and part: ``before`` and ``word``, the document's place in the
     block, and how often it has the pair.  ``own_before`` and ``own_word`` say how
-    often a held-out document has either word, and are 0 for others.
+    often a held-out document has either word, and are 0 for others.  What needs no pairs, ``n_known`` and
+    ``base_score`` of all its documents, comes with the first row of a block.
     """
     columns = ["before", "word", "doc", "times", "own_before", "own_word"]
 
@@ -236,16 +237,21 @@ def word_pairs(blocks: DataFrame, parts: int) -> DataFrame:
                 found, starts = np.unique(part[order], return_index=True)
                 cuts = np.split(order, starts[1:])
                 size = len(found)
+                seen = counts.of(numbers)
+                known, base = (np.bincount(doc, v[words], len(ends)) for v in (seen > 0, np.log10(counts.frequency(seen))))
+                others = [None] * (size - 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found, pa.int32()), pa.array([row["block"].as_py()] * size, pa.int64()),
                      pa.array([held_out] * size, pa.int32()), pa.array([row["learning"].as_py()] * size, pa.int32()),
-                     pa.array([len(c) for c in cuts], pa.int32()),
+                     pa.array([len(c) for c in cuts], pa.int32()), pa.array([known.astype(np.int64), *others], pa.list_(pa.int64())),
+                     pa.array([base, *others], pa.list_(pa.float64())),
                      pa.array([packed_steps(values[0][c]) for c in cuts], pa.binary()),
                      *[pa.array([packed(v[c]) for c in cuts], pa.binary()) for v in values[1:]]],
-                    ["part", "block", "held_out", "learning", "n", *columns])
+                    ["part", "block", "held_out", "learning", "n", "n_known", "base_score", *columns])
 
     return blocks.select("block", "held_out", "learning", "ends", "tokens", "numbers").mapInArrow(
-        pair, "part int, block bigint, held_out int, learning int, n int, " + ", ".join(f"{c} binary" for c in columns))
+        pair, "part int, block bigint, held_out int, learning int, n int, n_known array<bigint>, base_score array<double>, "
+              + ", ".join(f"{c} binary" for c in columns))
 
 
 def counted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], dict[str, np.ndarray]]]:
@@ -312,27 +318,26 @@ def learn_weights(held_out: list[tuple[int, int, int]]) -> list[float]:
 
 
 def score_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
-    """What each part's pairs add to the sums of each block's documents; each row of ``pairs`` carries the ``weights``."""
-    sums = ["n_tokens", "n_known", "base_score", "score"]
+    """What each part's pairs add to the scores of each block's documents; each row of ``pairs`` carries the ``weights``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, v in counted_parts(batches):
-            before, word = counts.of(v["before"]), counts.of(v["word"])
-            base = counts.frequency(word)
+            before = counts.of(v["before"])
             weight = np.array(rows[0]["weights"])[bucket_of(before)]
-            mixed = weight * v["together"] / np.maximum(before, 1) + (1 - weight) * base
-            added = [v["times"], v["times"] * (word > 0), v["times"] * np.log10(base), v["times"] * np.log10(mixed)]
+            mixed = weight * v["together"] / np.maximum(before, 1) + (1 - weight) * counts.frequency(counts.of(v["word"]))
             cuts = np.cumsum([r["n"] for r in rows])[:-1]
-            out = []
-            for doc, *own in zip(np.split(v["doc"], cuts), *[np.split(a, cuts) for a in added]):
-                docs, at = np.unique(doc, return_inverse=True)
-                out.append([docs, *[np.bincount(at, a) for a in own]])
+            docs, sums = [], []
+            for doc, added in zip(np.split(v["doc"], cuts), np.split(v["times"] * np.log10(mixed), cuts)):
+                own, at = np.unique(doc, return_inverse=True)
+                docs.append(own)
+                sums.append(np.bincount(at, added))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r["block"] for r in rows], pa.int64()), pa.array([r["part"] for r in rows], pa.int32()),
-                 pa.array([o[0] for o in out], pa.list_(pa.int32())),
-                 *[pa.array([o[k] for o in out], pa.list_(pa.float64())) for k in range(1, 5)]], ["block", "part", "docs", *sums])
+                 pa.array([r["n_known"] for r in rows], pa.list_(pa.int64())), pa.array([r["base_score"] for r in rows], pa.list_(pa.float64())),
+                 pa.array(docs, pa.list_(pa.int32())), pa.array(sums, pa.list_(pa.float64()))],
+                ["block", "part", "n_known", "base_score", "docs", "score"])
 
-    return pairs.mapInArrow(score, "block bigint, part int, docs array<int>, " + ", ".join(f"{s} array<double>" for s in sums))
+    return pairs.mapInArrow(score, "block bigint, part int, n_known array<bigint>, base_score array<double>, docs array<int>, score array<double>")
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -351,23 +356,23 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     numbers, counts = number_words(blocks)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), counts.n_tokens // PAIRS_AT_ONCE)
     # The weights and the scores both need the pairs. As a subquery of the scores, the weights are learned from the same shuffle.
-    dealt = word_pairs(blocks.join(numbers, "block"), parts).repartition("part")
+    dealt = word_pairs(blocks.join(numbers, "block"), counts, parts).repartition("part")
     ordered = dealt.sortWithinPartitions("part", "block")
     learned = F.udf(lambda held_out: learn_weights([tuple(r) for r in held_out]), "array<double>")
     weights = held_out_counts(ordered, counts).agg(learned(F.sort_array(F.collect_list(F.struct("bucket", "gain", "n")))))
     scores = score_pairs(ordered.withColumn("weights", weights.scalar()), counts)
-    sums = ["n_tokens", "n_known", "base_score", "score"]
-    per_block = scores.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "docs", *sums))).alias("added"))
+    per_block = scores.groupBy("block").agg(
+        F.first("n_known", ignorenulls=True).alias("n_known"), F.first("base_score", ignorenulls=True).alias("base_score"),
+        F.sort_array(F.collect_list(F.struct("part", "docs", "score"))).alias("added"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, added = batch.column("doc_ids")[i].values, batch.column("added")[i].values
-                doc = added.field("docs").flatten().to_numpy()
-                total = [np.bincount(doc, added.field(s).flatten().to_numpy(), len(ids)) for s in sums]
+                ids, ends, known, base, added = (batch.column(c)[i].values for c in ("doc_ids", "ends", "n_known", "base_score", "added"))
+                score = np.bincount(added.field("docs").flatten().to_numpy(), added.field("score").flatten().to_numpy(), len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *[pa.array(t.astype(np.int64)) for t in total[:2]], pa.array(np.full(len(ids), counts.n_tokens)),
-                     *[pa.array(t) for t in total[2:]]], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    [ids, pa.array(np.diff(ends.to_numpy(), prepend=0)), known, pa.array(np.full(len(ids), counts.n_tokens)), base, pa.array(score)],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.select("block", "doc_ids").join(per_block, "block").select("doc_ids", "added").mapInArrow(
+    return blocks.select("block", "doc_ids", "ends").join(per_block, "block").drop("block").mapInArrow(
         add_up, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
