@@ -2,7 +2,7 @@
 
 A reply often repeats what it answers behind ``>`` marks, nested when that was a
 reply itself.  Quoted paragraphs are normalised and hashed and joined to the
-first message of the conversation that wrote them; one that was quoted in part is
+latest message before the reply that wrote them; one that was quoted in part is
 found by its sentences.  The links give the reply
 tree, and the messages come back in reply order without what they quote.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import saved, text_batches, text_or_empty
+from ledgerlens.operators.ranking import global_rank
 
 MARKS = re.compile(r"\s{0,3}((?:>[ \t]?)+)")
 # The line that mail programs put before a quotation.
@@ -72,12 +73,49 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["message", "role", "text", "written", "sentences", "quoted"])
 
 
+def latest_writers(passages: DataFrame, written: DataFrame) -> DataFrame:
+    """``passages`` with ``original``: the latest turn before their own ``turn`` that wrote the same ``hash``, or NULL.
+
+    ``written`` has a row for each ``conversation``, ``turn`` and ``hash`` that it wrote, repeats allowed.
+    """
+    key = ["conversation", "hash"]
+    spans = written.groupBy(key).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    seen = saved(passages.join(spans, key, "left"), "quote_links")
+    between = F.coalesce((F.col("first") < F.col("turn")) & (F.col("turn") <= F.col("last")), F.lit(False))
+    clear = seen.where(~between).withColumn("original", F.when(F.col("last") < F.col("turn"), F.col("last"))).drop("first", "last")
+    between = seen.where(between).drop("first", "last")
+    if between.isEmpty():
+        return clear
+    # In one order of all turns that wrote a passage or ask for it, the writer before an asking turn has the number of writers so far.
+    asking = between.select(*key, "turn").distinct().withColumn("writes", F.lit(0))
+    writing = written.join(asking.select(key).distinct(), key, "left_semi").where("turn IS NOT NULL").select(*key, "turn").distinct()
+    ranked = global_rank(asking.unionByName(writing.withColumn("writes", F.lit(1))), [F.col(c) for c in (*key, "turn", "writes")],
+                         running={"writers": "writes"})
+    before = ranked.where("writes = 0").select(*key, "turn", "writers").join(
+        ranked.where("writes = 1").select("writers", F.col("turn").alias("original")), "writers").drop("writers")
+    return clear.unionByName(between.join(saved(before, "quote_links"), [*key, "turn"]))
+
+
+def answered(found: DataFrame, written: DataFrame) -> DataFrame:
+    """The turn that each ``message`` answers, ``reply_to``, from the links of its first-level quotations.
+
+    Short paragraphs may have been written again since.  So when the links differ, the earliest
+    counts if that turn wrote all that is quoted, else the latest.
+    """
+    ends = saved(found.groupBy("message").agg(F.min("original").alias("earliest"), F.max("original").alias("latest")), "quote_links")
+    split = found.join(ends.where("earliest < latest"), "message").where("original > earliest")
+    elsewhere = split.join(written.withColumnRenamed("turn", "earliest"), ["conversation", "hash", "earliest"], "left_anti")
+    elsewhere = elsewhere.select("message").distinct().withColumn("several", F.lit(True))
+    return ends.join(elsewhere, "message", "left").select(
+        "message", F.when(F.col("several"), F.col("latest")).otherwise(F.col("earliest")).alias("reply_to"))
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """Link messages by what they quote; one row per row of ``messages``.
 
     ``messages`` has ``conv_id``, ``turn`` (its order in time), ``role`` and ``text``.  Returns ``conv_id``,
-    ``turn``, ``role``, ``reply_to`` (turn of the message that it quotes at the first level,
-    the latest if several), ``thread`` (turn of the message that began the exchange), ``depth``
+    ``turn``, ``role``, ``reply_to`` (turn of the latest earlier message that wrote what it quotes at the first level;
+    if no single one did, the latest that wrote a part), ``thread`` (turn of the message that began the exchange), ``depth``
     (replies in between), ``links`` (quoted paragraphs of any level found in earlier messages, whole or by a sentence)
     and ``text`` without quotations.  Sorted by conversation, thread, depth and
     turn, every message follows the one that it answers.
@@ -94,26 +132,23 @@ def reply_order(messages: DataFrame) -> DataFrame:
                    .withColumn("row", F.monotonically_increasing_id()), "quote_links")
     conversation = F.struct("message.conv_id").alias("conversation")
 
-    def originals(kind: str) -> DataFrame:
-        """The first message that wrote a paragraph or sentence; one row however often it is repeated."""
-        return saved(parsed.select(conversation, "message.turn", F.explode(kind).alias("hash"))
-                     .groupBy("conversation", "hash").agg(F.min("turn").alias("original")), "quote_links")
-
-    earlier = F.when(F.col("original") < F.col("message.turn"), F.col("original")).alias("original")
-    passages = parsed.select(conversation, "message", "row", F.posexplode("quoted").alias("place", "q"))
-    whole = saved(passages.select("conversation", "message", "row", "place", "q.level", "q.hash", "q.sentences")
-                  .join(originals("written"), ["conversation", "hash"], "left")
-                  .select("conversation", "message", "row", "place", "level", "sentences", earlier), "quote_links")
-    found = whole.where("original IS NOT NULL").select("message", "level", "original")
-    partly = whole.where("original IS NULL").drop("original")
+    def written(kind: str) -> DataFrame:
+        return parsed.select(conversation, "message.turn", F.explode(kind).alias("hash"))
+
+    passages = parsed.select(conversation, "message", "message.turn", "row", F.posexplode("quoted").alias("place", "q"))
+    whole = saved(latest_writers(passages.select("conversation", "message", "turn", "row", "place", "q.level", "q.hash", "q.sentences"),
+                                 written("written")), "quote_links")
+    found = whole.where("original IS NOT NULL").select("conversation", "message", "level", "hash", "original")
+    partly = whole.where("original IS NULL").drop("original", "hash")
     if not partly.isEmpty():
-        # Several sentences of one quoted paragraph are one link, to the latest of the messages that wrote them first.
-        sentences = partly.select("conversation", "message", "row", "place", "level", F.explode("sentences").alias("hash"))
+        # A quoted part of a paragraph is one link. Its writer wrote all the sentences, so it is no later than the latest writer of any.
+        sentences = latest_writers(partly.withColumn("hash", F.explode("sentences")).drop("sentences"), written("sentences"))
         found = found.unionByName(
-            sentences.join(originals("sentences"), ["conversation", "hash"]).where(F.col("original") < F.col("message.turn"))
-            .groupBy("message", "row", "place", "level").agg(F.max("original").alias("original")).drop("row", "place"))
-    replies = saved(found.groupBy("message").agg(
-        F.max(F.when(F.col("level") == 1, F.col("original"))).alias("reply_to"), F.count(F.lit(1)).alias("links")), "quote_links")
+            sentences.where("original IS NOT NULL").groupBy("conversation", "message", "row", "place", "level")
+            .agg(F.min("original").alias("original")).drop("row", "place").withColumn("hash", F.lit(None).cast("bigint")))
+    found = saved(found, "quote_links")
+    replies = saved(found.groupBy("message").agg(F.count(F.lit(1)).alias("links"))
+                    .join(answered(found.where("level = 1"), written("written")), "message", "left"), "quote_links")
 
     # Each round doubles how far back a reply has been followed, for those that have not yet arrived.
     moving = ahead = saved(replies.where("reply_to IS NOT NULL").select(
