@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType, TimestampType
 from ledgerlens.functions.cells import NULL_TOKENS, to_number
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Records per written file: one task reads a whole file where fields may hold line breaks.
+FILE_RECORDS = 100_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header row, no index, fields with commas, quotes or line breaks quoted
-    with doubled inner quotes; timestamps to the microsecond."""
-    (df.write.mode(mode)
+    with doubled inner quotes; timestamps to the microsecond; large results in several files."""
+    (df.write.mode(mode).option("maxRecordsPerFile", FILE_RECORDS)
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .option("encoding", "UTF-8")

@@ -60,3 +60,13 @@ def test_first_usable_table_of_each_pdf(spark):
     assert sorted((r.upload_id, r.page, r.table_no, r.row_no, r.cells) for r in rows) == [
         (2, 2, 2, 1, ["0", None]), (2, 2, 2, 2, ["1", None])]
     assert [r.upload_id for r in pdf_tables.files_without_tables(pages, usable).collect()] == [0]
+
+
+def test_large_results_are_written_as_several_files(spark, tmp_path):
+    path = str(tmp_path / "out")
+    df = spark.range(0, 2 * csv_files.FILE_RECORDS + 1, 1, 1)
+    csv_files.write_csv(df, path)
+    back = csv_files.read_csv(spark, path, schema="id bigint")
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert sorted(per_file) == [1, csv_files.FILE_RECORDS, csv_files.FILE_RECORDS]
+    assert back.distinct().count() == df.count()
