@@ -62,6 +62,32 @@ def text_batches(batches: Iterator[pa.RecordBatch], limit: int = 4_000_000) -> I
             yield batch.slice(start)
 
 
+class Remembered:
+    """Encoded words that a worker process keeps from task to task, in about ``limit`` bytes.
+
+    At half of that, the words not met since the half before are forgotten; frequent ones stay.
+    """
+
+    def __init__(self, limit: int):
+        self.limit, self.held = limit, 0
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def unknown(self, words: set) -> set:
+        """Those of ``words`` that must be encoded; ``known`` has the others."""
+        if self.held > self.limit // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        new = words - self.known.keys()
+        again = {w: self.older[w] for w in new if w in self.older}
+        self.add(again)
+        return new - again.keys()
+
+    def add(self, encoded: dict) -> None:
+        """Remember new words; an entry takes about 200 bytes besides its contents."""
+        self.known.update(encoded)
+        self.held += sum(map(len, encoded)) + sum(map(len, encoded.values())) + 200 * len(encoded)
+
+
 def id_lists(rows: list[bytes]) -> pa.ListArray:
     """Arrow lists of int32 from each row's little-endian bytes."""
     ends = np.cumsum([0, *map(len, rows)]) // 4

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
@@ -23,15 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import SPLIT, mergeable_pairs
-from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
+from ledgerlens.llm.common import Remembered, read_bytes, text_batches, text_or_empty
 
 # White space with the text after it. What a text goes on with never changes the split before such a unit.
 UNIT = r"\s*\S+|\s+"
 # Cut after their second letter, these are two pieces instead of one.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-REMEMBERED_UNITS = 300_000
+# About how much memory a worker process may use to remember units, and how many pairs of neighbours it remembers.
+REMEMBERED_BYTES = 160_000_000
+REMEMBERED_PAIRS = 1_000_000
 # Stands between texts that are searched together; no byte is written as this character.
 MARK = "\u0100"
+# The counts of the empty prefix.
+NO_TOKENS = np.zeros(1, "<i4").tobytes()
 
 
 def byte_symbols() -> dict[str, int]:
@@ -65,7 +70,7 @@ class PrefixCounter:
         self.matches.make_automaton()
         self.split, self.units, self.run = map(regex.compile, (SPLIT, UNIT, r"\s{2,}(?=\S)"))
         self.fits: dict[int, bool] = {}
-        self.known = {"": np.zeros(1, "<i4").tobytes()}
+        self.remembered = Remembered(REMEMBERED_BYTES)
 
     def neighbours(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their bytes.
@@ -127,11 +132,13 @@ class PrefixCounter:
                 counts = [*counts[:len(run) - 1], counts_of[run][-1], *counts[len(run):]]
             yield unit, counts
 
-    def learn(self, units: set[str]) -> None:
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known = {"": self.known[""]}
-        for unit, counts in self.unit_counts(units - self.known.keys()):
-            self.known[unit] = array("i", counts).tobytes()
+    def learn(self, units: set[str]) -> dict[str, bytes]:
+        """The counts of at least these units, as bytes."""
+        if len(self.fits) > REMEMBERED_PAIRS:
+            self.fits = {}
+        new = self.remembered.unknown(units)
+        self.remembered.add({unit: array("i", counts).tobytes() for unit, counts in self.unit_counts(new)})
+        return self.remembered.known
 
     def cut_special(self, text: str) -> np.ndarray:
         """The counts of a text in which special tokens stand; each is one token and splits the text."""
@@ -160,8 +167,9 @@ class PrefixCounter:
         """Per text the token counts of its prefixes, the empty one first."""
         special = {i: self.cut_special(t) for i, t in enumerate(texts) if self.special.search(t)}
         units = [["", *self.units.findall(t)] if i not in special else [""] for i, t in enumerate(texts)]
-        self.learn(set().union(*units))
-        parts = [self.known[u] for row in units for u in row]
+        known = self.learn(set().union(*units) - {""})
+        known[""] = NO_TOKENS
+        parts = [known[u] for row in units for u in row]
         counts = np.frombuffer(b"".join(parts), "<i4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         so_far = np.cumsum(counts[np.cumsum(sizes) - 1])
@@ -177,6 +185,12 @@ class PrefixCounter:
                                         pa.array(counts.astype("<i4")))
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(tokenizer: bytes) -> PrefixCounter:
+    """One counter for all tasks of a worker process, with the units that it remembers."""
+    return PrefixCounter(tokenizer)
+
+
 def count_prefixes(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token counts of every text and all its prefixes; one row per row of ``docs``.
 
@@ -189,7 +203,7 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     tokenizer = read_bytes(tokenizer_path)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for batch in text_batches(batches, 1_000_000):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), counter.texts(batch.column("text").to_pylist())],

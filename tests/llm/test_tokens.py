@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import byte_bpe, elias_fano, prefix_tokens, token_store
+from ledgerlens.llm.common import Remembered
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, COUNTS, STORE = (os.path.join(FOLDER, f) for f in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -118,3 +119,15 @@ def test_no_documents(spark, no_documents, tmp_path):
     assert prefix_tokens.count_prefixes(no_documents, COUNTS).count() == 0
     token_store.write_tokens(no_documents, STORE, 2, str(tmp_path / "store"))
     assert token_store.read_documents(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_frequent_words_stay_remembered_in_bounded_memory():
+    words, asked = Remembered(4000), []
+    for i in range(100):
+        met = {"often", f"w{i}"}
+        new = words.unknown(met)
+        words.add({w: b"1" for w in new})
+        asked += new
+        assert met <= words.known.keys()
+    assert sorted(asked) == sorted(["often", *(f"w{i}" for i in range(100))])
+    assert len(words.known) + len(words.older) < 25
