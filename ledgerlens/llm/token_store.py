@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
+from ledgerlens.llm.common import Remembered, read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
-# About how much memory a task may use to remember words.
-REMEMBERED_BYTES = 40_000_000
+# About how much memory a worker process may use to remember words.
+REMEMBERED_BYTES = 80_000_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
 BLOCK_BYTES = 4_000_000
@@ -50,6 +50,7 @@ class WordTokenizer:
         self.last = np.zeros(self.library.get_vocab_size(), bool)
         if suffix:
             self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
+        self.remembered = Remembered(REMEMBERED_BYTES)
         self.marks = dict(zip(".,;:!?", self.one_by_one(list(".,;:!?"))))
 
     def one_by_one(self, words: list[str]) -> Iterator[bytes]:
@@ -96,23 +97,18 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
     ``part`` of the order the document lies: how many ``bounds`` are below its id.
 
     For tokenizers that drop white space, which are those that encode each word
-    for itself: a task asks the tokenizer once for each different word.
+    for itself: the tokenizer is asked for words that a worker process does not remember.
     """
     tokenizer = read_bytes(tokenizer_path).decode()
     code = "H" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "I"
 
     def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, end = word_tokenizer(tokenizer, code), array(code, [end_id]).tobytes()
-        known: dict[bytes, bytes] = {}
-        held = 0
         for batch in text_batches(batches, 500_000):
             # Splitting bytes splits at ASCII white space only; any other is left to the tokenizer.
             texts = [t.split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            new = set().union(*texts) - known.keys()
-            if held > REMEMBERED_BYTES:
-                known, new, held = {}, set().union(*texts), 0
-            held += sum(map(len, new)) * 2 + len(new) * 200
-            known.update(library.encode(new))
+            library.remembered.add(dict(library.encode(library.remembered.unknown(set().union(*texts)))))
+            known = library.remembered.known
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
             parts = np.searchsorted(bounds, batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
             yield pa.RecordBatch.from_arrays(
