@@ -11,35 +11,68 @@ read without its neighbours.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from ledgerlens.llm.common import Remembered, read_bytes, text_batches, text_or_empty
+from ledgerlens.llm.common import read_bytes, text_batches, text_or_empty
 from ledgerlens.llm.elias_fano import EliasFano, encode
 
 # About how much memory a worker process may use to remember words.
-REMEMBERED_BYTES = 80_000_000
+REMEMBERED_BYTES = 20_000_000
 # Words of letters are encoded this many in one text.
 WORDS_AT_ONCE = 1000
+# The letters up to U+00FF of which lower-casing makes one other letter or the same.
+LATIN = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
+LATIN_WORD = re.compile(f"[{LATIN}]+")
 BLOCK_BYTES = 4_000_000
 BLOCK_DOCUMENTS = 50_000
 BLOCKS = "part int, block int, ids_before bigint, n_ids bigint, id_width int, no_id int, ids binary, ends binary, doc_ids binary"
 
 
+class KnownWords:
+    """Words and their ids as Arrow columns, which take a fraction of the memory of Python's objects.
+
+    When they fill half of ``limit`` bytes, the words not met since the half before are forgotten; frequent ones stay.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.recent = self.older = self.nothing = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+
+    def ids(self, words: pa.Array, encode: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]]) -> pa.Array:
+        """The ids of different words; ``encode`` gives those of unknown ones, in their order."""
+        if self.recent.nbytes > self.limit // 2:
+            self.recent, self.older = self.nothing, self.recent
+        places = pc.index_in(words, self.recent["word"])
+        missing = words.filter(places.is_null())
+        before = pc.index_in(missing, self.older["word"])
+        new = missing.filter(before.is_null())
+        ids = pa.array([ids for _, ids in encode(new.to_numpy(zero_copy_only=False).tolist())], pa.binary())
+        added = pa.concat_tables([self.older.take(before.drop_null()), pa.table({"word": new, "ids": ids})])
+        added_places = pc.add(pc.index_in(missing, added["word"]), pa.scalar(len(self.recent), pa.int32()))
+        self.recent = pa.concat_tables([self.recent, added]).combine_chunks()
+        return pc.take(self.recent["ids"], pc.replace_with_mask(places, places.is_null(), added_places)).combine_chunks()
+
+
 class WordTokenizer:
     """Ids of white-space separated words, by a tokenizer that encodes each of them for itself.
 
     A call costs more than a word, so words of letters only are encoded many at a time and
-    told apart by the tokens that end a word.  A mark after such a word is a word of its own, unless the word's
-    last letter falls apart when it is normalised: what is left of it may join the mark.
+    told apart by the tokens that end a word.  Marks after such a word are a word of their own, unless the word's
+    last letter falls apart when it is normalised: what is left of it may join the marks.
+    Much of a call goes into normalising and splitting, so Latin words are lower-cased here and the
+    tokenizer skips these steps, if they do nothing else to such words.
     """
 
     def __init__(self, tokenizer: str, code: str):
@@ -50,13 +83,31 @@ class WordTokenizer:
         self.last = np.zeros(self.library.get_vocab_size(), bool)
         if suffix:
             self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
-        self.remembered = Remembered(REMEMBERED_BYTES)
-        self.marks = dict(zip(".,;:!?", self.one_by_one(list(".,;:!?"))))
+        self.usual = normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        self.marks = "".join(m for m in string.punctuation if splitter and len(splitter.pre_tokenize_str("a" + m)) == 2)
+        # The preparation that is enough for lower-case Latin words, if the usual one lower-cases them and keeps them whole.
+        symbols, lower = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), LATIN.lower()
+        same = (normalizer and splitter and [normalizer.normalize_str(c) for c in LATIN] == list(lower)
+                and splitter.pre_tokenize_str(lower) == symbols.pre_tokenize_str(lower))
+        self.plain = (None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), symbols])) if same else None
+        self.known = KnownWords(REMEMBERED_BYTES)
 
     def one_by_one(self, words: list[str]) -> Iterator[bytes]:
         for encoding in self.library.encode_batch_fast(words, add_special_tokens=False):
             yield array(self.code, encoding.ids).tobytes()
 
+    def latin(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of those words that are Latin."""
+        lower = {w: w.lower() for w in words if LATIN_WORD.fullmatch(w)} if self.plain else {}
+        if not lower:
+            return {}
+        self.library.normalizer, self.library.pre_tokenizer = self.plain
+        try:
+            ids = dict(self.letters(list(set(lower.values()))))
+        finally:
+            self.library.normalizer, self.library.pre_tokenizer = self.usual
+        return {w: ids[low] for w, low in lower.items() if low in ids}
+
     def letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """The words that stay one word for the tokenizer, with their ids."""
         for start in range(0, len(words), WORDS_AT_ONCE):
@@ -73,17 +124,16 @@ class WordTokenizer:
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         words = list(words)
         texts = b" ".join(words).decode().split(" ") if words else []
-        stems = [t[:-1] if t[-1] in self.marks else t for t in texts]
-        ids = dict(self.letters(list({s for s in stems if s.isalpha()})))
-        others = []
-        for word, text, stem in zip(words, texts, stems):
-            if stem not in ids:
-                others.append((word, text))
-            elif stem is text:
-                yield word, ids[stem]
-            else:
-                yield word, ids[stem] + self.marks[text[-1]]
-        yield from zip([w for w, _ in others], self.one_by_one([t for _, t in others]))
+        stems = [t.rstrip(self.marks) for t in texts]
+        alphabetic = {s for s in stems if s.isalpha()}
+        ids = self.latin(alphabetic)
+        ids |= self.letters(list(alphabetic - ids.keys()))
+        # What is encoded for itself: the marks after those stems, and all other words.
+        rest = [t[len(s):] if s in ids else t for t, s in zip(texts, stems)]
+        different = list(set(rest))
+        of_rest = dict(zip(different, self.one_by_one(different)))
+        for word, stem, others in zip(words, stems, rest):
+            yield word, ids.get(stem, b"") + of_rest[others]
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +142,16 @@ def word_tokenizer(tokenizer: str, code: str) -> WordTokenizer:
     return WordTokenizer(tokenizer, code)
 
 
+def joined(ids: pa.Array, end: bytes, words: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Per text the ids of its words and ``end``; ``words`` are the places in ``ids`` of all texts' words in a row."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    parts = pa.concat_arrays([ids, pa.array([end], pa.binary())]).take(pa.array(np.insert(words, ends, len(ids))))
+    # The parts stand one after the other in memory; a text's bytes end where its last part does.
+    _, starts, data = parts.buffers()
+    starts = np.frombuffer(starts, "<i4", len(parts) + 1)[np.append(0, ends + np.arange(1, len(ends) + 1))]
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(starts), data])
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int]) -> DataFrame:
     """The ids of every text and ``end_id`` after them, as little-endian bytes, and in which
     ``part`` of the order the document lies: how many ``bounds`` are below its id.
@@ -104,15 +164,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
 
     def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, end = word_tokenizer(tokenizer, code), array(code, [end_id]).tobytes()
-        for batch in text_batches(batches, 500_000):
-            # Splitting bytes splits at ASCII white space only; any other is left to the tokenizer.
-            texts = [t.split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            library.remembered.add(dict(library.encode(library.remembered.unknown(set().union(*texts)))))
-            known = library.remembered.known
-            ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+        for batch in text_batches(batches, 2_000_000):
+            # Splits at ASCII white space only; any other is left to the tokenizer.
+            texts = pc.ascii_split_whitespace(batch.column("text"))
+            words = texts.flatten().dictionary_encode()
+            ids = joined(library.known.ids(words.dictionary.cast(pa.binary()), library.encode), end, words.indices.to_numpy(),
+                         pc.list_value_length(texts).to_numpy())
             parts = np.searchsorted(bounds, batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.int32()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["part", "doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), batch.column("doc_id"), ids], ["part", "doc_id", "ids"])
 
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     return (read.mapInArrow(tokenize_batches, "part int, doc_id bigint, ids binary")

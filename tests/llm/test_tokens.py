@@ -6,6 +6,7 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -114,6 +115,31 @@ def test_a_mark_after_any_letter_gets_the_librarys_ids():
     assert not wrong
 
 
+def test_words_with_capitals_marks_and_special_tokens_get_the_librarys_ids():
+    library = Tokenizer.from_file(STORE)
+    with open(STORE, encoding="utf-8") as file:
+        words = token_store.WordTokenizer(file.read(), "H")
+    assert words.plain is not None
+    stems = ["Straße", "ÉTÉ", "McDonald", "it's", "İstanbul", "ΟΔΟΣ", "x2", "naïve", "naïve", "H̱", "<|endoftext|>", "a<|endoftext|>", ""]
+    texts = [stem + end for stem in stems for end in ["", "###", "...", "'", "'s", "!?", "—", "_", "$$$%"] if stem + end]
+    for (word, ids), wanted in zip(words.encode([t.encode() for t in texts]), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert ids == np.array(wanted.ids, "<u2").tobytes(), word
+
+
+def test_frequent_words_keep_their_ids_in_bounded_memory():
+    known, asked = token_store.KnownWords(400), []
+
+    def encode(words):
+        asked.extend(words)
+        return [(w, w[::-1]) for w in words]
+
+    for i in range(100):
+        met = [b"w%d" % i, b"often", b"", b"w%d" % max(0, i - 1)][:4 if i else 3]
+        assert known.ids(pa.array(met, pa.binary()), encode).to_pylist() == [w[::-1] for w in met]
+    assert sorted(asked) == sorted([b"", b"often", *(b"w%d" % i for i in range(100))])
+    assert len(known.recent) + len(known.older) < 50
+
+
 def test_no_documents(spark, no_documents, tmp_path):
     assert byte_bpe.encode(no_documents, RANKS).count() == 0
     assert prefix_tokens.count_prefixes(no_documents, COUNTS).count() == 0
