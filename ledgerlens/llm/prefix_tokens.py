@@ -121,7 +121,10 @@ class PrefixCounter:
         split = {unit: self.split.findall(unit) for unit in units}
         # White space at the end of a text is one piece; before other text its last character is apart.
         runs = {unit: run[0] for unit in split if (run := self.run.match(unit))}
-        counts_of = self.pieces(set(runs.values()).union(*split.values()))
+        pieces, known = set(runs.values()).union(*split.values()), self.remembered.known
+        # A piece that was met as a whole unit has its counts.
+        counts_of = {piece: array("i", known[piece]).tolist() for piece in pieces & known.keys()}
+        counts_of |= self.pieces(pieces - counts_of.keys())
         for unit, pieces in split.items():
             counts = counts_of[pieces[0]]
             for piece in pieces[1:]:

@@ -66,6 +66,17 @@ def test_every_prefix_has_the_count_of_encoding_it(text):
     assert COUNTER.texts([text])[0].as_py() == wanted
 
 
+def test_known_words_are_not_counted_again_before_a_mark(monkeypatch):
+    with open(COUNTS, "rb") as file:
+        counter = prefix_tokens.PrefixCounter(file.read())
+    counter.texts(["so incomprehensible"])
+    asked, pieces = set(), counter.pieces
+    monkeypatch.setattr(counter, "pieces", lambda new: asked.update(new) or pieces(new))
+    text = "an incomprehensible, incomprehensible!"
+    assert counter.texts([text])[0][-1].as_py() == len(LIBRARY.encode(text, add_special_tokens=False).ids)
+    assert asked == {"an", ",", "!"}
+
+
 def test_budget_questions_from_stored_counts(spark):
     docs = spark.createDataFrame([(1, "There is nothing quite like incomprehensibility.")], "doc_id int, text string")
     row = prefix_tokens.count_prefixes(docs, COUNTS).select(
