@@ -90,8 +90,24 @@ class WordTokenizer:
         same = (normalizer and splitter and [normalizer.normalize_str(c) for c in LATIN] == list(lower)
                 and splitter.pre_tokenize_str(lower) == symbols.pre_tokenize_str(lower))
         self.plain = (None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), symbols])) if same else None
+        # Whether every Latin word ends in a token that ends words, so that marks after it are always apart.
+        self.apart = len(self.latin(set(LATIN))) == len(LATIN)
         self.known = KnownWords(REMEMBERED_BYTES)
 
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The ids of different words.
+
+        Latin words are remembered in lower case and without the marks after them, so all forms of a word are encoded once.
+        """
+        if not self.apart:
+            return self.known.ids(words.cast(pa.binary()), self.encode)
+        after = pc.utf8_ltrim(words, LATIN)
+        latin = pc.and_(pc.not_equal(after, words), pc.equal(pc.utf8_ltrim(after, self.marks), ""))
+        stems = pc.if_else(latin, pc.utf8_lower(pc.utf8_rtrim(words, self.marks)), words)
+        parts = pa.concat_arrays([stems, pc.if_else(latin, after, "")]).dictionary_encode()
+        ids = self.known.ids(parts.dictionary.cast(pa.binary()), self.encode).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], b"")
+
     def one_by_one(self, words: list[str]) -> Iterator[bytes]:
         for encoding in self.library.encode_batch_fast(words, add_special_tokens=False):
             yield array(self.code, encoding.ids).tobytes()
@@ -168,8 +184,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, bounds: list[int
             # Splits at ASCII white space only; any other is left to the tokenizer.
             texts = pc.ascii_split_whitespace(batch.column("text"))
             words = texts.flatten().dictionary_encode()
-            ids = joined(library.known.ids(words.dictionary.cast(pa.binary()), library.encode), end, words.indices.to_numpy(),
-                         pc.list_value_length(texts).to_numpy())
+            ids = joined(library.ids(words.dictionary), end, words.indices.to_numpy(), pc.list_value_length(texts).to_numpy())
             parts = np.searchsorted(bounds, batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), batch.column("doc_id"), ids], ["part", "doc_id", "ids"])
 

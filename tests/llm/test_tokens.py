@@ -137,6 +137,25 @@ def test_words_with_capitals_marks_and_special_tokens_get_the_librarys_ids():
         assert ids == np.array(wanted.ids, "<u2").tobytes(), word
 
 
+def test_forms_of_a_latin_word_are_encoded_once(monkeypatch):
+    library = Tokenizer.from_file(STORE)
+    with open(STORE, encoding="utf-8") as file:
+        words = token_store.WordTokenizer(file.read(), "H")
+    asked, encode = [], words.encode
+
+    def counted(new):
+        asked.extend(new)
+        return encode(new)
+
+    monkeypatch.setattr(words, "encode", counted)
+    stems = ["Été", "été", "ÉTÉ", "Straße", "x2", "it's", "ΟΔΟΣ", "ªb", "µ", "İ", *token_store.LATIN]
+    texts = [stem + end for stem in stems for end in ["", ",", ".", "?!", "'", "'s", ",b", "—"]] + ["", ",", "?!"]
+    for some in (texts[:20], texts):
+        got = words.ids(pa.array(some)).to_pylist()
+        assert got == [np.array(e.ids, "<u2").tobytes() for e in library.encode_batch(some, add_special_tokens=False)]
+    assert asked.count("été".encode()) == 1 and not {"Été".encode(), "été,".encode(), "ÉTÉ?!".encode()} & set(asked)
+
+
 def test_frequent_words_keep_their_ids_in_bounded_memory():
     known, asked = token_store.KnownWords(400), []
 
