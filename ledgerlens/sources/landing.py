raw_file_landing: write each user's new files from one task

Symptom: Landing ten times the uploads wrote sixteen times the archive files, and CPU time grew faster than the uploads.
Evidence: Every write task opened a Parquet file for every user it had: 408 files for 241 users and 1,634 uploads, 6,664 for 2,401 users and 16,340 uploads; that stage took most of the CPU time.
Fix: The new files are rebalanced by user before the partitioned write, so a user's files meet in one task; adaptive execution splits users with much data.
Effect: at 1 GB of input CPU 245 -> 185 s, shuffle 0.00 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 38 -> 34 MB; at 6 GB of input CPU 1244 -> 588 s, shuffle 0.17 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 108 -> 52 s, peak JVM execution memory of a task 101 -> 135 MB; with hot keys, at 1 GB of input CPU 219 -> 201 s, shuffle 0.00 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 38 -> 34 MB.

@@ -91,7 +91,8 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
                  .join(files.select("upload_id", "content"), "upload_id"))
     if archived is not None:
         new_files = new_files.join(archived.select("archive_key"), "archive_key", "left_anti")
-    (new_files.select("user_ref", "archive_key", "sha256", "content")
+    # A user's files meet in one task, as each task opens a file for every user it has; users with much data are split.
+    (new_files.select("user_ref", "archive_key", "sha256", "content").hint("rebalance", "user_ref")
      .write.mode("append").partitionBy("user_ref").parquet(archive_path))
 
     recorded = manifest

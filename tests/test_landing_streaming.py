@@ -47,6 +47,26 @@ def test_copy_in_a_later_run_is_not_new(spark):
     assert later == {3: False, 4: True}
 
 
+def test_each_user_gets_one_archive_file_however_many_tasks_read_the_uploads(spark):
+    base = tempfile.mkdtemp(prefix="landing-")
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    rows = [(i, f"u{i % 5}", f"{i}.csv", t + dt.timedelta(hours=i), b"same" if i % 4 == 0 else b"own %d" % i) for i in range(60)]
+    rows += [(60, None, "no user.csv", t, b"x"), (61, "u1", "no content.csv", t, None), (62, "u1", "empty.csv", t, b"")]
+    for part in range(4):
+        spark.createDataFrame(rows[part::4], FILES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    files = spark.read.parquet(f"{base}/in")
+    assert files.rdd.getNumPartitions() > 1
+    manifest = landing.land_files(files, f"{base}/out").collect()
+    assert sorted(r.upload_id for r in manifest) == [*range(60), 62]
+    stored = spark.read.parquet(f"{base}/out/archive").collect()
+    contents = {r[0]: r[4] for r in rows}
+    assert sorted((r.archive_key, r.content) for r in stored) == sorted((r.archive_key, contents[r.upload_id]) for r in manifest if r.is_new)
+    # The 15 files with the same content are three of each user.
+    assert len(stored) == 61 - 10
+    found = [folder for folder, _, names in os.walk(f"{base}/out/archive") for n in names if n.endswith(".parquet")]
+    assert sorted(found) == [f"{base}/out/archive/user_ref=u{i}" for i in range(5)]
+
+
 ORDER_SCHEMA = "order_ref string, order_ts timestamp_ntz, sales double, loaded_at timestamp_ntz"
 
 
