sales_report: add up skus, regions and days in one pass

Symptom: The sales report read its order lines ten times: once to copy them to a table and nine times from that copy.
Evidence: 38.5 million rows read for 3.8 million order lines; writing the copy was the longest stage, and the sums per sku were made three times and those per region twice.
Fix: One aggregation with grouping sets adds up every sku, region and day and is stored; totals, best sellers, the product, region, daily and Pareto tables and the forecasts are made from it. Only the customer scores read the lines again, and no copy is written.
Effect: at 1 GB of input CPU 873 -> 682 s, shuffle 0.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 0.84 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3219 -> 2080 s, shuffle 1.99 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 26.89 -> 4.96 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 969 -> 585 s, shuffle 0.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 0.84 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -24,21 +24,25 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     the Pareto table and the month, quarter, half-year and year forecasts.
     """
     folder = run_folder(spark, "sales_report")
-    rows_path = f"{folder}/rows"
-    (order_lines(spark, base_dir)
-     .select(TS, SKU, REGION, CUSTOMER, QTY,
-             F.coalesce(F.nanvl(VALUE, F.lit(None).cast("double")), F.lit(0.0)).cast(MONEY).alias("revenue"),
-             F.coalesce(F.nanvl(PROFIT, F.lit(None).cast("double")), F.lit(0.0)).cast(MONEY).alias("profit"))
-     .write.parquet(rows_path))
-    rows = spark.read.parquet(rows_path)
-
-    products = (rows.where(F.col(SKU).isNotNull()).groupBy(SKU)
-                .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
-    regions = rows.where(F.col(REGION).isNotNull()).groupBy(REGION).agg(F.sum("revenue").alias("revenue"))
+    rows = (order_lines(spark, base_dir)
+            .select(TS, SKU, REGION, CUSTOMER, QTY,
+                    F.coalesce(F.nanvl(VALUE, F.lit(None).cast("double")), F.lit(0.0)).cast(MONEY).alias("revenue"),
+                    F.coalesce(F.nanvl(PROFIT, F.lit(None).cast("double")), F.lit(0.0)).cast(MONEY).alias("profit")))
+
+    # One pass adds up the rows of every sku, region and day; all but the customers' scores is made from these sums.
+    per = F.when(F.grouping(SKU) == 0, SKU).when(F.grouping(REGION) == 0, REGION).otherwise("day")
+    added = (rows.withColumn("day", F.col(TS).cast("date")).groupingSets([[SKU], [REGION], ["day"]], SKU, REGION, "day")
+             .agg(per.alias("per"), F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
+                  F.sum("profit").alias("profit")))
+    added.write.partitionBy("per").parquet(f"{folder}/sums")
+    sums = spark.read.schema(added.schema).parquet(f"{folder}/sums")
+    every_sku = sums.where(F.col("per") == SKU)
+    products = every_sku.where(F.col(SKU).isNotNull()).select(SKU, "revenue", "profit")
+    regions = sums.where((F.col("per") == REGION) & F.col(REGION).isNotNull()).select(REGION, "revenue")
     as_double = {"revenue": F.col("revenue").cast("double"), "profit": F.col("profit").cast("double")}
 
-    dated_rows = rows.where(F.col(TS).isNotNull()).withColumn("revenue", as_double["revenue"])
-    timeseries.resample(dated_rows, TS, "revenue", "D").withColumnRenamed("y", "revenue") \
+    days = sums.where((F.col("per") == "day") & F.col("day").isNotNull()).withColumn("revenue", as_double["revenue"])
+    timeseries.resample(days, "day", "revenue", "D").withColumnRenamed("y", "revenue") \
         .write.parquet(f"{folder}/daily_revenue")
     regions.withColumns({"revenue": as_double["revenue"]}).orderBy(F.col("revenue").desc(), REGION) \
         .write.parquet(f"{folder}/region_revenue")
@@ -47,12 +51,12 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     customers.rfm(rows.withColumn("revenue", as_double["revenue"]), CUSTOMER, TS, "revenue") \
         .write.parquet(f"{folder}/rfm")
     ranking.pareto_full(product_table.select(SKU, "revenue"), SKU, "revenue").write.parquet(f"{folder}/pareto")
-    timeseries.monthly_sums(dated_rows, TS, "revenue").write.parquet(f"{folder}/month_sums")
+    timeseries.monthly_sums(days, "day", "revenue").write.parquet(f"{folder}/month_sums")
     stacked = stack_grains(spark.read.parquet(f"{folder}/month_sums"))
     forecasting.multi_grain_forecast(stacked, "grain", REPORT_GRAINS).write.parquet(f"{folder}/forecasts")
 
-    totals = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("total_revenue"),
-                      F.sum("profit").alias("total_profit"))
+    totals = every_sku.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.sum("revenue").alias("total_revenue"),
+                           F.sum("profit").alias("total_profit"))
     best_sku = ranking.best_by(products, SKU, "revenue", ["profit"]).select(
         F.struct(F.col(SKU).alias("sku"), "revenue", "profit")).scalar()
     best_region = ranking.best_by(regions, REGION, "revenue").select(
