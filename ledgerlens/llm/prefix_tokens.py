token_counts: count a word once whatever marks follow it

Symptom: op3_token_counts spent 853 CPU seconds a GB on 0.5 GB of texts, nearly all of them in Python.
Evidence: Counts were remembered for words with the marks after them, so "river," and "river;" were each split and counted; in 65 million characters 923,000 pieces were counted of which 677,000 differed.
Fix: Texts are split straight into the tokenizer's pieces, whose counts are remembered; each batch looks its different pieces up once and Arrow puts the rows together.
Effect: at 0.6 GB of input CPU 848 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 73 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6436 -> 4905 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 171 -> 115 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 391 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,25 +12,26 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import SPLIT, mergeable_pairs
-from ledgerlens.llm.common import Remembered, read_bytes, text_batches, text_or_empty
+from ledgerlens.llm.common import Remembered, id_lists, read_bytes, text_batches, text_or_empty
 
-# White space with the text after it. What a text goes on with never changes the split before such a unit.
-UNIT = r"\s*\S+|\s+"
+# Before other text, the last character of white space is apart, but not yet where a prefix ends with it.
+RUN = r"\s{2,}"
 # Cut after their second letter, these are two pieces instead of one.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-# About how much memory a worker process may use to remember units, and how many pairs of neighbours it remembers.
+# About how much memory a worker process may use to remember pieces, and how many pairs of neighbours it remembers.
 REMEMBERED_BYTES = 160_000_000
 REMEMBERED_PAIRS = 1_000_000
 # Stands between texts that are searched together; no byte is written as this character.
@@ -68,7 +69,7 @@ class PrefixCounter:
         for token, rank in self.ranks.items():
             self.matches.add_word(token.decode("latin-1"), (rank, len(token)))
         self.matches.make_automaton()
-        self.split, self.units, self.run = map(regex.compile, (SPLIT, UNIT, r"\s{2,}(?=\S)"))
+        self.split, self.run = regex.compile(SPLIT), regex.compile(RUN)
         self.fits: dict[int, bool] = {}
         self.remembered = Remembered(REMEMBERED_BYTES)
 
@@ -91,8 +92,8 @@ class PrefixCounter:
             else:
                 until, right = right + 1, self.parts[right][0]
 
-    def pieces(self, pieces: set[str]) -> dict[str, list[int]]:
-        """Per text that is split no further, the token counts after each of its characters."""
+    def pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Per text that is split no further, the token counts after each of its characters, as bytes."""
         # All in one string, a character a byte. The mark before each is where its encoding starts.
         data = {p: p.encode().decode("latin-1") for p in pieces}
         row = MARK + MARK.join(data.values())
@@ -106,91 +107,71 @@ class PrefixCounter:
                     if not fit:
                         continue
                 last[end], counts[end] = token, counts[end - length] + 1
-        found, at = {}, 1
+        found, at, counts = {}, 1, array("i", counts)
         for piece, text in data.items():
-            found[piece] = own = counts[at:at + len(text)]
+            own = counts[at:at + len(text)]
             at += len(text) + 1
             if piece in LONG_CONTRACTIONS:
                 own[1] = 2
             if len(text) > len(piece):
-                found[piece] = [own[e - 1] for e in accumulate(len(c.encode()) for c in piece)]
+                own = array("i", [own[e - 1] for e in accumulate(map(len, map(str.encode, piece)))])
+            found[piece] = own.tobytes()
         return found
 
-    def unit_counts(self, units: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Per white space with the text after it, the token counts after each character."""
-        split = {unit: self.split.findall(unit) for unit in units}
-        # White space at the end of a text is one piece; before other text its last character is apart.
-        runs = {unit: run[0] for unit in split if (run := self.run.match(unit))}
-        pieces, known = set(runs.values()).union(*split.values()), self.remembered.known
-        # A piece that was met as a whole unit has its counts.
-        counts_of = {piece: array("i", known[piece]).tolist() for piece in pieces & known.keys()}
-        counts_of |= self.pieces(pieces - counts_of.keys())
-        for unit, pieces in split.items():
-            counts = counts_of[pieces[0]]
-            for piece in pieces[1:]:
-                before = counts[-1]
-                counts = counts + [before + n for n in counts_of[piece]]
-            if unit in runs:
-                run = runs[unit]
-                counts = [*counts[:len(run) - 1], counts_of[run][-1], *counts[len(run):]]
-            yield unit, counts
-
-    def learn(self, units: set[str]) -> dict[str, bytes]:
-        """The counts of at least these units, as bytes."""
+    def learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The counts of at least these pieces, as bytes."""
         if len(self.fits) > REMEMBERED_PAIRS:
             self.fits = {}
-        new = self.remembered.unknown(units)
-        self.remembered.add({unit: array("i", counts).tobytes() for unit, counts in self.unit_counts(new)})
+        self.remembered.add(self.pieces(self.remembered.unknown(pieces)))
         return self.remembered.known
 
     def cut_special(self, text: str) -> np.ndarray:
         """The counts of a text in which special tokens stand; each is one token and splits the text."""
-        counts, at = [0], 0
+        rows, before, at = [np.zeros(1, "<i4")], 0, 0
         for special in self.special.finditer(text):
-            units = self.units.findall(text[at:special.start()]) or [""]
             # Cut inside the special token, its first characters are ordinary text.
-            units[-1] += special[0]
-            before = counts[-1]
-            counts += self.row(units, before)
-            whole = counts[-len(special[0]) - 1] if special.start() > at else before
-            counts[-1] = whole + 1
+            row = before + self.ordinary([text[at:special.end()]])[0]
+            row[-1] = before = row[-len(special[0]) - 1] + 1
+            rows.append(row[1:])
             at = special.end()
-        counts += self.row(self.units.findall(text[at:]), counts[-1])
-        return np.array(counts, "<i4")
-
-    def row(self, units: list[str], before: int) -> list[int]:
-        """The counts of several units in a row, ``before`` tokens standing before them."""
-        known, counts = dict(self.unit_counts(set(units))), []
-        for unit in units:
-            counts += [before + n for n in known[unit]]
-            before = counts[-1]
-        return counts
+        return np.concatenate([*rows, before + self.ordinary([text[at:]])[0][1:]])
+
+    def ordinary(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of all texts in a row, special tokens taken for ordinary text, and where each text's end."""
+        pieces = [["", *self.split.findall(t)] for t in texts]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        runs = [(i, *run.span(), run[0]) for i, t in enumerate(texts) for run in self.run.finditer(t)]
+        words = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        known = self.learn({*different, *[run for *_, run in runs]} - {""})
+        known[""] = NO_TOKENS
+        parts = id_lists([known[p] for p in different]).take(words.indices)
+        counts, sizes = parts.flatten().to_numpy(), pc.list_value_length(parts).to_numpy()
+        so_far = np.cumsum(counts[np.cumsum(sizes) - 1], dtype="<i4")
+        first = np.cumsum(lengths) - lengths
+        before = np.insert(so_far[:-1], 0, 0) - np.repeat(so_far[first], lengths)
+        counts = counts + np.repeat(before, sizes)
+        ends = np.cumsum(np.add.reduceat(sizes, first))
+        if runs:
+            rows, starts, stops, white = zip(*runs)
+            begin = np.concatenate([[0], ends])[list(rows)]
+            counts[begin + stops] = counts[begin + starts] + np.frombuffer(b"".join(known[w][-4:] for w in white), "<i4")
+        return counts, ends
 
     def texts(self, texts: list[str]) -> pa.ListArray:
         """Per text the token counts of its prefixes, the empty one first."""
         special = {i: self.cut_special(t) for i, t in enumerate(texts) if self.special.search(t)}
-        units = [["", *self.units.findall(t)] if i not in special else [""] for i, t in enumerate(texts)]
-        known = self.learn(set().union(*units) - {""})
-        known[""] = NO_TOKENS
-        parts = [known[u] for row in units for u in row]
-        counts = np.frombuffer(b"".join(parts), "<i4")
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        so_far = np.cumsum(counts[np.cumsum(sizes) - 1])
-        first = np.cumsum([0, *map(len, units)])[:-1]
-        row_start = np.repeat(so_far[first], list(map(len, units)))
-        counts = counts + np.repeat(np.concatenate([[0], so_far[:-1]]) - row_start, sizes)
-        ends = np.cumsum(np.add.reduceat(sizes, first))
+        counts, ends = self.ordinary(["" if i in special else t for i, t in enumerate(texts)])
         if special:
             rows = np.split(counts, ends[:-1])
             rows = [special.get(i, row) for i, row in enumerate(rows)]
             counts, ends = np.concatenate(rows), np.cumsum([len(r) for r in rows])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                        pa.array(counts.astype("<i4")))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(counts))
 
 
 @lru_cache(maxsize=1)
 def prefix_counter(tokenizer: bytes) -> PrefixCounter:
-    """One counter for all tasks of a worker process, with the units that it remembers."""
+    """One counter for all tasks of a worker process, with the pieces that it remembers."""
     return PrefixCounter(tokenizer)
 
 

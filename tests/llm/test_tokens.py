@@ -77,6 +77,16 @@ def test_known_words_are_not_counted_again_before_a_mark(monkeypatch):
     assert asked == {"an", ",", "!"}
 
 
+def test_a_word_is_counted_once_whatever_marks_follow_it(monkeypatch):
+    with open(COUNTS, "rb") as file:
+        counter = prefix_tokens.PrefixCounter(file.read())
+    counted, count = [], counter.pieces
+    monkeypatch.setattr(counter, "pieces", lambda pieces: counted.extend(pieces) or count(pieces))
+    for text in ("a river, a bridge", "the river; the bridge!", "one river. Two\n\n bridge;"):
+        assert counter.texts([text]).to_pylist() == COUNTER.texts([text]).to_pylist()
+    assert " river" in counted and len(counted) == len(set(counted))
+
+
 def test_budget_questions_from_stored_counts(spark):
     docs = spark.createDataFrame([(1, "There is nothing quite like incomprehensibility.")], "doc_id int, text string")
     row = prefix_tokens.count_prefixes(docs, COUNTS).select(
